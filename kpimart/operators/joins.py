@@ -1,0 +1,29 @@
+"""Putting a group's summary beside each of its rows without sending the group to one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kpimart.runtime import checkpointed
+
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute a summary now, and mark it for broadcast if its row count allows.
+
+    For summaries that are normally tiny, such as one row per month and service: the large side of
+    the join is then never shuffled. Beyond the limit it is a shuffle join whose hot keys Spark splits.
+    """
+    stored = checkpointed(summary)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate that grows with the data to rows in which one key may be very frequent.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and
+    an aggregate on the join keys does not. Rebalancing the small side gives it that shuffle.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
