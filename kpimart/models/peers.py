@@ -90,7 +90,7 @@ def _search_cell(cell: pa.Table, keep: int) -> pa.Table:
     return pa.table({
         "service": cell["service"].take(own),
         "owner": cell["owner"].take(own),
-        "names": cell["names"].take(near),
+        "names": cell["names"].cast(pa.list_(pa.string())).take(near),
         "distance": np.linalg.norm(profiles[own] - profiles[near], axis=1) / TICKS_PER_UNIT,
     })
 

@@ -13,6 +13,10 @@ from kpimart.operators.star import Star, dimension_table, distinct_members, look
 from kpimart.runtime import checkpointed, run_together
 from kpimart.schema import GRAIN, GRAIN_IDS
 from kpimart.storage.mart import Mart
+from kpimart.storage.table import partition_keys
+
+# Given the stored fact as a struct, whether the incoming row should replace it.
+Rule = Callable[[Column], Column]
 
 
 def value_differs(stored: Column) -> Column:
@@ -31,63 +35,80 @@ def _highest_ids(star: Star) -> dict[str, int]:
     return dict(used.groupBy("dimension").agg(F.greatest(F.max("member_id"), F.lit(0))).collect())
 
 
-def _add_members(mart: Mart, star: Star, figures: DataFrame, highest: dict[str, int]) -> DataFrame:
-    """Append the members that ``figures`` need to the dimensions, and return the figures as fact rows."""
-    unknown = distinct_members(figures).join(stored_members(star.dimensions), ["dimension", "member"], "left_anti")
-    added = number_members(unknown, {name: highest[name] for name in GRAIN})
+class _Update:
+    """Incoming figures as fact rows of a mart, whose dimensions gain the members that are new."""
+
+    def __init__(self, mart: Mart, figures: DataFrame):
+        self.mart, self.star = mart, mart.read_for_update()
+        figures, self._highest = run_together(mart.spark, [partial(checkpointed, figures), partial(_highest_ids, self.star)])
+
+        known = stored_members(self.star.dimensions)
+        unknown = distinct_members(figures).join(known, ["dimension", "member"], "left_anti")
+        numbered = number_members(unknown, {name: self._highest[name] for name in GRAIN})
+        self._new_members = {name: dimension_table(numbered, name) for name in GRAIN}
+
+        dimensions = self.star.plus(**self._new_members).dimensions
+        figures = figures.withColumn("year", F.year("period"))
+        self.incoming = look_up_ids(figures, dimensions).drop(*GRAIN)
+        self.slices = _slices_of(look_up_ids(figures, {"service": dimensions["service"]}))
 
-    def append(name: str) -> None:
-        members = dimension_table(added, name)
-        if not members.isEmpty():
-            mart.tables[name].append(members)
+    def stored_in(self, slices: list[str]) -> DataFrame:
+        """The stored facts of some services and years. The other partitions are not read."""
+        return self.star.fact.filter(_slice_name().isin(slices))
 
-    run_together(mart.spark, (partial(append, name) for name in GRAIN))
-    dimensions = {name: mart.tables[name].read() for name in GRAIN}
-    return look_up_ids(figures, dimensions).withColumn("year", F.year("period")).drop(*GRAIN)
+    def with_new_ids(self, rows: DataFrame) -> DataFrame:
+        """Number the rows that have no ``fact_id`` yet."""
+        is_new = F.col("fact_id").isNull()
+        numbered = number_rows(rows.filter(is_new), GRAIN_IDS, "fact_id", self._highest["fact"])
+        return rows.filter(~is_new).unionByName(numbered)
 
+    def save(self, slices: DataFrame) -> None:
+        """Write whole slices of the fact table, after the members that they need."""
 
-def _partitions_of(rows: DataFrame) -> Column:
-    """A filter that prunes the fact table to the services and years of ``rows``."""
-    partition = F.concat_ws("/", "service_id", "year")
-    return partition.isin([name for name, in rows.select(partition).distinct().collect()])
+        def append(name: str) -> None:
+            if not self._new_members[name].isEmpty():
+                self.mart.tables[name].append(self._new_members[name])
 
+        run_together(self.mart.spark, (partial(append, name) for name in GRAIN))
+        self.mart.tables["fact"].rewrite(slices)
 
-def _with_new_ids(rows: DataFrame, after: int) -> DataFrame:
-    """Number the rows without a ``fact_id``."""
-    is_new = F.col("fact_id").isNull()
-    return rows.filter(~is_new).unionByName(number_rows(rows.filter(is_new), GRAIN_IDS, "fact_id", after))
 
+def _slice_name() -> Column:
+    return F.concat_ws("/", "service_id", "year")
 
-def upsert_figures(mart: Mart, figures: DataFrame, replaces: Callable[[Column], Column] = value_differs) -> DataFrame:
+
+def _slices_of(rows: DataFrame) -> list[str]:
+    return partition_keys(rows, _slice_name())
+
+
+def upsert_figures(mart: Mart, figures: DataFrame, replaces: Rule = value_differs) -> DataFrame:
     """Merge figures, one per key, into a mart. Returns ``fact_id`` and ``action`` of the facts changed.
 
     A new key is ``inserted``. A stored fact is ``updated`` where ``replaces(stored fact)`` holds.
     """
-    star, figures = mart.read_for_update(), checkpointed(figures)
-    highest = _highest_ids(star)
-    incoming = _add_members(mart, star, figures, highest)
-
-    stored = star.fact.filter(_partitions_of(incoming)).select(*GRAIN_IDS, F.struct("*").alias("stored"))
+    update = _Update(mart, figures)
+    stored = update.stored_in(update.slices).select(*GRAIN_IDS, F.struct("*").alias("stored"))
     action = F.when(F.col("stored").isNull(), "inserted").when(replaces(F.col("stored")), "updated")
     changes = checkpointed(
-        incoming.join(stored, list(GRAIN_IDS), "left")
+        update.incoming.join(stored, list(GRAIN_IDS), "left")
         .withColumns({"fact_id": F.col("stored.fact_id"), "action": action})
-        .select(*star.fact.columns, "action")
+        .select(*mart.layout.fact.columns, "action")
         .dropna(subset="action")
     )
-    if not changes.isEmpty():
-        kept = star.fact.filter(_partitions_of(changes)).join(changes.select("fact_id").dropna(), "fact_id", "left_anti")
-        changes = _with_new_ids(changes, highest["fact"])
-        mart.tables["fact"].rewrite(kept.unionByName(changes.drop("action")))
+    if changed_slices := _slices_of(changes):
+        kept = update.stored_in(changed_slices).join(changes, list(GRAIN_IDS), "left_anti")
+        changes = update.with_new_ids(changes)
+        update.save(kept.unionByName(changes.drop("action")))
     return changes.select("fact_id", "action")
 
 
-def upsert_readings(
-    mart: Mart, readings: DataFrame, delivery: str = "latest", replaces: Callable[[Column], Column] = value_differs
-) -> DataFrame:
+def upsert_readings(mart: Mart, readings: DataFrame, delivery: str = "latest", replaces: Rule = value_differs) -> DataFrame:
     """``upsert_figures`` for the current readings, quarantining the readings that do not fit."""
-    mart.quarantine("readings", delivery, unfit(readings).distinct())
-    return upsert_figures(mart, current_readings(readings), replaces)
+    _, changes = run_together(mart.spark, [
+        partial(mart.quarantine, "readings", delivery, unfit(readings).distinct()),
+        partial(upsert_figures, mart, current_readings(readings), replaces),
+    ])
+    return changes
 
 
 def in_slice(service: str, year: int) -> Column:
@@ -101,13 +122,8 @@ def replace_year(mart: Mart, readings: DataFrame, service: str, year: int) -> bo
 
     Without readings the slice stays as it was. Facts that are reported again keep their ids.
     """
-    figures = checkpointed(current_readings(readings.filter(in_slice(service, year))))
-    star = mart.read_for_update()
-    if figures.isEmpty():
-        return False
-    highest = _highest_ids(star)
-    incoming = _add_members(mart, star, figures, highest)
-    known_ids = star.fact.filter(_partitions_of(incoming)).select(*GRAIN_IDS, "fact_id")
-    reloaded = checkpointed(incoming.join(known_ids, list(GRAIN_IDS), "left"))
-    mart.tables["fact"].rewrite(_with_new_ids(reloaded, highest["fact"]))
-    return True
+    update = _Update(mart, current_readings(readings.filter(in_slice(service, year))))
+    if update.slices:
+        known_ids = update.stored_in(update.slices).select(*GRAIN_IDS, "fact_id")
+        update.save(update.with_new_ids(checkpointed(update.incoming.join(known_ids, list(GRAIN_IDS), "left"))))
+    return bool(update.slices)

@@ -47,3 +47,20 @@ class Preset:
 
 
 TELECOM = Preset()
+
+# The Portuguese names under which existing SQL knows the mart: per table, its name and its columns'.
+PORTUGUESE_NAMES = {
+    "period": ("dim_tempo", {"period_id": "id_tempo", "period": "data_referencia", "year": "ano", "month": "mes"}),
+    "service": ("dim_servico", {"service_id": "id_servico", "service": "nome_servico"}),
+    "entity": ("dim_grupo_economico", {"entity_id": "id_grupo", "entity": "nome_grupo"}),
+    "fact": (
+        "fato_atendimento",
+        {
+            "fact_id": "id",
+            "period_id": "tempo_id",
+            "service_id": "servico_id",
+            "entity_id": "grupo_economico_id",
+            "value": "valor",
+        },
+    ),
+}

@@ -7,7 +7,10 @@ Where plain SQL can state a query's result, a file ``<query>.sql`` beside it doe
 dialect and in the most direct way. The tests hold the query to it.
 """
 
+import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of this package's subpackages."""
+    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def expected_sql(query: Query) -> str | None:
     """DuckDB SQL for what ``query`` returns, over views named like the tables; None if there is none."""
     statement = files(query.__module__).joinpath(f"{query.__name__}.sql")

@@ -19,10 +19,7 @@ from kpimart.sources.tables import read_star, read_table
 from kpimart.storage import exports
 from kpimart.storage.database import Database
 from kpimart.storage.mart import Mart
-from kpimart.storage.views import read_market_view, read_ranking_view, register_views
-
-# The session setting that names the database to publish to. Without it an embedded one is used.
-JDBC_URL_SETTING = "spark.kpimart.jdbc.url"
+from kpimart.storage.views import read_market_view, read_ranking_view, register_table_aliases, register_views
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +101,17 @@ def mart_setup_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the mart up for SQL clients; the ranking view beside the market view's monthly change."""
     mart = _copy_of_mart(spark, data_dir, in_catalog=True)
     register_views(mart)
+    register_table_aliases(mart)
     return read_ranking_view(mart).join(read_market_view(mart).select("month", "market_change_pct"), "month", "left")
 
 
-def publish_mart_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Publish the star to a relational database, and read the facts back from it."""
-    url = url or spark.conf.get(JDBC_URL_SETTING, None)
-    database = Database(url) if url else Database.embedded(spark, "mart_" + hashlib.sha256(data_dir.encode()).hexdigest()[:12])
+def publish_mart_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Publish the star to a relational database, and read the facts back from it.
+
+    The database is the one given, else the one in the session's settings, else an embedded one.
+    """
+    name = "mart_" + hashlib.sha256(data_dir.encode()).hexdigest()[:12]
+    database = database or Database.from_settings(spark) or Database.embedded(spark, name)
     database.publish(read_star(spark, data_dir))
     return database.read(spark).facts().select("fact_id", *GRAIN_IDS, *GRAIN, "value")
 

@@ -11,7 +11,8 @@ from kpimart.operators import intake
 from kpimart.operators.cells import with_normalised_headers
 from kpimart.plans.workbooks import decode_once, dry_run, load_folder, merge_files, report_unreadable
 from kpimart.runtime import new_folder
-from kpimart.sources.files import LANDING, RESENT, restore_folders, scan_folder
+from kpimart.sources.fetch import fetch_files
+from kpimart.sources.files import LANDING, RESENT, restore_folders, scan_folders
 from kpimart.sources.tables import read_table
 from kpimart.storage.mart import Mart
 from kpimart.storage.views import read_market_view, read_ranking_view
@@ -46,16 +47,22 @@ def workbooks_to_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame
     return read_ranking_view(_loaded_mart(spark, data_dir))
 
 
+def fetch_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The download stage, with the landed files as the publisher: each expected file, fetched or not found."""
+    wanted = intake.expected_sources(intake.known_batches(_archive(spark, data_dir)))
+    return fetch_files(wanted, *_restored(spark, data_dir, LANDING), new_folder(spark, "fetched"))
+
+
 def extract_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract stage: the filled cells of the landed workbooks, typed and tagged by service."""
-    decoded = decode_once(scan_folder(spark, *_restored(spark, data_dir, LANDING)))
+    decoded = decode_once(scan_folders(spark, *_restored(spark, data_dir, LANDING)))
     report_unreadable(decoded, new_folder(spark, "unreadable"))
     return with_normalised_headers(decoded.filter(F.col("role") != "file"))
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file as read, failed or ignored, with the size of its cleaned sheet."""
-    return intake.ingest_report(decode_once(scan_folder(spark, *_restored(spark, data_dir, LANDING))))
+    return intake.ingest_report(decode_once(scan_folders(spark, *_restored(spark, data_dir, LANDING))))
 
 
 def missing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +77,6 @@ def workbook_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_workbooks_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed and resent workbooks loaded together: the latest figure wins, and bad cells are set aside."""
-    landed, resent = (scan_folder(spark, folder) for folder in _restored(spark, data_dir, LANDING, RESENT))
-    return merge_files(Mart.in_working_space(spark), landed.unionByName(resent), arrivals=_archive(spark, data_dir))
+    files = scan_folders(spark, *_restored(spark, data_dir, LANDING, RESENT))
+    _, winners = merge_files(Mart.in_working_space(spark), files, arrivals=_archive(spark, data_dir))
+    return winners

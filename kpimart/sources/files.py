@@ -7,7 +7,7 @@ millions of small files are kept. A path is the name of the folder, a slash and
 import os
 import re
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kpimart.functions.text import file_name_of, folder_of
 from kpimart.runtime import ship_with_tasks
-from kpimart.storage.folders import literal_path, make_folder
+from kpimart.storage.folders import literal_path, make_folder, qualified
 
 ship_with_tasks(__name__)
 
@@ -24,13 +24,17 @@ ship_with_tasks(__name__)
 LANDING, RESENT = "landing", "resent"
 
 FILE_SCHEMA = "path string, landed_at timestamp_ntz, content binary"
-_BINARY_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_SCHEMA = "path string, modificationTime timestamp"
+
+# By default a stream ignores files that are dated a week before the newest that it has seen.
+ANY_AGE = "36500d"
 
 # Names that Spark's file sources hide or cannot open. They also skip every zero-byte file.
 _HIDDEN_FROM_SPARK = r"^[._]|:|\._COPYING_$"
 
 
-def _open_location(location: str) -> tuple[fs.FileSystem, str]:
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a location, for use inside a task."""
     scheme, colon, path = location.partition(":")
     if not colon or "/" in scheme:
         return fs.LocalFileSystem(), os.path.abspath(location)
@@ -40,7 +44,7 @@ def _open_location(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def _list_skipped(folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, path = _open_location(folder)
+    system, path = open_location(folder)
     skipped = [
         {"path": info.base_name, "modificationTime": info.mtime}
         for info in system.get_file_info(fs.FileSelector(path))
@@ -51,7 +55,7 @@ def _list_skipped(folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _add_content(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, path = _open_location(folder)
+    system, path = open_location(folder)
     for batch in batches:
         for index, name in enumerate(batch["path"].to_pylist()):
             with system.open_input_file(f"{path}/{name}") as file:
@@ -59,10 +63,6 @@ def _add_content(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             yield batch.slice(index, 1).append_column("content", content)
 
 
-def _visible(binary_files: DataFrame) -> DataFrame:
-    return binary_files.filter(~F.col("_metadata.file_name").rlike(_HIDDEN_FROM_SPARK))
-
-
 def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
     prefix = folder.rstrip("/").rpartition("/")[2] + "/"
     return binary_files.select(
@@ -72,27 +72,32 @@ def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file directly in ``folder``, with its modification time as ``landed_at``.
-
-    Spark's binary source reads the bulk. The files that it passes over in silence, such as an
-    upload that stopped at zero bytes, are listed and read on the executors, so none goes unnoticed.
-    """
-    bulk = _visible(spark.read.format("binaryFile").load(literal_path(folder)))
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    listed = spark.read.format("binaryFile").load(literal_path(folder))
+    bulk = listed.filter(~F.col("_metadata.file_name").rlike(_HIDDEN_FROM_SPARK))
     skipped = (
         spark.range(1, numPartitions=1)
-        .mapInArrow(partial(_list_skipped, folder), "path string, modificationTime timestamp")
+        .mapInArrow(partial(_list_skipped, folder), _LISTING_SCHEMA)
         .repartition("path")
-        .mapInArrow(partial(_add_content, folder), "path string, modificationTime timestamp, content binary")
+        .mapInArrow(partial(_add_content, folder), f"{_LISTING_SCHEMA}, content binary")
     )
     return _as_files(bulk, folder).unionByName(_as_files(skipped, folder))
 
 
+def scan_folders(spark: SparkSession, *folders: str) -> DataFrame:
+    """Every file directly in one of ``folders``, with its modification time as ``landed_at``.
+
+    Spark's binary source reads the bulk. The files that it passes over in silence, such as an
+    upload that stopped at zero bytes, are listed and read on the executors, so none goes unnoticed.
+    """
+    return reduce(DataFrame.unionByName, (_scan(spark, qualified(spark, folder)) for folder in folders))
+
+
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The files of ``folder`` as a stream, each once. Move files in only when they are complete."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_SCHEMA)
-    arriving = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    return _as_files(arriving.load(literal_path(folder)), folder)
+    reader = spark.readStream.format("binaryFile").schema(f"{_LISTING_SCHEMA}, length long, content binary")
+    arriving = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).load(literal_path(folder))
+    return _as_files(arriving, folder)
 
 
 def in_folders(files: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -101,7 +106,7 @@ def in_folders(files: DataFrame, folders: Sequence[str]) -> DataFrame:
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = _open_location(root)
+    system, base = open_location(root)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             with system.open_output_stream(f"{base}/{path}", compression=None) as file:
@@ -114,6 +119,7 @@ def restore_folders(archive: DataFrame, folders: Sequence[str], root: str) -> li
 
     The executors write the files; a task that is run again writes the same bytes again.
     """
+    root = qualified(archive.sparkSession, root)
     restored = [f"{root}/{folder}" for folder in folders]
     for folder in restored:
         make_folder(archive.sparkSession, folder)

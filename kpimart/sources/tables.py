@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpimart.operators.star import Star
 from kpimart.schema import GRAIN
-from kpimart.sources.files import FILE_SCHEMA
+from kpimart.sources.files import ANY_AGE, FILE_SCHEMA
 from kpimart.storage.folders import literal_path
 
 SCHEMAS = {
@@ -26,8 +26,24 @@ SCHEMAS = {
 WIDE_TABLES = ("wide_2018", "wide_2019")
 
 
+def read_rows(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The Parquet files at a path or pattern, with the declared schema of the table ``kind``."""
+    return spark.read.schema(SCHEMAS[kind]).parquet(path)
+
+
+def stream_rows(spark: SparkSession, path: str, kind: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
+    """Like ``read_rows``, as a stream of the files that arrive. A backlog is taken in several batches."""
+    reader = spark.readStream.schema(SCHEMAS[kind])
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_AGE).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
+    return read_rows(spark, f"{literal_path(data_dir)}/{name}.parquet", name)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    # The braces make the path a pattern, without which Spark streams folders but not a single file.
+    return stream_rows(spark, f"{literal_path(data_dir)}/{{{name}.parquet}}", name)
 
 
 def read_wide_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -39,10 +55,3 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The star schema that an earlier load left in the data folder."""
     dimensions = {name: read_table(spark, data_dir, f"mart_{name}") for name in GRAIN}
     return Star(dimensions, read_table(spark, data_dir, "mart_fact"))
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
-    """A table as a stream of the files added to it. A backlog is taken in several batches."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    # Spark would ignore files a week older than the newest, and streams a single file only by pattern.
-    return reader.option("maxFileAge", "36500d").parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")

@@ -10,6 +10,7 @@ from kpimart.operators.star import Star
 from kpimart.runtime import checkpointed, is_single_machine
 from kpimart.schema import INDICATOR_STAR, MAX_NAME_LENGTH
 
+_SETTINGS = "spark.kpimart.jdbc."
 _WRITE_ATTEMPTS = 3
 _TABLE_NAMES = {**{name: spec.name for name, spec in INDICATOR_STAR.dimensions.items()}, "fact": INDICATOR_STAR.fact.name}
 
@@ -22,6 +23,16 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Database | None":
+        """The database of the session settings ``spark.kpimart.jdbc.url``, ``.user`` and so on, if any."""
+        settings = spark.conf.getAll.items()
+        options = {key.removeprefix(_SETTINGS): value for key, value in settings if key.startswith(_SETTINGS)}
+        if "url" not in options:
+            return None
+        url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
+        return cls(url, options, connections)
+
     @classmethod
     def embedded(cls, spark: SparkSession, name: str) -> "Database":
         """An in-memory Derby database that only this process sees. It opens no port."""

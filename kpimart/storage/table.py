@@ -1,6 +1,6 @@
 """A Parquet table that can be updated from its own rows and survives a stop while it is written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpimart.functions.text import quoted, sql_string
@@ -10,6 +10,11 @@ from kpimart.storage.folders import literal_path, make_folder, qualified, read_m
 _REWRITE, _APPEND, _DONE = "rewrite", "append", "done"
 
 
+def partition_keys(rows: DataFrame, key: Column) -> list:
+    """The partitions that ``rows`` fall in, for a filter that prunes the others: one value per folder."""
+    return [value for (value,) in rows.select(key).distinct().collect()]
+
+
 class Table:
     """The table ``spec`` in its own folder under ``location``, for one writer at a time.
 

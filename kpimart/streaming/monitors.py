@@ -12,7 +12,7 @@ from kpimart.operators.fitting import unfit_reason
 from kpimart.operators.readings import is_late
 from kpimart.runtime import checkpointed
 from kpimart.schema import ENTITY, SERVICE, TableSpec, column
-from kpimart.storage.table import Table
+from kpimart.storage.table import Table, partition_keys
 from kpimart.streaming.job import StreamJob
 
 _ARRIVALS = TableSpec(
@@ -108,7 +108,7 @@ class ReportingSpells(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.activity.recover()
         updated = checkpointed(batch)
-        years = [year for year, in updated.select("year").distinct().collect()]
+        years = partition_keys(updated, F.col("year"))
         stored = self.activity.read().filter(F.col("year").isin(years))
         # A slot only ever grows, so of two versions the wider one is the newer.
         self.activity.rewrite(

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from kpimart.functions.months import month_number
-from kpimart.operators.market import best_changes, entity_changes, market_totals, report_columns, with_market_change
 from kpimart.operators.fitting import fitting
+from kpimart.operators.market import best_changes, entity_changes, market_totals, report_columns, with_market_change
 from kpimart.operators.ranking import first_places
 from kpimart.operators.readings import latest_per_key
 from kpimart.preset import TELECOM, Preset
 from kpimart.schema import (
     ENTITY, GRAIN, PERIOD, READING_ID, RECEIVED_AT, SERIES, SERVICE, VALUE, VALUE_TYPE, YEAR, TableSpec, column,
 )
-from kpimart.storage.table import Table
+from kpimart.storage.table import Table, partition_keys
 from kpimart.streaming.job import StreamJob
 
 _CURRENT = TableSpec(
@@ -66,6 +66,10 @@ def _in_months(months: Set[int]) -> Column:
     return month_number(F.col("period")).isin(sorted(months))
 
 
+def _months_of(rows: DataFrame) -> set[int]:
+    return set(partition_keys(rows, month_number(F.col("period"))))
+
+
 def _widened(months: Set[int], by: int) -> set[int]:
     return {*months, *(month + by for month in months)}
 
@@ -87,7 +91,7 @@ class CurrentReadingsJob(StreamJob):
             table.recover()
         usable = fitting(batch)
         # All months of the batch count, changed or not: a stop may have come between the two writes.
-        months = {month for month, in usable.select(month_number(F.col("period"))).distinct().collect()}
+        months = _months_of(usable)
         if months:
             self.current.rewrite(latest_per_key(self._readings(months).unionByName(usable)))
             self._update(months)
@@ -180,7 +184,7 @@ class MarketReport(CurrentReadingsJob):
         market = with_market_change(months.drop("named")).dropna(subset="market_change")
         best = entity_changes(months.select("period", F.inline("named"))).groupBy("period").agg(best_changes(self.entities))
         # A month can owe its only change to a reading from long ago. That is rare, and only then is history read.
-        doubtful = {month for month, in market.filter(~F.col("has_change")).select(month_number(F.col("period"))).collect()}
+        doubtful = _months_of(market.filter(~F.col("has_change")))
         shown = F.col("has_change") | _in_months(self._months_with_a_change(doubtful))
         return report_columns(market.filter(shown).join(best, "period", "left"), self.entities)
 
@@ -188,8 +192,7 @@ class MarketReport(CurrentReadingsJob):
         if not months:
             return set()
         histories = self.current.read().join(self._readings(months), "entity", "left_semi")
-        changed = entity_changes(histories).filter(_in_months(months)).dropna(subset="change")
-        return {month for month, in changed.select(month_number(F.col("period"))).distinct().collect()}
+        return _months_of(entity_changes(histories).filter(_in_months(months)).dropna(subset="change"))
 
     def result(self) -> DataFrame:
         return self.report.read().orderBy("month")
