@@ -86,7 +86,7 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
 
 def _reload(spark: SparkSession, args: Arguments) -> None:
     """Reload one service and year of a mart from readings."""
-    mart = Mart(spark, args.mart, args.database)
+    mart = Mart.existing(spark, args.mart, args.database)
     replaced = replace_year(mart, read_rows(spark, args.readings, "readings"), args.service, args.year)
     print("reloaded" if replaced else "no readings; the mart is unchanged")
 
@@ -94,20 +94,20 @@ def _reload(spark: SparkSession, args: Arguments) -> None:
 def _append(spark: SparkSession, args: Arguments) -> None:
     """Append a named delivery of staged operators and facts to a mart."""
     entities, facts = read_rows(spark, args.entities, "staged_entities"), read_rows(spark, args.facts, "staged_facts")
-    judged = append_staged(Mart(spark, args.mart, args.database), entities, facts, args.delivery)
+    judged = append_staged(Mart.existing(spark, args.mart, args.database), entities, facts, args.delivery)
     judged.groupBy("status").count().show()
 
 
 def _check(spark: SparkSession, args: Arguments) -> int:
     """List the constraints that a mart breaks."""
-    broken = dict(violations(Mart(spark, args.mart).read()).collect())
+    broken = dict(violations(Mart.existing(spark, args.mart).read()).collect())
     print(json.dumps(broken))
     return int(bool(broken))
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a SQL statement over a mart's tables and report views."""
-    mart = Mart(spark, args.mart, args.database)
+    mart = Mart.existing(spark, args.mart, args.database)
     register_views(mart)
     register_table_aliases(mart)
     _deliver(spark.sql(args.statement), args)
@@ -115,7 +115,7 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write a mart as one flat Parquet table or as yearly CSV sheets."""
-    _EXPORTS[args.layout](Mart(spark, args.mart).read().facts(), args.location)
+    _EXPORTS[args.layout](Mart.existing(spark, args.mart).read().facts(), args.location)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -123,12 +123,15 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     database = Database.from_settings(spark)
     if database is None:
         raise SystemExit("set spark.kpimart.jdbc.url")
-    database.publish(Mart(spark, args.mart).read())
+    database.publish(Mart.existing(spark, args.mart).read())
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow a folder of arriving workbooks or readings, resuming where the last run stopped."""
-    source = watch_folder(spark, args.folder) if args.kind == "workbooks" else stream_rows(spark, args.folder, "readings")
+    if args.kind == "workbooks":
+        source = watch_folder(spark, args.folder)
+    else:
+        source = stream_rows(spark, args.folder, "readings")
     _STREAMS[args.kind](spark, args.location).start(source, args.every).awaitTermination()
 
 

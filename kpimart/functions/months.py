@@ -1,44 +1,71 @@
 """Month headers and calendar arithmetic."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kpimart.functions.text import stripped
+from kpimart.functions.text import WHITE_SPACE, stripped
 from kpimart.preset import TELECOM, Preset
 
+_SPACES = f"[{WHITE_SPACE}]*+"
+_SHORT_YEAR = f"{_SPACES}[0-9]{{2}}{_SPACES}"
 _YEAR_MONTH = r"^(?!0000)[0-9]{4}-(?:0?[1-9]|1[0-2])\z"
 
 
-def _rewritten(label: Column, preset: Preset) -> Column:
-    """``Fev./15`` as ``2015-02``; null unless a month abbreviation precedes the slash."""
+def _any_month(preset: Preset) -> str:
+    return "(?:" + "|".join(map(re.escape, preset.month_names)) + ")"
+
+
+def _compact(label: Column, preset: Preset) -> Column:
+    """``" Fev. / 15"`` as ``"fev/15"``."""
     letters = "".join(sorted(set("".join(preset.month_names))))
-    abbreviation = stripped(F.translate(F.substring_index(label, "/", 1), letters.upper() + ".", letters))
-    numbers = F.expr("array(NULL, " + ", ".join(f"'{month:02d}'" for month in range(1, 13)) + ")")
-    month = numbers[F.find_in_set(abbreviation, F.lit(",".join(preset.month_names)))]
-    year = F.substring_index(label, "/", -1)
-    tidy_year = F.when(year.rlike(r"[\p{IsUppercase}\p{IsTitlecase}]"), F.lower(year)).otherwise(year)
-    return F.concat(F.lit("20"), stripped(F.replace(tidy_year, F.lit("."))), F.lit("-"), month)
+    return F.translate(label, letters.upper() + "." + WHITE_SPACE, letters)
+
+
+def _month_in(compact: Column, preset: Preset) -> Column:
+    return F.find_in_set(F.substring_index(compact, "/", 1), F.lit(",".join(preset.month_names)))
+
+
+def _period_in(compact: Column, preset: Preset) -> Column:
+    return F.make_date(2000 + F.substring(compact, -2, 2).cast("int"), _month_in(compact, preset), F.lit(1))
+
+
+def _is_abbreviated(label: Column, year_pattern: str, preset: Preset) -> Column:
+    any_case = re.sub(r"\w", lambda letter: f"[{letter[0]}{letter[0].upper()}]", _any_month(preset))
+    return F.replace(label, F.lit(".")).rlike(rf"^{_SPACES}{any_case}{_SPACES}/{year_pattern}\z")
+
+
+def period_of(label: Column, label_type: Column, preset: Preset = TELECOM) -> Column:
+    """The first day of the month that a header names; null if it names none.
+
+    A header names a month if it is a date, or text like ``2015-02`` or ``fev/15``. The last form may
+    have any case, dots, and white space around its two parts.
+    """
+    from_text = (
+        F.when(label.rlike(rf"^{_any_month(preset)}/[0-9]{{2}}\z"), _period_in(label, preset))
+        .when(label.rlike(_YEAR_MONTH), label.try_cast("date"))
+        .when(_is_abbreviated(label, _SHORT_YEAR, preset), _period_in(_compact(label, preset), preset))
+    )
+    return F.when(label_type == "text", from_text).when(label_type == "date", F.substring(label, 1, 7).try_cast("date"))
 
 
 def normalised_label(label: Column, label_type: Column, preset: Preset = TELECOM) -> Column:
-    """A header as ``yyyy-MM`` if it is a date or reads like ``Fev./15``; otherwise unchanged.
+    """A header as year and month if it is a date or starts like ``Fev./``; otherwise unchanged.
 
     The century is always put in front, so ``fev/2015`` becomes ``202015-02``, which is no month.
     """
-    one_slash = label.contains("/") & (F.substring_index(label, "/", 2) == label)
+    year = stripped(F.replace(F.substring_index(label, "/", -1), F.lit(".")))
+    # Spark takes seconds to load its case tables, and a year of digits does not need them.
+    year = F.when(year.rlike("[^0-9]"), F.lower(year)).otherwise(year)
+    rewritten = F.format_string("20%s-%02d", year, _month_in(_compact(label, preset), preset))
     return (
         F.when(label_type == "date", F.substring(label, 1, 7))
-        .when((label_type == "text") & one_slash, F.coalesce(_rewritten(label, preset), label))
+        .when((label_type == "text") & _is_abbreviated(label, "[^/]*+", preset), rewritten)
         .otherwise(label)
     )
 
 
-def period_of(label: Column, label_type: Column, preset: Preset = TELECOM) -> Column:
-    """The first day of the month that a header names; null if it names none."""
-    year_month = F.get(F.regexp_extract_all(normalised_label(label, label_type, preset), F.lit(_YEAR_MONTH), 0), 0)
-    return F.when(label_type.isin("date", "text"), year_month.try_cast("date"))
-
-
 def month_text(period: Column) -> Column:
     """A period as ``yyyy-MM``."""
     return F.date_format(period, "yyyy-MM")

@@ -1,6 +1,8 @@
 """Names and paths."""
 
+import operator
 import unicodedata
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,10 +23,11 @@ def stripped(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_metric(metric: Column, name: str) -> Column:
-    """Whether ``metric``, stripped, is exactly ``name``. Case and accents matter."""
+def is_metric(metric: Column, *names: str) -> Column:
+    """Whether ``metric``, stripped, is exactly one of ``names``. Case and accents matter."""
     # The substring test is cheap and reaches the Parquet scan, which the stripped one cannot.
-    return metric.contains(name) & ((metric == name) | (stripped(metric) == name))
+    might_be = reduce(operator.or_, map(metric.contains, names))
+    return might_be & (metric.isin(*names) | stripped(metric).isin(*names))
 
 
 def _fold(name: str) -> str:

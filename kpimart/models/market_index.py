@@ -40,13 +40,14 @@ def _terms(service: str, series: pd.DataFrame) -> pd.DataFrame:
     present[row, column] = 1
     overlap = present.T @ (present / lengths[:, None])
     first, second = np.nonzero(overlap)
-    per_month = {"facts": np.bincount(column), "total": np.bincount(column, values), "excess": np.bincount(column, excess)}
+    per_month = {"facts": None, "total": values, "excess": excess}
+    sums = {name: np.bincount(column, weights)[first] for name, weights in per_month.items()}
     return pd.DataFrame({
         "service": service,
         "month": months[first],
         "other": months[second],
         "overlap": overlap[first, second],
-        **{name: np.where(first == second, sums[first], 0.0) for name, sums in per_month.items()},
+        **{name: np.where(first == second, sums[name], 0.0) for name in sums},
     })
 
 
@@ -86,9 +87,8 @@ def adjusted_market_index(facts: DataFrame) -> DataFrame:
     The adjusted mean is that of ``base_period`` plus the fitted move since. The base is the earliest
     period that shared operators connect with this one.
     """
-    series = facts.groupBy(*with_entity_id(facts, SERIES)).agg(
-        F.collect_list(F.struct(month_number(F.col("period")).alias("months"), F.col("value").cast("double").alias("values"))).alias("facts")
-    )
+    fact = F.struct(month_number(F.col("period")).alias("months"), F.col("value").cast("double").alias("values"))
+    series = facts.groupBy(*with_entity_id(facts, SERIES)).agg(F.collect_list(fact).alias("facts"))
     return (
         series.select("service", "facts.months", "facts.values")
         .mapInPandas(_partial_terms, _TERMS)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpimart.functions.numbers import TICKS_PER_UNIT, ticks
-from kpimart.operators.joins import broadcast_if_small
+from kpimart.operators.groups import broadcast_if_small
 from kpimart.operators.star import with_entity_id
 from kpimart.runtime import checkpointed, ship_with_tasks
 from kpimart.schema import SERIES
@@ -23,6 +23,7 @@ ship_with_tasks(__name__)
 
 _MONTHS = 12
 _MAX_TREES = 32
+_FOUND = "service string, owner string, names array<string>, distance double"
 
 
 def _profiles(facts: DataFrame, year: int) -> DataFrame:
@@ -66,9 +67,8 @@ def _in_cells(profiles: DataFrame, cell_size: int) -> DataFrame:
     for depth in count():
         placed = points.withColumn("place", _projection(depth))
         quartiles = F.percentile_approx("place", [0.25, 0.5, 0.75], 100)
-        crowded = broadcast_if_small(
-            placed.groupBy("cell").agg(F.count("*").alias("size"), quartiles.alias("cuts")).filter(F.col("size") > cell_size)
-        )
+        cells = placed.groupBy("cell").agg(F.count("*").alias("size"), quartiles.alias("cuts"))
+        crowded = broadcast_if_small(cells.filter(F.col("size") > cell_size))
         if crowded.isEmpty():
             return points
         # A cell is halved if that is enough, and quartered if not.
@@ -105,12 +105,12 @@ def nearest_peers(facts: DataFrame, year: int, peers: int = 5, cell_size: int =
     profiles = checkpointed(_distinct_profiles(series, peers + 1).withColumn("owner", F.col("names")[0]))
     shortlists = (
         _in_cells(profiles, cell_size)
-        .groupBy("service", "cell")
-        .applyInArrow(lambda cell: _search_cell(cell, peers + 1), "service string, owner string, names array<string>, distance double")
+        .groupBy("cell", "service")
+        .applyInArrow(lambda cell: _search_cell(cell, peers + 1), _FOUND)
         .withColumn("peer", F.explode("names"))
-        .groupBy("service", "owner")
+        .groupBy("owner", "service")
         .agg(F.slice(F.sort_array(F.collect_set(F.struct("distance", "peer"))), 1, peers + 1).alias("shortlist"))
-        .join(profiles, ["service", "owner"])
+        .join(profiles, ["owner", "service"])
     )
     others = F.slice(F.filter("shortlist", lambda found: found["peer"] != F.col("entity")), 1, peers)
     return (

@@ -8,7 +8,7 @@ and the change of method leaves no step.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpimart.operators.joins import broadcast_if_small
+from kpimart.operators.groups import broadcast_if_small
 from kpimart.schema import GRAIN, SERIES
 
 
@@ -18,7 +18,9 @@ def _side_by_side(legacy: DataFrame, successor: DataFrame) -> DataFrame:
     return old.join(new, list(GRAIN), "full")
 
 
-def scale_links(legacy: DataFrame, successor: DataFrame, min_pairs: int = 12, min_correlation: float = 0.7) -> DataFrame:
+def scale_links(
+    legacy: DataFrame, successor: DataFrame, min_pairs: int = 12, min_correlation: float = 0.7
+) -> DataFrame:
     """Per service, whether the two indicators agree well enough to be joined, and how.
 
     ``old = intercept + slope * new`` gives the overlap the same mean and spread on both scales.

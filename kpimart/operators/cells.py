@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kpimart.functions.months import month_text, period_of
 from kpimart.functions.numbers import parsed_number
 from kpimart.functions.text import is_metric, service_of, stripped
+from kpimart.operators.groups import pick_per_key
 from kpimart.preset import TELECOM, Preset
 from kpimart.schema import GRAIN
 
@@ -36,7 +37,8 @@ def typed_cells(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
 
 
 def _usable(cells: DataFrame, preset: Preset) -> DataFrame:
-    return typed_cells(cells.dropna(subset=["entity", "metric", "raw_value"]), preset).dropna(subset=["period", "value"])
+    filled = cells.dropna(subset=["entity", "metric", "raw_value"])
+    return typed_cells(filled, preset).dropna(subset=["period", "value"])
 
 
 def to_observations(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
@@ -70,18 +72,13 @@ def with_normalised_headers(cells: DataFrame, preset: Preset = TELECOM) -> DataF
 
 def latest_figures(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
     """One ``value`` per period, service, entity and stripped metric: that of the last usable cell."""
-    return (
-        _usable(cells, preset)
-        .groupBy(*GRAIN, stripped(F.col("metric")).alias("metric"))
-        .agg(F.max_by("value", F.struct(*POSITION)).alias("value"))
-    )
+    usable = _usable(cells, preset).withColumn("metric", stripped(F.col("metric")))
+    return pick_per_key(usable, [*GRAIN, "metric"], F.max_by("value", F.struct(*POSITION)).alias("value"))
 
 
 def figures_side_by_side(cells: DataFrame, metrics: Mapping[str, str], preset: Preset = TELECOM) -> DataFrame:
     """The latest figures of a few metrics, one column each (``{column: metric}``), in one shuffle."""
-    wanted = cells.withColumn("metric", stripped(F.col("metric"))).filter(F.col("metric").isin(*metrics.values()))
-    latest = (
-        F.max_by("value", F.when(F.col("metric") == metric, F.struct(*POSITION))).alias(name)
-        for name, metric in metrics.items()
-    )
-    return _usable(wanted, preset).groupBy(*GRAIN).agg(*latest)
+    tests = {name: is_metric(F.col("metric"), metric) for name, metric in metrics.items()}
+    wanted = cells.filter(is_metric(F.col("metric"), *metrics.values()))
+    latest = (F.max_by("value", F.when(test, F.struct(*POSITION))).alias(name) for name, test in tests.items())
+    return pick_per_key(_usable(wanted, preset), GRAIN, *latest)

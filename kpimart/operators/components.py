@@ -7,7 +7,7 @@ number of passes grows with the logarithm of a chain's length, and the links nev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpimart.operators.joins import join_summary
+from kpimart.operators.groups import join_summary
 from kpimart.runtime import checkpointed
 
 
@@ -40,8 +40,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     Roots themselves get no row.
     """
-    ordered = pairs.filter(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links = checkpointed(ordered.distinct())
+    ordered = pairs.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    links = checkpointed(ordered.filter(F.col("high") > F.col("low")).distinct())
     while not _are_stars(links):
         links = checkpointed(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -1,8 +1,8 @@
-"""Putting a group's summary beside each of its rows without sending the group to one task."""
+"""Summarising groups of any size, and putting the summary beside their rows, without one task per group."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpimart.runtime import checkpointed
@@ -10,6 +10,15 @@ from kpimart.runtime import checkpointed
 BROADCAST_ROWS = 200_000
 
 
+def pick_per_key(rows: DataFrame, keys: Sequence[str], *picks: Column) -> DataFrame:
+    """``groupBy(keys).agg(picks)`` for aggregates over structs or text, such as the latest of something.
+
+    Spark sorts for these, and quickly only if the first key tells most rows apart. A hash of the keys
+    does; a period or a service does not.
+    """
+    return rows.groupBy(F.hash(*keys).alias("_hash"), *keys).agg(*picks).drop("_hash")
+
+
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a summary now, and mark it for broadcast if its row count allows.
 

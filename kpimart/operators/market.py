@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kpimart.functions.months import month_text
 from kpimart.functions.numbers import mean_of, relative_change
-from kpimart.operators.joins import broadcast_if_small
+from kpimart.operators.groups import broadcast_if_small
 from kpimart.operators.star import with_entity_id
 from kpimart.preset import TELECOM
 from kpimart.schema import GRAIN, MARKET, SERIES
@@ -63,18 +63,19 @@ def beside_market_mean(facts: DataFrame, market_keys: Sequence[str] = ("period",
 def market_gaps(facts: DataFrame, series_keys: Sequence[str] = ("entity",)) -> DataFrame:
     """For every fact that has both, its own change and the market's in percent, and the gap."""
     market = broadcast_if_small(market_series(facts).select("period", "market_change").dropna())
-    own_pct, market_pct = 100 * F.col("change"), 100 * F.col("market_change")
     return (
         entity_changes(facts, series_keys)
         .dropna(subset="change")
         .join(market, "period")
-        .select(*GRAIN, own_pct.alias("change_pct"), market_pct.alias("market_change_pct"), (own_pct - market_pct).alias("gap_points"))
+        .select(*GRAIN, *((100 * F.col(name)).alias(f"{name}_pct") for name in ("change", "market_change")))
+        .withColumn("gap_points", F.col("change_pct") - F.col("market_change_pct"))
     )
 
 
 def best_changes(entities: Sequence[str]) -> Column:
     """The aggregate ``best_changes``: the greatest change of each of ``entities``, as an array."""
-    return F.array(*(F.max(F.when(F.col("entity") == name, F.col("change"))) for name in entities)).alias("best_changes")
+    best = (F.max(F.when(F.col("entity") == name, F.col("change"))) for name in entities)
+    return F.array(*best).alias("best_changes")
 
 
 def report_columns(months: DataFrame, entities: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

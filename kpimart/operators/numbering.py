@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpimart.runtime import checkpointed
@@ -15,7 +15,13 @@ def sorted_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     checkpoint fixes both, so that every later reader sees the same cut.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpointed(ordered.withColumns({"chunk": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    places = {"chunk": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return checkpointed(ordered.withColumns(places))
+
+
+def starts_chunk() -> Column:
+    """Whether a row of ``sorted_chunks`` is the first of its chunk. Serials have the chunk in their upper bits."""
+    return F.col("serial") == F.shiftleft(F.col("chunk").cast("long"), 33)
 
 
 def number_groups(rows: DataFrame, group: str, order: Sequence[str], name: str, after: Mapping[str, int]) -> DataFrame:

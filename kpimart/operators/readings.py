@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpimart.operators.fitting import fitting
-from kpimart.operators.joins import broadcast_if_small
-from kpimart.operators.numbering import sorted_chunks
+from kpimart.operators.groups import pick_per_key
+from kpimart.operators.numbering import sorted_chunks, starts_chunk
 from kpimart.schema import GRAIN
 
 ARRIVAL = ("received_at", "reading_id")
@@ -21,7 +21,7 @@ def is_late() -> Column:
 
 def latest_per_key(readings: DataFrame) -> DataFrame:
     """The last reading of each key. Each task sends on one candidate per key, however many it saw."""
-    latest = readings.groupBy(*GRAIN).agg(F.max(F.struct(*ARRIVAL, "value")).alias("latest"))
+    latest = pick_per_key(readings, GRAIN, F.max(F.struct(*ARRIVAL, "value")).alias("latest"))
     return latest.select(*GRAIN, "latest.value", "latest.reading_id", "latest.received_at")
 
 
@@ -47,16 +47,28 @@ def differences(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _seams(openers: DataFrame) -> DataFrame:
-    """For keys that span several chunks, what each chunk must know of the others.
+def _openers(chunks: DataFrame) -> DataFrame:
+    """The readings that open a version as far as their own chunk can tell, with their ``position`` in it."""
+    in_chunk = Window.partitionBy(*reversed(GRAIN), "chunk").orderBy("serial")
+    return (
+        chunks.withColumn("repeats", F.lag("value").over(in_chunk).eqNullSafe(F.col("value")))
+        .filter(~F.col("repeats"))
+        .withColumns({"position": F.row_number().over(in_chunk), "next_at": F.lead("received_at").over(in_chunk)})
+    )
 
-    Only the keys at a cut span chunks, so there are at most two rows per chunk.
+
+def _seams(chunks: DataFrame) -> DataFrame:
+    """What a chunk must know of the other chunks of its key: at most two rows per chunk.
+
+    ``continues`` if its first reading only repeats the value before, ``shift`` from its positions to
+    versions, and ``later_at``, when a later chunk opens the next version.
     """
-    first, position = F.col("position") == 1, F.col("position")
-    pieces = openers.groupBy(*GRAIN, "chunk").agg(
+    keys_at_cuts = F.broadcast(chunks.filter(starts_chunk()).select(*GRAIN))
+    first = F.col("position") == 1
+    pieces = _openers(chunks.join(keys_at_cuts, list(GRAIN), "left_semi")).groupBy(*GRAIN, "chunk").agg(
         F.count("*").alias("opened"),
         F.max(F.when(first, F.col("value"))).alias("first_value"),
-        F.max_by("value", position).alias("last_value"),
+        F.max_by("value", "position").alias("last_value"),
         F.min("received_at").alias("first_at"),
         F.max(F.when(first, F.col("next_at"))).alias("second_at"),
     )
@@ -65,17 +77,12 @@ def _seams(openers: DataFrame) -> DataFrame:
     later = Window.partitionBy(*GRAIN).orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("continues")
     opens_at = F.when(continues, F.col("second_at")).otherwise(F.col("first_at"))
-    return (
-        pieces.withColumn("continues", F.lag("last_value").over(by_chunk).eqNullSafe(F.col("first_value")))
-        .withColumn("pieces", F.count("*").over(Window.partitionBy(*GRAIN)))
-        .filter(F.col("pieces") > 1)
-        .select(
-            *GRAIN,
-            "chunk",
-            "continues",
-            (F.sum(F.col("opened") - continues.cast("int")).over(earlier) - continues.cast("int")).alias("shift"),
-            F.last(opens_at, ignorenulls=True).over(later).alias("later_at"),
-        )
+    return pieces.withColumn("continues", F.lag("last_value").over(by_chunk).eqNullSafe(F.col("first_value"))).select(
+        *GRAIN,
+        "chunk",
+        "continues",
+        (F.sum(F.col("opened") - continues.cast("int")).over(earlier) - continues.cast("int")).alias("shift"),
+        F.last(opens_at, ignorenulls=True).over(later).alias("later_at"),
     )
 
 
@@ -86,16 +93,10 @@ def version_history(readings: DataFrame) -> DataFrame:
     even chunks in key and time order, so a key that is resent without end spreads over many tasks.
     Versions are found within each chunk and then mended where a key crosses a cut.
     """
-    distinct = fitting(readings).select(*GRAIN, *ARRIVAL, "value").distinct()
-    in_chunk = Window.partitionBy(*GRAIN, "chunk").orderBy("serial")
-    openers = (
-        sorted_chunks(distinct, [*GRAIN, *ARRIVAL])
-        .withColumn("repeats", F.lag("value").over(in_chunk).eqNullSafe(F.col("value")))
-        .filter(~F.col("repeats"))
-        .withColumns({"position": F.row_number().over(in_chunk), "next_at": F.lead("received_at").over(in_chunk)})
-    )
+    chunks = sorted_chunks(fitting(readings).select(*GRAIN, *ARRIVAL, "value").distinct(), [*reversed(GRAIN), *ARRIVAL])
     return (
-        openers.join(broadcast_if_small(_seams(openers)), [*GRAIN, "chunk"], "left")
+        _openers(chunks)
+        .join(F.broadcast(_seams(chunks)), [*GRAIN, "chunk"], "left")
         .filter((F.col("position") > 1) | ~F.col("continues").eqNullSafe(True))
         .select(
             *GRAIN,

@@ -4,6 +4,8 @@ Files are sometimes taken in twice, so identical rows count as one cell througho
 after grouping wherever the result depends only on the distinct texts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +14,31 @@ from kpimart.functions.numbers import parsed_number, stored_value
 from kpimart.functions.text import folded, is_metric, service_of, stripped
 from kpimart.operators.cells import POSITION, header_period, to_observations
 from kpimart.operators.fitting import fitting
+from kpimart.operators.groups import join_summary
 from kpimart.preset import TELECOM, Preset
+from kpimart.runtime import checkpointed
 from kpimart.schema import GRAIN
 
 
-def _cells_per(cells: DataFrame, *keys: str) -> DataFrame:
-    narrow = cells.select(*dict.fromkeys([*POSITION, *keys]))
-    return narrow.distinct().groupBy(*keys).agg(F.count("*").alias("cells"))
+def _count_cells(cells: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
+    """``keys`` and ``file_name`` with numbers of ``cells`` that add up to the distinct count.
+
+    Up to 64 neighbours ``along`` the rows or columns become the bits of one number. A repeated cell
+    sets the same bit again, and neighbours that agree in ``keys`` are shuffled as one row.
+    """
+    across = [name for name in POSITION if name != along]
+    neighbours = cells.groupBy(*across, F.shiftright(along, 6), *keys)
+    counted = neighbours.agg(F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, {along} & 63)"))).alias("cells"))
+    return counted.select("file_name", *keys, "cells")
+
+
+def _cells_per(cells: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
+    return _count_cells(cells, keys, along).groupBy(*keys).agg(F.sum("cells").alias("cells"))
 
 
 def label_catalog(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
     """Every distinct header, normalised. Those without a ``period`` would stop a strict load."""
-    return _cells_per(cells, "label_type", "label").select(
+    return _cells_per(cells, ["label_type", "label"], along="row_no").select(
         "label_type",
         "label",
         normalised_label(F.col("label"), F.col("label_type"), preset).alias("normalised"),
@@ -36,8 +51,9 @@ def metric_catalog(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
     """Every stripped metric. ``near_target`` marks spellings of the target that the exact filter misses."""
     metric, target = F.col("metric"), F.lit(preset.target_metric)
     return (
-        _cells_per(cells.filter(metric.isNotNull()), "metric", "file_name")
-        .withColumnRenamed("metric", "spelling")
+        _count_cells(cells.filter(metric.isNotNull()), ["metric"], along="col_no")
+        .groupBy(metric.alias("spelling"), "file_name")
+        .agg(F.sum("cells").alias("cells"))
         .groupBy(stripped(F.col("spelling")).alias("metric"))
         .agg(
             F.count_distinct("spelling").alias("spellings"),
@@ -57,7 +73,7 @@ def value_catalog(cells: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        _cells_per(cells.filter(F.col("raw_value").isNotNull()), "raw_value")
+        _cells_per(cells.filter(F.col("raw_value").isNotNull()), ["raw_value"], along="col_no")
         .withColumn("number_value", parsed_number(F.col("raw_value")))
         .withColumn("stored_value", stored_value(F.col("number_value")))
         .withColumn("status", status)
@@ -75,9 +91,12 @@ def cell_losses(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
         "kept": F.lit(True),
     }
     fate = F.coalesce(*(F.when(applies, code) for code, applies in enumerate(reasons.values())))
-    counts = (F.count_if(F.col("fate") == code).alias(reason) for code, reason in enumerate(reasons))
-    distinct = cells.select(*POSITION, fate.alias("fate")).distinct()
-    return distinct.groupBy("file_name").agg(F.count("*").alias("cells"), *counts)
+    counts = (
+        F.sum(F.when(F.col("fate") == code, F.col("cells")).otherwise(0)).alias(reason)
+        for code, reason in enumerate(reasons)
+    )
+    fates = _count_cells(cells.withColumn("fate", fate), ["fate"], along="col_no")
+    return fates.groupBy("file_name").agg(F.sum("cells").alias("cells"), *counts)
 
 
 def header_audit(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
@@ -115,13 +134,14 @@ def header_audit(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
 
 def observation_conflicts(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
     """The keys that several cells report. More than one distinct value is a contradiction."""
+    figures = checkpointed(fitting(to_observations(cells, preset)))
+    # Most keys have one cell. A plain count finds the others, and only those need distinct counts.
+    suspects = figures.groupBy(*GRAIN).count().filter(F.col("count") > 1)
     return (
-        fitting(to_observations(cells, preset))
-        .select(*POSITION, *GRAIN, "value")
-        .distinct()
+        _count_cells(join_summary(figures, suspects, GRAIN, "left_semi"), [*GRAIN, "value"], along="row_no")
         .groupBy(*GRAIN)
         .agg(
-            F.count("*").alias("cells"),
+            F.sum("cells").alias("cells"),
             F.count_distinct("file_name").alias("files"),
             F.count_distinct("value").alias("distinct_values"),
             F.min("value").alias("min_value"),

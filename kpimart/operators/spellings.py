@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kpimart.functions.text import folded
 from kpimart.operators.components import connected_components
-from kpimart.operators.joins import join_summary
+from kpimart.operators.groups import join_summary
 from kpimart.runtime import checkpointed
 
 
@@ -20,11 +20,8 @@ def name_variants(entities: DataFrame, fact: DataFrame) -> DataFrame:
     """The entities that share a folded name, with the spelling that has the most facts as ``preferred``."""
     usage = fact.groupBy("entity_id").agg(F.count("*").alias("facts"))
     names = _with_folded(entities).join(usage, "entity_id", "left").fillna({"facts": 0})
-    shared = (
-        names.groupBy("folded")
-        .agg(F.count("*").alias("spellings"), F.min_by("entity", F.struct(-F.col("facts"), "entity_id")).alias("preferred"))
-        .filter(F.col("spellings") > 1)
-    )
+    preferred = F.min_by("entity", F.struct(-F.col("facts"), "entity_id")).alias("preferred")
+    shared = names.groupBy("folded").agg(F.count("*").alias("spellings"), preferred).filter(F.col("spellings") > 1)
     return join_summary(names, shared, ["folded"]).select("entity_id", "entity", "folded", "facts", "preferred")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpimart.functions.numbers import is_out_of_range
-from kpimart.operators.joins import join_summary
+from kpimart.operators.groups import join_summary
 from kpimart.operators.star import Star
 from kpimart.schema import MAX_NAME_LENGTH
 

@@ -64,9 +64,9 @@ def with_entity_id(facts: DataFrame, keys: Sequence[str]) -> list[str]:
     """``keys``, which include the entity, plus its id if the facts carry one.
 
     The groups are the same, but facts that were shuffled by id to meet a large entity dimension
-    then stay where they are.
+    then stay where they are, and they sort by a number.
     """
-    return [*keys, "entity_id"] if "entity_id" in facts.columns else list(keys)
+    return ["entity_id", *keys] if "entity_id" in facts.columns else list(keys)
 
 
 def distinct_members(observations: DataFrame, names: Sequence[str] = GRAIN) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpimart.functions.numbers import mean_of, ticks
-from kpimart.operators.joins import broadcast_if_small
+from kpimart.operators.groups import broadcast_if_small
 from kpimart.operators.market import market_totals
 from kpimart.operators.star import with_entity_id
 from kpimart.schema import GRAIN, MARKET, SERIES
 
 # Quantile sketches are off by at most one position in this many.
 SKETCH_ACCURACY = 1_000
+_BROADCAST_QUANTILES = 2_000_000
 
 
 def rollup(facts: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ def approx_percentile_ranks(facts: DataFrame, bits: int = 8) -> DataFrame:
     shares = F.expr("array(" + ", ".join(f"{step / steps}D" for step in range(1, steps + 1)) + ")")
     rows = facts.withColumn("ticks", ticks(F.col("value")))
     ladders = rows.groupBy(*MARKET).agg(F.percentile_approx("ticks", shares, SKETCH_ACCURACY).alias("ladder"))
-    rows = rows.join(broadcast_if_small(ladders, max_rows=2_000_000 // steps), list(MARKET)).withColumn("passed", F.lit(0))
+    ladders = broadcast_if_small(ladders, max_rows=_BROADCAST_QUANTILES // steps)
+    rows = rows.join(ladders, list(MARKET)).withColumn("passed", F.lit(0))
     for bit in reversed(range(bits)):
         further = F.col("passed") + 2**bit
         reached = F.element_at("ladder", further) <= F.col("ticks")

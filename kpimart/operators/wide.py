@@ -130,5 +130,6 @@ def fill_down_entities(tables: Mapping[str, DataFrame], block_rows: int = 65_536
         rows.join(handed_on, [*SHEET, "block"])
         .withColumn("filled", above)
         .filter(metric.isNotNull())
-        .select(*POSITION, "metric", F.col("filled").alias("entity"), (entity.isNull() & F.col("filled").isNotNull()).alias("recovered"))
+        .withColumn("recovered", entity.isNull() & F.col("filled").isNotNull())
+        .select(*POSITION, "metric", F.col("filled").alias("entity"), "recovered")
     )

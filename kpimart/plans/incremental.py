@@ -40,7 +40,8 @@ class _Update:
 
     def __init__(self, mart: Mart, figures: DataFrame):
         self.mart, self.star = mart, mart.read_for_update()
-        figures, self._highest = run_together(mart.spark, [partial(checkpointed, figures), partial(_highest_ids, self.star)])
+        scans = partial(checkpointed, figures), partial(_highest_ids, self.star)
+        figures, self._highest = run_together(mart.spark, scans)
 
         known = stored_members(self.star.dimensions)
         unknown = distinct_members(figures).join(known, ["dimension", "member"], "left_anti")
@@ -102,7 +103,9 @@ def upsert_figures(mart: Mart, figures: DataFrame, replaces: Rule = value_differ
     return changes.select("fact_id", "action")
 
 
-def upsert_readings(mart: Mart, readings: DataFrame, delivery: str = "latest", replaces: Rule = value_differs) -> DataFrame:
+def upsert_readings(
+    mart: Mart, readings: DataFrame, delivery: str = "latest", replaces: Rule = value_differs
+) -> DataFrame:
     """``upsert_figures`` for the current readings, quarantining the readings that do not fit."""
     _, changes = run_together(mart.spark, [
         partial(mart.quarantine, "readings", delivery, unfit(readings).distinct()),

@@ -8,8 +8,8 @@ from kpimart.sources.tables import read_star, read_table
 
 
 def _after_blind_append(spark: SparkSession, data_dir: str) -> Star:
-    staged = {"entity": read_table(spark, data_dir, "staged_entities"), "fact": read_table(spark, data_dir, "staged_facts")}
-    return read_star(spark, data_dir).plus(**staged)
+    entities, facts = (read_table(spark, data_dir, name) for name in ("staged_entities", "staged_facts"))
+    return read_star(spark, data_dir).plus(entity=entities, fact=facts)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,10 @@ class StarLayout:
     # Whether names and values must keep within MAX_NAME_LENGTH and VALUE_TYPE.
     bounded: bool = True
 
+    @property
+    def tables(self) -> dict[str, TableSpec]:
+        return {**self.dimensions, "fact": self.fact}
+
 
 def column(name: str, data_type: DataType, comment: str) -> StructField:
     return StructField(name, data_type, metadata={"comment": comment})

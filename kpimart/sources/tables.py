@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kpimart.operators.star import Star
 from kpimart.schema import GRAIN
 from kpimart.sources.files import ANY_AGE, FILE_SCHEMA
-from kpimart.storage.folders import literal_path
+from kpimart.storage.folders import exists, literal_path
 
 SCHEMAS = {
     "workbooks": FILE_SCHEMA,
@@ -42,6 +42,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if not exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"no table {name} in {data_dir}")
     # The braces make the path a pattern, without which Spark streams folders but not a single file.
     return stream_rows(spark, f"{literal_path(data_dir)}/{{{name}.parquet}}", name)
 

@@ -12,7 +12,7 @@ from kpimart.schema import INDICATOR_STAR, MAX_NAME_LENGTH
 
 _SETTINGS = "spark.kpimart.jdbc."
 _WRITE_ATTEMPTS = 3
-_TABLE_NAMES = {**{name: spec.name for name, spec in INDICATOR_STAR.dimensions.items()}, "fact": INDICATOR_STAR.fact.name}
+_TABLE_NAMES = {name: spec.name for name, spec in INDICATOR_STAR.tables.items()}
 
 
 @dataclass(frozen=True)
@@ -83,5 +83,5 @@ class Database:
     def _read(self, spark: SparkSession, name: str) -> DataFrame:
         key, table = f"{name}_id", _TABLE_NAMES[name]
         low, high = self._ask(spark, f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}')
-        ranges = {"partitionColumn": key, "lowerBound": low or 0, "upperBound": high or 0, "numPartitions": self.connections}
-        return self._reader(spark).options(dbtable=table, **ranges).load()
+        ranges = {"partitionColumn": key, "lowerBound": low or 0, "upperBound": high or 0}
+        return self._reader(spark).options(dbtable=table, numPartitions=self.connections, **ranges).load()

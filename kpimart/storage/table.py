@@ -60,6 +60,8 @@ class Table:
             self._apply(self._read(self._journal).exceptAll(self.read()), pending)
 
     def _through_journal(self, rows: DataFrame, action: str) -> None:
+        if read_marker(self.spark, self._note) in (_REWRITE, _APPEND):
+            raise RuntimeError(f"an earlier update of {self.path} is unfinished; recover it before reading")
         self._conformed(rows).write.mode("overwrite").parquet(self._journal)
         write_marker(self.spark, self._note, action)
         self._apply(self._read(self._journal), action)

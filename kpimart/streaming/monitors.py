@@ -4,7 +4,7 @@ Spark's state store remembers every reading id, since a message may be delivered
 Use the RocksDB store (see ``kpimart.session``) to keep that state on disk.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, TimestampNTZType
 
@@ -42,6 +42,10 @@ _ACTIVITY = TableSpec(
 )
 
 
+def _span(starts: str = "started_at", ends: str = "ended_at") -> tuple[Column, Column]:
+    return F.min(starts).alias("started_at"), F.max(ends).alias("ended_at")
+
+
 class ArrivalMonitor(StreamJob):
     """Per day and service, how many readings arrive and how many are repeated, late or unusable."""
 
@@ -101,7 +105,7 @@ class ReportingSpells(StreamJob):
             stream.select("reading_id", "entity", "received_at")
             .dropDuplicates(["reading_id"])
             .groupBy("entity", slot.alias("slot"))
-            .agg(F.min("received_at").alias("started_at"), F.max("received_at").alias("ended_at"), F.count("*").alias("readings"))
+            .agg(*_span("received_at", "received_at"), F.count("*").alias("readings"))
             .withColumn("year", F.year(F.date_from_unix_date((F.col("slot") * self.gap_days).cast("int"))))
         )
 
@@ -114,7 +118,7 @@ class ReportingSpells(StreamJob):
         self.activity.rewrite(
             stored.unionByName(updated)
             .groupBy("entity", "slot", "year")
-            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.max("readings").alias("readings"))
+            .agg(*_span(), F.max("readings").alias("readings"))
         )
 
     def result(self) -> DataFrame:
@@ -128,6 +132,6 @@ class ReportingSpells(StreamJob):
             .withColumn("resumes", F.col("started_at") - F.lag("ended_at").over(history) > gap)
             .withColumn("spell", F.count_if("resumes").over(history))
             .groupBy("entity", "spell")
-            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("readings").alias("readings"))
+            .agg(*_span(), F.sum("readings").alias("readings"))
             .select("entity", "started_at", "ended_at", "readings", (newest - F.col("ended_at") > gap).alias("silent"))
         )

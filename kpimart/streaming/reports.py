@@ -9,7 +9,7 @@ from collections.abc import Set
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql import types as T
 
 from kpimart.functions.months import month_number
 from kpimart.operators.fitting import fitting
@@ -32,7 +32,7 @@ _CURRENT = TableSpec(
 _LEADERS = TableSpec(
     "leaderboard",
     "The best operators of each month and service",
-    (PERIOD, SERVICE, column("place", IntegerType(), "From 1"), ENTITY, VALUE),
+    (PERIOD, SERVICE, column("place", T.IntegerType(), "From 1"), ENTITY, VALUE),
 )
 _ALERTS = TableSpec(
     "alerts",
@@ -43,8 +43,8 @@ _ALERTS = TableSpec(
         ENTITY,
         column("previous_value", VALUE_TYPE, "The value of the month before"),
         VALUE,
-        column("drop_points", DecimalType(11, 4), "How far the value fell"),
-        column("withdrawn", BooleanType(), "Whether a correction has cleared the alert"),
+        column("drop_points", T.DecimalType(11, 4), "How far the value fell"),
+        column("withdrawn", T.BooleanType(), "Whether a correction has cleared the alert"),
         YEAR,
     ),
     partition_by=("year",),
@@ -54,10 +54,10 @@ _MONTHS = TableSpec(
     "What the market report needs to know of each month",
     (
         PERIOD,
-        column("facts", LongType(), "Number of values"),
-        column("total", DecimalType(20, 4), "Their sum"),
-        column("has_change", BooleanType(), "Whether a reading has a change from this month or the last"),
-        column("named", ArrayType(StructType([SERVICE, ENTITY, VALUE])), "Readings of the named operators"),
+        column("facts", T.LongType(), "Number of values"),
+        column("total", T.DecimalType(20, 4), "Their sum"),
+        column("has_change", T.BooleanType(), "Whether a reading has a change from this month or the last"),
+        column("named", T.ArrayType(T.StructType([SERVICE, ENTITY, VALUE])), "Readings of the named operators"),
     ),
 )
 
@@ -133,7 +133,8 @@ class DropAlerts(CurrentReadingsJob):
         affected = _widened(months, 1)
         raised = (
             entity_changes(self._readings(_widened(affected, -1)), SERIES)
-            .withColumns({"drop_points": F.col("previous_value") - F.col("value"), "withdrawn": F.lit(False), "year": F.year("period")})
+            .withColumn("drop_points", F.col("previous_value") - F.col("value"))
+            .withColumns({"withdrawn": F.lit(False), "year": F.year("period")})
             .filter(_in_months(affected) & (F.col("previous_period") == F.add_months("period", -1)))
             .filter(F.col("drop_points") >= self.points)
             .select(*_ALERTS.columns)
@@ -159,9 +160,9 @@ class MarketReport(CurrentReadingsJob):
         super().__init__(spark, location)
         self.entities = preset.named_entities
         columns = (
-            column("month", StringType(), "As yyyy-MM"),
-            column("market_change_pct", DoubleType(), "Change of the market's mean, in percent"),
-            *(column(name.lower(), DoubleType(), "Lead over the market, in points") for name in self.entities),
+            column("month", T.StringType(), "As yyyy-MM"),
+            column("market_change_pct", T.DoubleType(), "Change of the market's mean, in percent"),
+            *(column(name.lower(), T.DoubleType(), "Lead over the market, in points") for name in self.entities),
         )
         self.months = self._table(_MONTHS)
         self.report = self._table(TableSpec("market_report", "Operators against the market", columns))
@@ -182,7 +183,8 @@ class MarketReport(CurrentReadingsJob):
     def _build_report(self) -> DataFrame:
         months = self.months.read()
         market = with_market_change(months.drop("named")).dropna(subset="market_change")
-        best = entity_changes(months.select("period", F.inline("named"))).groupBy("period").agg(best_changes(self.entities))
+        named = months.select("period", F.inline("named"))
+        best = entity_changes(named).groupBy("period").agg(best_changes(self.entities))
         # A month can owe its only change to a reading from long ago. That is rare, and only then is history read.
         doubtful = _months_of(market.filter(~F.col("has_change")))
         shown = F.col("has_change") | _in_months(self._months_with_a_change(doubtful))

@@ -46,7 +46,8 @@ def _mart(chance: random.Random) -> dict[str, list[tuple]]:
         if period in (month("2018-06"), month("2018-09")):
             return None if period.month == 6 else Decimal(0)
         usual = [Decimal(chance.randrange(600_000, 990_000)) / 10_000] * 12
-        return chance.choice([*usual, Decimal(100), Decimal(100), Decimal(0), Decimal("-999999.9999"), None])
+        extreme = Decimal("-999999.9999") if period.month == 11 else Decimal("0.95")
+        return chance.choice([*usual, Decimal(100), Decimal(100), Decimal(0), extreme, None])
 
     periods = [(key, day, day.year, day.month) for key, day in zip(ids(len(MONTHS)), MONTHS)]
     services, entities = list(zip(ids(len(SERVICES)), SERVICES)), list(zip(ids(len(ENTITIES)), ENTITIES))
@@ -137,6 +138,7 @@ def _workbooks() -> list[tuple]:
     )
     header = Xml(f"<table:table-header-rows>{row(None, 'jan/16', *NAMING_HEADERS[::-1])}</table:table-header-rows>")
     moved = document([row(None, repeated=8), header, row(None, 70, TARGET, "OI")], [row("x", repeated=20)])
+    too_high = [row(*NAMING_HEADERS, "jan/19", repeated=8), row("OI", TARGET, 1, repeated=3)]
     good = workbook(
         ["jan/15", "Fev./15", datetime.date(2015, 3, 17), "2015-5", "unused"],
         row("CLARO", TARGET, 80, "100", 12.34565, percent),
@@ -166,7 +168,7 @@ def _workbooks() -> list[tuple]:
         "landing/old/SMP2017_1.ods": good,
         "SMP2018.ods": workbook(["jan/18"], row("OI", TARGET, 1, repeated=2)),
         "drafts/notes.txt": b"",
-        "high/SMP2019.ods": zipped(content=document([row(*NAMING_HEADERS, "jan/19", repeated=8), row("OI", TARGET, 1, repeated=3)])),
+        "high/SMP2019.ods": zipped(content=document(too_high)),
         "resent/SMP2015.ods": workbook(
             ["jan/15", "jan/15", "Total", None, TELECOM.entity_header],
             row("CLARO", TARGET, 81, 82, 163, 1, "again"),

@@ -124,7 +124,8 @@ def _cells(path: str, content: bytes) -> list[Cell] | None:
         for col_no, found in line.items():
             kind, label = header.get(col_no, (None, None))
             names = (line.get(column, (None, None))[1] for column in naming)
-            cells.append(Cell(path, row_no, col_no, *found, label, period_of(kind, label), col_no not in naming, *names))
+            is_data = col_no not in naming
+            cells.append(Cell(path, row_no, col_no, *found, label, period_of(kind, label), is_data, *names))
     return cells if header else None
 
 

@@ -15,6 +15,7 @@ from kpimart.preset import TELECOM
 from tests import plain_workbooks
 from tests.builders import TARGET, frame, month
 
+LABEL_PIECES = ["jan", "DEZ", "/15", "/", ".", " ", "\n", "1", "2015-"]
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
 
@@ -51,7 +52,7 @@ def test_month_names_of_another_language(spark):
 
 
 @few_examples
-@given(st.lists(st.lists(st.sampled_from(["jan", "DEZ", "/15", "/", ".", " ", "\n", "1", "2015-"]), max_size=5), min_size=100))
+@given(st.lists(st.lists(st.sampled_from(LABEL_PIECES), max_size=5), min_size=100))
 def test_any_label_reads_as_in_plain_python(spark, pieces):
     expected = {label: plain_workbooks.period_of("text", label) for label in map("".join, pieces)}
     assert evaluate(spark, period_of(F.col("raw"), F.lit("text")), expected) == expected
@@ -59,7 +60,8 @@ def test_any_label_reads_as_in_plain_python(spark, pieces):
 
 def test_month_numbers_can_be_undone(spark):
     periods = [month("0001-01"), month("2015-12"), month("2016-01"), datetime.date(9999, 12, 1)]
-    assert evaluate(spark, period_from_number(month_number(F.col("raw"))), periods, "date") == dict(zip(periods, periods))
+    there_and_back = period_from_number(month_number(F.col("raw")))
+    assert evaluate(spark, there_and_back, periods, "date") == dict(zip(periods, periods))
 
 
 def test_only_plain_notation_is_a_number(spark):

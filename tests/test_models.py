@@ -28,7 +28,8 @@ YEAR = [f"2019-{number:02d}" for number in range(1, 13)]
 
 
 def profiles_as_facts(spark, profiles: dict[tuple[str, str], list[float]]):
-    return facts(spark, [(period, *key, value) for key, values in profiles.items() for period, value in zip(YEAR, values)])
+    rows = [(period, *key, value) for key, values in profiles.items() for period, value in zip(YEAR, values)]
+    return facts(spark, rows)
 
 
 def spoiled_from(rows, period: str):
@@ -163,7 +164,10 @@ def test_percentile_ranks_are_close_and_keep_the_order(markets):
 
 def test_operator_counts_are_close(spark, odd_dir):
     many = spark.range(150_000).selectExpr(
-        "if(id < 100000, 'SMP', 'SCM') AS file_name", "string(id % 90000) AS entity", "'Big' AS metric", "'1' AS raw_value"
+        "if(id < 100000, 'SMP', 'SCM') AS file_name",
+        "string(id % 90000) AS entity",
+        "'Big' AS metric",
+        "'1' AS raw_value",
     )
     cells = read_table(spark, odd_dir, "sheet_cells").select(*many.columns).union(many)
     true = defaultdict(set)
@@ -175,7 +179,8 @@ def test_operator_counts_are_close(spark, odd_dir):
 
 
 def test_successor_continues_the_old_scale(spark):
-    truth = {("SMP", name): [level + number for number in range(12)] for name, level in (("a", 50), ("b", 70), ("c", 80))}
+    levels = {"a": 50, "b": 70, "c": 80}
+    truth = {("SMP", name): list(range(level, level + 12)) for name, level in levels.items()}
     legacy = profiles_as_facts(spark, {key: values[:6] for key, values in truth.items()})
     # The successor counts complaints, so it falls where the old indicator rises.
     complaints = {key: [(200 - value) / 10 for value in values] for key, values in truth.items()}

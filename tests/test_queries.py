@@ -1,18 +1,28 @@
-"""Every query that SQL can state returns what its SQL does, on generated and on odd tables."""
+"""Every query that SQL can state returns what its SQL does."""
 
 import pytest
 
-from kpimart.queries import all_queries, expected_sql
-from tests.compare import assert_matches_sql
+from kpimart.queries import all_queries, expected_sql, market, rankings, streams
+from tests.compare import assert_matches_sql, run_sql
 
 STATED = {name: query for name, query in all_queries().items() if expected_sql(query)}
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(STATED[name](spark, data_dir), expected_sql(STATED[name]), data_dir)
+def test_query_matches_its_sql_on_odd_rows(spark, odd_dir, name):
+    sql = expected_sql(STATED[name])
+    assert run_sql(sql, odd_dir).fetchall(), "the odd rows must give every query something to find"
+    assert_matches_sql(STATED[name](spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("query", [market.relative_performance, rankings.monthly_ranking])
+def test_report_matches_its_sql_on_a_whole_mart(spark, medium_dir, query):
+    assert_matches_sql(query(spark, medium_dir), expected_sql(query), medium_dir)
+
+
+def test_a_stream_does_not_take_a_missing_table_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streams.stream_leaderboard(spark, str(tmp_path))
 
 
 def test_every_query_says_what_it_does():

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from kpimart.operators import wide
-from kpimart.operators.joins import broadcast_if_small, join_summary
+from kpimart.operators.groups import broadcast_if_small, join_summary
 from kpimart.operators.numbering import number_rows
 from kpimart.operators.ranking import monthly_ranking
 from kpimart.queries import expected_sql, loads, market, rankings, series, sheets
@@ -93,7 +93,7 @@ def test_top_places_are_cut_before_the_shuffle(spark, small_dir):
 
 
 @pytest.mark.parametrize("query", [
-    market.relative_performance, rankings.monthly_ranking, sheets.sheets_to_observations, sheets.observation_conflicts,
+    market.relative_performance, rankings.monthly_ranking, sheets.sheets_to_observations, sheets.cell_loss_report,
 ])
 def test_core_plans_stay_in_the_jvm_and_join_on_keys(spark, small_dir, query):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan_of(query(spark, small_dir)))
@@ -101,4 +101,5 @@ def test_core_plans_stay_in_the_jvm_and_join_on_keys(spark, small_dir, query):
 
 def test_metric_filter_reaches_the_scan(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    assert re.search(r"PushedFilters: [^\n]*StringContains\(metric", plan_of(sheets.observation_conflicts(spark, small_dir)))
+    plan = plan_of(sheets.weighted_market_mean(spark, small_dir))
+    assert re.search(r"PushedFilters: [^\n]*StringContains\(metric", plan)

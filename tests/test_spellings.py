@@ -12,7 +12,10 @@ from tests.builders import arrow_table, frame
 from tests.compare import assert_rows
 
 EVERY_LINK = r"""
-    WITH names AS (SELECT entity_id, trim(regexp_replace(upper(strip_accents(entity)), '[\s\p{Z}]+', ' ', 'g')) AS name FROM entities)
+    WITH names AS (
+        SELECT entity_id, trim(regexp_replace(upper(strip_accents(entity)), '[\s\p{Z}]+', ' ', 'g')) AS name
+        FROM entities
+    )
     SELECT a.entity_id, b.entity_id FROM names a JOIN names b
     ON a.name = b.name OR least(length(a.name), length(b.name)) >= 8 AND levenshtein(a.name, b.name) = 1
 """
@@ -41,6 +44,7 @@ def test_no_link_is_missed_or_invented(spark, medium_dir):
 
 def test_long_chains_and_large_stars_are_one_component_each(spark):
     shuffled = random.Random(1).sample(range(1000, 1200), 200)
-    links = [*itertools.pairwise(range(200)), *itertools.pairwise(shuffled), *((2999, leaf) for leaf in range(2000, 2300))]
+    star = [(2999, leaf) for leaf in range(2000, 2300)]
+    links = [*itertools.pairwise(range(200)), *itertools.pairwise(shuffled), *star]
     expected = [(node, min(cluster)) for node, cluster in clusters_of(links).items() if node != min(cluster)]
     assert_rows(connected_components(frame(spark, "a long, b long", [*links, (5000, 5000)])), expected)

@@ -11,7 +11,7 @@ from tests.compare import assert_rows
 from tests.plain_workbooks import Cell, cells_in, read_files
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir"])
+@pytest.fixture(params=["small_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
