@@ -100,7 +100,7 @@ def _append(spark: SparkSession, args: Arguments) -> None:
 
 def _check(spark: SparkSession, args: Arguments) -> int:
     """List the constraints that a mart breaks."""
-    broken = dict(violations(Mart.existing(spark, args.mart).read()).collect())
+    broken = violations(Mart.existing(spark, args.mart).read())
     print(json.dumps(broken))
     return int(bool(broken))
 

@@ -11,7 +11,7 @@ from kpimart.functions.months import month_number
 from kpimart.functions.numbers import TICKS_PER_UNIT, relative_change, ticks
 from kpimart.operators.market import beside_market_mean
 from kpimart.operators.star import with_entity_id
-from kpimart.schema import GRAIN, MARKET, SERIES
+from kpimart.schema import GRAIN, MARKET, SERIES, VALUE_TYPE
 
 
 def whole_series(facts: DataFrame) -> WindowSpec:
@@ -82,6 +82,25 @@ def outliers(facts: DataFrame, min_months: int = 12, mads: int = 5, min_distance
     )
 
 
+def repair_fraction_years(facts: DataFrame, largest_fraction: float = 1.5) -> DataFrame:
+    """The facts with years that were published as fractions turned back into percent, marked ``repaired``.
+
+    A yearly sheet formatted as percentages holds 0.95 for 95%. A year counts as such if it has only
+    small values, and a hundred times its mean lies nearer to the series' other years than its mean.
+    """
+    value, series = F.col("value"), whole_series(facts)
+    year = Window.partitionBy(*with_entity_id(facts, SERIES), F.year("period"))
+    mean, usual = F.col("year_mean"), F.avg(F.when(~F.col("is_small"), value)).over(series)
+    repaired = F.col("is_small") & (F.abs(100 * mean - usual) < F.abs(mean - usual))
+    return (
+        facts.withColumn("is_small", F.max(F.abs(value)).over(year) <= largest_fraction)
+        .withColumn("year_mean", F.avg(value).over(year))
+        .withColumn("repaired", repaired.eqNullSafe(True))
+        .withColumn("value", F.when(F.col("repaired"), (100 * value).cast(VALUE_TYPE)).otherwise(value))
+        .select(*GRAIN, "value", "repaired")
+    )
+
+
 def trends(facts: DataFrame) -> DataFrame:
     """The least-squares line through each series of two or more facts; gaps keep their length."""
     rows, _ = on_calendar(facts)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from kpimart.functions.text import folded
 from kpimart.operators.components import connected_components
-from kpimart.operators.groups import join_summary
+from kpimart.operators.groups import join_summary, pick_per_key
 from kpimart.runtime import checkpointed
+from kpimart.schema import GRAIN, MARKET
 
 
 def _with_folded(entities: DataFrame) -> DataFrame:
@@ -59,3 +60,16 @@ def alias_clusters(entities: DataFrame, min_length: int = 8) -> DataFrame:
     sizes = clustered.groupBy("cluster_id").agg(F.sum("size").alias("cluster_size"))
     labelled = spellings.join(join_summary(clustered, sizes, ["cluster_id"]), "folded")
     return labelled.select("entity_id", "entity", "cluster_id", "cluster_size")
+
+
+def merge_aliases(facts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The facts with each operator's split series joined, under the spelling with the lowest id.
+
+    Where several spellings report one month and service, the first by id that has a value wins;
+    ``spellings`` says how many there were. The result can go into any report.
+    """
+    names = clusters.filter(F.col("entity_id") == F.col("cluster_id")).select("cluster_id", "entity")
+    value = F.min_by("value", F.struct(F.col("value").isNull(), "entity_id")).alias("value")
+    clustered = facts.join(clusters.select("entity_id", "cluster_id"), "entity_id")
+    merged = pick_per_key(clustered, ["cluster_id", *MARKET], value, F.count("*").alias("spellings"))
+    return merged.join(names, "cluster_id").select(*GRAIN, "value", "spellings")

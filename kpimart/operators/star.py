@@ -18,6 +18,11 @@ class Star:
     dimensions: Mapping[str, DataFrame]
     fact: DataFrame
 
+    @classmethod
+    def of(cls, tables: Mapping[str, DataFrame]) -> "Star":
+        """The star of tables by name, of which ``fact`` is the fact table."""
+        return cls({name: table for name, table in tables.items() if name != "fact"}, tables["fact"])
+
     @property
     def tables(self) -> dict[str, DataFrame]:
         """All tables by name, dimensions first."""
@@ -56,8 +61,7 @@ class Star:
         tables = self.tables
         for name, rows in added.items():
             tables[name] = tables[name].unionByName(rows, allowMissingColumns=True)
-        fact = tables.pop("fact")
-        return Star(tables, fact)
+        return Star.of(tables)
 
 
 def with_entity_id(facts: DataFrame, keys: Sequence[str]) -> list[str]:

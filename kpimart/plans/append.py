@@ -12,12 +12,13 @@ _JUDGED = "judged"
 
 def _append_judged(mart: Mart, delivery: str, name: str, judged: DataFrame) -> DataFrame:
     """Record a table's verdicts, unless an earlier run has, and act on the recorded ones."""
-    path = f"{mart.location}/deliveries/{folder_name(delivery)}/{name}"
-    if read_marker(mart.spark, f"{path}.state") == _JUDGED:
-        judged = mart.spark.read.schema(judged.schema).parquet(literal_path(path))
+    folder = f"{mart.location}/deliveries/{folder_name(delivery)}"
+    state = f"{folder}/{name}.state"
+    if read_marker(mart.spark, state) == _JUDGED:
+        judged = mart.spark.read.schema(judged.schema).parquet(literal_path(f"{folder}/{name}"))
     else:
-        judged = written(judged, path)
-        write_marker(mart.spark, f"{path}.state", _JUDGED)
+        judged = written(judged, folder, name)
+        write_marker(mart.spark, state, _JUDGED)
 
     table = mart.tables[name]
     outstanding = accepted(judged).join(table.read(), f"{name}_id", "left_anti")

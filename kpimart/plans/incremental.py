@@ -1,6 +1,8 @@
 """Changing part of a mart. Ids once given stay, and only the services and years concerned are rewritten."""
 
-from collections.abc import Callable
+import json
+from collections import Counter
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from kpimart.operators.fitting import unfit
 from kpimart.operators.numbering import number_rows
 from kpimart.operators.readings import ARRIVAL, current_readings
-from kpimart.operators.star import Star, dimension_table, distinct_members, look_up_ids, number_members, stored_members
+from kpimart.operators.star import dimension_table, distinct_members, look_up_ids, number_members, stored_members
 from kpimart.runtime import checkpointed, run_together
 from kpimart.schema import GRAIN, GRAIN_IDS
 from kpimart.storage.mart import Mart
@@ -27,12 +29,10 @@ def arrived_later(stored: Column) -> Column:
     return F.struct(*ARRIVAL) > F.struct(*(stored[name].alias(name) for name in ARRIVAL))
 
 
-def _highest_ids(star: Star) -> dict[str, int]:
-    """The highest id in use per table. Orphan keys count, so that no new member adopts their facts."""
-    highest = star.fact.agg(*(F.max(f"{name}_id").alias(name) for name in star.tables))
-    in_facts = highest.unpivot([], list(star.tables), "dimension", "member_id")
-    used = stored_members(star.dimensions).drop("member").unionByName(in_facts)
-    return dict(used.groupBy("dimension").agg(F.greatest(F.max("member_id"), F.lit(0))).collect())
+def _highest_ids(rows: DataFrame, names: Iterable[str]) -> Counter[str]:
+    """The greatest ``<name>_id`` among ``rows`` for each name. Counters combine by maximum with ``|``."""
+    highest = rows.agg(*(F.greatest(F.max(f"{name}_id"), F.lit(0)).alias(name) for name in names))
+    return Counter(highest.first().asDict())
 
 
 class _Update:
@@ -40,12 +40,17 @@ class _Update:
 
     def __init__(self, mart: Mart, figures: DataFrame):
         self.mart, self.star = mart, mart.read_for_update()
-        scans = partial(checkpointed, figures), partial(_highest_ids, self.star)
-        figures, self._highest = run_together(mart.spark, scans)
-
         known = stored_members(self.star.dimensions)
+        figures, self._used_by_facts, last_members = run_together(mart.spark, [
+            partial(checkpointed, figures),
+            self._ids_used_by_facts,
+            known.groupBy("dimension").agg(F.max("member_id")).collect,
+        ])
+        # Orphan keys count as used, so that no new member adopts their facts.
+        used = self._used_by_facts | Counter(dict(last_members))
+
         unknown = distinct_members(figures).join(known, ["dimension", "member"], "left_anti")
-        numbered = number_members(unknown, {name: self._highest[name] for name in GRAIN})
+        numbered = number_members(unknown, {name: used[name] for name in GRAIN})
         self._new_members = {name: dimension_table(numbered, name) for name in GRAIN}
 
         dimensions = self.star.plus(**self._new_members).dimensions
@@ -60,18 +65,25 @@ class _Update:
     def with_new_ids(self, rows: DataFrame) -> DataFrame:
         """Number the rows that have no ``fact_id`` yet."""
         is_new = F.col("fact_id").isNull()
-        numbered = number_rows(rows.filter(is_new), GRAIN_IDS, "fact_id", self._highest["fact"])
+        numbered = number_rows(rows.filter(is_new), GRAIN_IDS, "fact_id", self._used_by_facts["fact"])
         return rows.filter(~is_new).unionByName(numbered)
 
-    def save(self, slices: DataFrame) -> None:
-        """Write whole slices of the fact table, after the members that they need."""
+    def save(self, changed: DataFrame, kept: DataFrame | None = None) -> None:
+        """Write the new members, then the slices of the fact table that these rows make up."""
 
         def append(name: str) -> None:
             if not self._new_members[name].isEmpty():
                 self.mart.tables[name].append(self._new_members[name])
 
-        run_together(self.mart.spark, (partial(append, name) for name in GRAIN))
-        self.mart.tables["fact"].rewrite(slices)
+        appends = (partial(append, name) for name in GRAIN)
+        newly_used, *_ = run_together(self.mart.spark, [partial(_highest_ids, changed, self.star.tables), *appends])
+        fact = self.mart.tables["fact"]
+        fact.rewrite(changed if kept is None else kept.unionByName(changed))
+        fact.memo = json.dumps(self._used_by_facts | newly_used)
+
+    def _ids_used_by_facts(self) -> Counter[str]:
+        memo = self.mart.tables["fact"].memo
+        return Counter(json.loads(memo)) if memo else _highest_ids(self.star.fact, self.star.tables)
 
 
 def _slice_name() -> Column:
@@ -99,7 +111,7 @@ def upsert_figures(mart: Mart, figures: DataFrame, replaces: Rule = value_differ
     if changed_slices := _slices_of(changes):
         kept = update.stored_in(changed_slices).join(changes, list(GRAIN_IDS), "left_anti")
         changes = update.with_new_ids(changes)
-        update.save(kept.unionByName(changes.drop("action")))
+        update.save(changes.drop("action"), kept)
     return changes.select("fact_id", "action")
 
 

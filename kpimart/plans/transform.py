@@ -30,6 +30,6 @@ def transform_archive(archive: DataFrame, location: str, preset: Preset = TELECO
         "observations": cells.to_observations(archive, preset).select(*cells.POSITION, *GRAIN, "value"),
         "quarantine/bad_labels": cells.unlabelled_cells(archive, preset),
     }
-    writes = (partial(written, rows.distinct(), f"{location}/{name}") for name, rows in outputs.items())
+    writes = (partial(written, rows.distinct(), location, name) for name, rows in outputs.items())
     observations, _ = run_together(archive.sparkSession, writes)
     return observations

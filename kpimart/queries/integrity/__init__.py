@@ -41,3 +41,9 @@ def entity_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spellings of each operator in one cluster, through chains of typos."""
     return spellings.alias_clusters(read_table(spark, data_dir, "mart_entity"))
+
+
+def merged_alias_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts with all spellings of each operator joined into one series."""
+    star = read_star(spark, data_dir)
+    return spellings.merge_aliases(star.facts(), spellings.alias_clusters(star.dimensions["entity"]))

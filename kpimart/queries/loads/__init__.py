@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpimart.functions.numbers import stored_value
-from kpimart.operators.cells import latest_figures
 from kpimart.operators.fitting import fitting
 from kpimart.operators.readings import current_readings, differences, version_history
 from kpimart.operators.star import build_star, distinct_members, look_up_ids, number_members
 from kpimart.plans.append import append_staged
 from kpimart.plans.incremental import in_slice, replace_year, upsert_readings
-from kpimart.plans.refresh import refresh_from_readings, refresh_mart
+from kpimart.plans.refresh import refresh_all_metrics, refresh_from_readings
 from kpimart.runtime import checkpointed, new_folder, written
 from kpimart.schema import ALL_METRICS_STAR, GRAIN, GRAIN_IDS
 from kpimart.sources.tables import read_star, read_table
 from kpimart.storage import exports
 from kpimart.storage.database import Database
 from kpimart.storage.mart import Mart
-from kpimart.storage.views import read_market_view, read_ranking_view, register_table_aliases, register_views
+from kpimart.storage.views import read_market_view, read_ranking_view, register_views
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,20 +87,19 @@ def mart_append_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric of the sheet archive, loaded into a star with a metric dimension and read back."""
     mart = Mart.in_working_space(spark, layout=ALL_METRICS_STAR)
-    refresh_mart(mart, latest_figures(read_table(spark, data_dir, "sheet_cells")))
+    refresh_all_metrics(mart, read_table(spark, data_dir, "sheet_cells"))
     return mart.read().facts().select(*GRAIN, "metric", "value")
 
 
 def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A written table of every version of each figure and the time during which it was valid."""
-    return written(version_history(_readings(spark, data_dir)), new_folder(spark, "history"))
+    return written(version_history(_readings(spark, data_dir)), new_folder(spark, "history"), "versions")
 
 
 def mart_setup_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the mart up for SQL clients; the ranking view beside the market view's monthly change."""
     mart = _copy_of_mart(spark, data_dir, in_catalog=True)
     register_views(mart)
-    register_table_aliases(mart)
     return read_ranking_view(mart).join(read_market_view(mart).select("month", "market_change_pct"), "month", "left")
 
 

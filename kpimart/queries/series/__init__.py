@@ -26,6 +26,11 @@ def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.outliers(read_star(spark, data_dir).valued_facts())
 
 
+def repair_fraction_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts with whole years that came as fractions turned back into percentages."""
+    return series.repair_fraction_years(read_star(spark, data_dir).valued_facts())
+
+
 def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each operator is improving or declining, in points per year."""
     return series.trends(read_star(spark, data_dir).valued_facts())

@@ -48,12 +48,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path``, and read them from there."""
+def written(rows: DataFrame, location: str, table: str) -> DataFrame:
+    """Write ``rows`` as the Parquet ``table`` under ``location``, in place of its old rows, and read them back."""
+    path = f"{location}/{table}"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def on_every_core(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that are small on disk but costly to work on, if their files make too few tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -48,8 +48,6 @@ class StarLayout:
 
     dimensions: Mapping[str, TableSpec]
     fact: TableSpec
-    # Whether names and values must keep within MAX_NAME_LENGTH and VALUE_TYPE.
-    bounded: bool = True
 
     @property
     def tables(self) -> dict[str, TableSpec]:
@@ -115,5 +113,4 @@ ALL_METRICS_STAR = StarLayout(
         comment="One figure per month, service, operator and metric",
         fields=(*_FACT_KEYS, _METRIC_ID, column("value", DoubleType(), "As published"), YEAR),
     ),
-    bounded=False,
 )

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from kpimart.operators.star import Star
-from kpimart.runtime import checkpointed, is_single_machine
+from kpimart.runtime import checkpointed, is_single_machine, run_together
 from kpimart.schema import INDICATOR_STAR, MAX_NAME_LENGTH
 
 _SETTINGS = "spark.kpimart.jdbc."
@@ -54,9 +55,8 @@ class Database:
 
     def read(self, spark: SparkSession) -> Star:
         """The published star. Each table is read in parallel, by ranges of its id."""
-        tables = {name: self._read(spark, name) for name in _TABLE_NAMES}
-        fact = tables.pop("fact")
-        return Star(tables, fact)
+        reads = (partial(self._read, spark, name) for name in _TABLE_NAMES)
+        return Star.of(dict(zip(_TABLE_NAMES, run_together(spark, reads))))
 
     def _replace(self, name: str, rows: DataFrame) -> None:
         options = {"url": self.url, "dbtable": _TABLE_NAMES[name], "truncate": "true", "batchsize": "10000"}

@@ -1,4 +1,4 @@
-"""Folders and one-word marker files, on whatever file system the session is set up for."""
+"""Folders and small marker files, on whatever file system the session is set up for."""
 
 import re
 
@@ -38,17 +38,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def write_marker(spark: SparkSession, location: str, word: str) -> None:
+def write_marker(spark: SparkSession, location: str, text: str) -> None:
     system, path = _resolve(spark, location)
     stream = system.create(path, True)
     try:
-        stream.write(word.encode())
+        stream.write(text.encode())
     finally:
         stream.close()
 
 
 def read_marker(spark: SparkSession, location: str) -> str:
-    """The word in a marker file; empty if there is no such file."""
+    """The text of a marker file; empty if there is no such file."""
     system, path = _resolve(spark, location)
     if not system.exists(path):
         return ""

@@ -29,6 +29,7 @@ class Table:
         self.catalog_name = database and f"{quoted(database)}.{spec.name}"
         self._journal = f"{location}/journal/{spec.name}"
         self._note = f"{self._journal}.state"
+        self._memo = f"{self._journal}.memo"
         make_folder(spark, self.path)
         if self.catalog_name:
             self._enter_in_catalog()
@@ -37,11 +38,14 @@ class Table:
         """The rows as they are now. Read again after every write."""
         return self._read(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows that do not depend on it."""
+    def overwrite(self, rows: DataFrame, presorted: bool = False) -> None:
+        """Replace the whole table with rows that do not depend on it.
+
+        ``presorted`` rows already lie in even ranges that each touch few partitions, and stay so.
+        """
         if read_marker(self.spark, self._note) in (_REWRITE, _APPEND):
             write_marker(self.spark, self._note, _DONE)
-        self._write(rows, "overwrite")
+        self._write(rows if presorted else self._balanced(rows), "overwrite")
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, or all of an unpartitioned table."""
@@ -59,6 +63,15 @@ class Table:
         elif pending == _APPEND:
             self._apply(self._read(self._journal).exceptAll(self.read()), pending)
 
+    @property
+    def memo(self) -> str:
+        """What a writer noted about the table's rows, to spare the next one a scan. Any write clears it."""
+        return read_marker(self.spark, self._memo)
+
+    @memo.setter
+    def memo(self, text: str) -> None:
+        write_marker(self.spark, self._memo, text)
+
     def _through_journal(self, rows: DataFrame, action: str) -> None:
         if read_marker(self.spark, self._note) in (_REWRITE, _APPEND):
             raise RuntimeError(f"an earlier update of {self.path} is unfinished; recover it before reading")
@@ -67,7 +80,7 @@ class Table:
         self._apply(self._read(self._journal), action)
 
     def _apply(self, rows: DataFrame, action: str) -> None:
-        self._write(rows, "append" if action == _APPEND else "overwrite", partitions="dynamic")
+        self._write(self._balanced(rows), "append" if action == _APPEND else "overwrite", partitions="dynamic")
         write_marker(self.spark, self._note, _DONE)
 
     def _read(self, path: str) -> DataFrame:
@@ -76,10 +89,14 @@ class Table:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.fields))
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file, and spread a large one over many tasks."""
+        return rows.hint("rebalance", *self.spec.partition_by)
+
     def _write(self, rows: DataFrame, mode: str, partitions: str = "static") -> None:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = self._conformed(rows).hint("rebalance", *self.spec.partition_by)
-        writer = balanced.write.mode(mode).option("partitionOverwriteMode", partitions)
+        if self.memo:
+            self.memo = ""
+        writer = self._conformed(rows).write.mode(mode).option("partitionOverwriteMode", partitions)
         writer.partitionBy(*self.spec.partition_by).parquet(self.path)
         if self.catalog_name:
             self._refresh_catalog()

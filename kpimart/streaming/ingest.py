@@ -8,7 +8,7 @@ from kpimart.operators.readings import ARRIVAL
 from kpimart.plans.incremental import arrived_later, upsert_readings
 from kpimart.plans.workbooks import rejected_cells
 from kpimart.preset import TELECOM, Preset
-from kpimart.runtime import written
+from kpimart.runtime import on_every_core, written
 from kpimart.schema import FEED_STAR, GRAIN
 from kpimart.sources.workbooks import data_cells, decode_workbooks, is_workbook
 from kpimart.storage.folders import literal_path, make_folder
@@ -32,14 +32,14 @@ class WorkbookIngest(StreamJob):
         make_folder(spark, self.observations)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_workbooks(stream.filter(is_workbook(F.col("path"))), self.preset)
+        return stream.filter(is_workbook(F.col("path")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.persist()
+        decoded = decode_workbooks(on_every_core(batch, "path"), self.preset).persist()
         try:
             observations = to_observations(data_cells(decoded), self.preset).drop("file_name")
-            written(observations, f"{self.observations}/batch={batch_id}")
-            written(rejected_cells(decoded, self.preset), f"{self.location}/quarantine/batch={batch_id}")
+            written(observations, self.observations, f"batch={batch_id}")
+            written(rejected_cells(decoded, self.preset), self.location, f"quarantine/batch={batch_id}")
         finally:
             decoded.unpersist()
 

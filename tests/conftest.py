@@ -9,8 +9,6 @@ from tests.odd_data import write_odd_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The tests run thousands of tiny jobs, which end before optimised machine code would pay off.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",

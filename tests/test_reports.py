@@ -1,10 +1,10 @@
-"""The two reports on figures worked out by hand."""
+"""Reports on figures worked out by hand."""
 
 import pytest
 
 from kpimart.operators.market import entry_exit_split, relative_performance
 from kpimart.operators.ranking import monthly_ranking
-from kpimart.operators.series import trends
+from kpimart.operators.series import repair_fraction_years, trends
 from kpimart.operators.star import build_star
 from kpimart.preset import TELECOM
 from kpimart.schema import SERIES
@@ -68,6 +68,14 @@ def test_no_movement_is_exactly_zero(spark):
     assert {line.mix_shift for line in entry_exit_split(steady).collect()} == {0.0}
 
 
+def test_only_whole_years_of_fractions_are_repaired(spark):
+    periods = "2015-01", "2016-01", "2016-02"
+    series = {"scaled": (90, 0.9, 0), "stray": (90, 0.9, 90), "zeros": (90, 0, 0), "poor": (3, 1, 1), "low": (1, 1, 1)}
+    rows = [(period, "SMP", name, value) for name, values in series.items() for period, value in zip(periods, values)]
+    repaired = repair_fraction_years(facts(spark, rows)).filter("repaired")
+    assert_rows(repaired.select("entity", "value"), [("scaled", 90), ("scaled", 0)])
+
+
 def test_views_follow_the_tables_and_carry_their_labels(spark, one_service, tmp_path):
     mart = Mart(spark, str(tmp_path), "report_views")
     register_views(mart)

@@ -6,9 +6,9 @@ import random
 import duckdb
 
 from kpimart.operators.components import connected_components
-from kpimart.operators.spellings import alias_clusters
+from kpimart.operators.spellings import alias_clusters, merge_aliases
 from kpimart.sources.tables import SCHEMAS, read_table
-from tests.builders import arrow_table, frame
+from tests.builders import arrow_table, facts, frame
 from tests.compare import assert_rows
 
 EVERY_LINK = r"""
@@ -42,6 +42,14 @@ def test_no_link_is_missed_or_invented(spark, medium_dir):
     assert_rows(alias_clusters(frame(spark, SCHEMAS["mart_entity"], rows)), expected)
 
 
+def test_split_series_are_joined_under_the_first_spelling(spark):
+    entities = frame(spark, SCHEMAS["mart_entity"], [(5, "oi"), (3, "OI"), (9, "OI "), (1, "TIM")])
+    rows = [(1, "OI", 1), (1, "oi", 2), (2, "OI", None), (2, "OI ", 3), (3, "oi", 4), (3, "TIM", None)]
+    split = facts(spark, [(f"2015-0{number}", "SMP", *rest) for number, *rest in rows]).join(entities, "entity")
+    merged = merge_aliases(split, alias_clusters(entities)).selectExpr("month(period)", "entity", "value", "spellings")
+    assert_rows(merged, [(1, "OI", 1, 2), (2, "OI", 3, 2), (3, "OI", 4, 1), (3, "TIM", None, 1)])
+
+
 def test_long_chains_and_large_stars_are_one_component_each(spark):
     shuffled = random.Random(1).sample(range(1000, 1200), 200)
     star = [(2999, leaf) for leaf in range(2000, 2300)]
