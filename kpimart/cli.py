@@ -14,7 +14,9 @@ from kpimart.plans.append import append_staged
 from kpimart.plans.incremental import replace_year, upsert_readings
 from kpimart.plans.refresh import REFUSED, LoadReport, refresh_from_readings
 from kpimart.plans.workbooks import load_folder, merge_files
+from kpimart.preset import TELECOM
 from kpimart.queries import all_queries
+from kpimart.runtime import checkpointed
 from kpimart.session import build_session
 from kpimart.sources.fetch import fetch_files
 from kpimart.sources.files import scan_folders, watch_folder
@@ -119,11 +121,15 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Copy a mart to the database that the settings spark.kpimart.jdbc.* describe."""
+    """Copy a mart and both reports to the database that the settings spark.kpimart.jdbc.* describe."""
     database = Database.from_settings(spark)
     if database is None:
         raise SystemExit("set spark.kpimart.jdbc.url")
-    database.publish(Mart.existing(spark, args.mart).read())
+    mart = Mart.existing(spark, args.mart, args.database)
+    register_views(mart)
+    database.publish(mart.read())
+    for report in (TELECOM.market_view, TELECOM.ranking_view):
+        database.replace_table(report, checkpointed(spark.table(report)))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:

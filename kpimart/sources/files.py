@@ -11,8 +11,9 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from kpimart.functions.text import file_name_of, folder_of
 from kpimart.runtime import ship_with_tasks
@@ -63,25 +64,29 @@ def _add_content(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             yield batch.slice(index, 1).append_column("content", content)
 
 
+def _name_of(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
 def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
-    prefix = folder.rstrip("/").rpartition("/")[2] + "/"
     return binary_files.select(
-        F.concat(F.lit(prefix), file_name_of(F.col("path"))).alias("path"),
+        F.concat(F.lit(f"{_name_of(folder)}/"), file_name_of(F.col("path"))).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         "content",
     )
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    listed = spark.read.format("binaryFile").load(literal_path(folder))
-    bulk = listed.filter(~F.col("_metadata.file_name").rlike(_HIDDEN_FROM_SPARK))
-    skipped = (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(partial(_list_skipped, folder), _LISTING_SCHEMA)
-        .repartition("path")
-        .mapInArrow(partial(_add_content, folder), f"{_LISTING_SCHEMA}, content binary")
-    )
-    return _as_files(bulk, folder).unionByName(_as_files(skipped, folder))
+def _visible_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    # Without the recursive lookup, a subfolder like year=2015 would be read instead of the folder itself.
+    listed = reader.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
+    at_top = F.regexp_count("_metadata.file_path", F.lit("/+")) == len(re.findall("/+", f"{folder}/"))
+    return _as_files(listed.filter(at_top & ~F.col("_metadata.file_name").rlike(_HIDDEN_FROM_SPARK)), folder)
+
+
+def _skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    names = spark.range(1, numPartitions=1).mapInArrow(partial(_list_skipped, folder), _LISTING_SCHEMA)
+    read = names.repartition("path").mapInArrow(partial(_add_content, folder), f"{_LISTING_SCHEMA}, content binary")
+    return _as_files(read, folder)
 
 
 def scan_folders(spark: SparkSession, *folders: str) -> DataFrame:
@@ -90,14 +95,18 @@ def scan_folders(spark: SparkSession, *folders: str) -> DataFrame:
     Spark's binary source reads the bulk. The files that it passes over in silence, such as an
     upload that stopped at zero bytes, are listed and read on the executors, so none goes unnoticed.
     """
-    return reduce(DataFrame.unionByName, (_scan(spark, qualified(spark, folder)) for folder in folders))
+    places = [qualified(spark, folder) for folder in folders]
+    if len(set(map(_name_of, places))) < len(places):
+        raise ValueError(f"folders of the same name would give their files the same paths: {folders}")
+    parts = (_visible_files(spark.read, place).unionByName(_skipped_files(spark, place)) for place in places)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files of ``folder`` as a stream, each once. Move files in only when they are complete."""
-    reader = spark.readStream.format("binaryFile").schema(f"{_LISTING_SCHEMA}, length long, content binary")
-    arriving = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).load(literal_path(folder))
-    return _as_files(arriving, folder)
+    """The visible files of ``folder`` as a stream, each once. Move files in only when they are complete."""
+    reader = spark.readStream.schema(f"{_LISTING_SCHEMA}, length long, content binary")
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+    return _visible_files(reader, qualified(spark, folder))
 
 
 def in_folders(files: DataFrame, folders: Sequence[str]) -> DataFrame:

@@ -5,8 +5,8 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
+from kpimart.functions.text import quoted
 from kpimart.operators.star import Star
 from kpimart.runtime import checkpointed, is_single_machine, run_together
 from kpimart.schema import INDICATOR_STAR, MAX_NAME_LENGTH
@@ -51,28 +51,33 @@ class Database:
         """
         fact = star.facts().select("fact_id", *star.grain_ids, "value")
         for name, rows in {**star.dimensions, "fact": checkpointed(fact)}.items():
-            self._replace(name, rows)
+            self.replace_table(_TABLE_NAMES[name], rows)
 
     def read(self, spark: SparkSession) -> Star:
         """The published star. Each table is read in parallel, by ranges of its id."""
         reads = (partial(self._read, spark, name) for name in _TABLE_NAMES)
         return Star.of(dict(zip(_TABLE_NAMES, run_together(spark, reads))))
 
-    def _replace(self, name: str, rows: DataFrame) -> None:
-        options = {"url": self.url, "dbtable": _TABLE_NAMES[name], "truncate": "true", "batchsize": "10000"}
-        if name in MAX_NAME_LENGTH:
-            # Derby measures text in UTF-16 units, of which a character can take two.
-            width = MAX_NAME_LENGTH[name] * (2 if self.url.startswith("jdbc:derby:") else 1)
-            options["createTableColumnTypes"] = f"{name} VARCHAR({width})"
-        writer = rows.repartition(self.connections, F.col(f"{name}_id")).write.format("jdbc").mode("overwrite")
+    def replace_table(self, table: str, rows: DataFrame) -> None:
+        """Make ``table`` hold exactly ``rows``, which are read more than once, creating it if it is absent."""
+        options = {"url": self.url, "dbtable": table, "truncate": "true", "batchsize": "10000"}
+        if texts := [f"{quoted(name)} {self._text_type(name)}" for name, kind in rows.dtypes if kind == "string"]:
+            options["createTableColumnTypes"] = ", ".join(texts)
+        spread = rows.repartition(self.connections, *map(quoted, rows.columns))
+        writer = spread.write.format("jdbc").mode("overwrite").options(**{**options, **self.options})
 
         # A task whose executor dies just after it has committed runs again and inserts its rows twice.
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            writer.options(**{**options, **self.options}).save()
-            if self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {_TABLE_NAMES[name]}")[0] == expected:
+            writer.save()
+            if self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}") == (expected,):
                 return
-        raise RuntimeError(f"{_TABLE_NAMES[name]} does not hold the {expected} rows written to it")
+        raise RuntimeError(f"{table} does not hold the {expected} rows written to it")
+
+    def _text_type(self, column: str) -> str:
+        # Derby measures text in UTF-16 units, of which a character can take two.
+        units = 2 if self.url.startswith("jdbc:derby:") else 1
+        return f"VARCHAR({units * MAX_NAME_LENGTH.get(column, max(MAX_NAME_LENGTH.values()))})"
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, fetchsize="10000").options(**self.options)

@@ -61,6 +61,8 @@ class Table:
         if pending == _REWRITE:
             self._apply(self._read(self._journal), pending)
         elif pending == _APPEND:
+            # Any commit takes along the finished tasks of a killed job, so let an empty one do that first.
+            self._write(self._read(self._journal).limit(0), "append")
             self._apply(self._read(self._journal).exceptAll(self.read()), pending)
 
     @property

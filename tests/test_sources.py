@@ -40,6 +40,15 @@ def test_only_a_whole_download_replaces_the_old_file(tmp_path, monkeypatch, answ
     assert (tmp_path / "SMP2015.ods").read_bytes() == content
 
 
+def test_subfolders_are_left_alone_even_if_named_like_partitions(spark, tmp_path):
+    for name in ("in/a.ods", "in/year=2015/b.ods", "in/old/in/c.ods"):
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_bytes(b"x")
+    assert_rows(scan_folders(spark, f"{tmp_path}/in/").select("path", "content"), [("in/a.ods", b"x")])
+    with pytest.raises(ValueError, match="same name"):
+        scan_folders(spark, f"{tmp_path}/in", f"{tmp_path}/in/old/in")
+
+
 def test_another_indicator_needs_only_another_preset(spark, tmp_path):
     preset = replace(TELECOM, header_row=1, entity_header="Bank", metric_header="Measure", target_metric="Wait")
     folder = tmp_path / "new [2020]"
