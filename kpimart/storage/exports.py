@@ -36,7 +36,7 @@ def _ddl(columns: dict[str, str]) -> str:
 
 def _replacing(rows: DataFrame, *folders: str) -> DataFrameWriter:
     writer = rows.hint("rebalance", *folders).write.partitionBy(*folders)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.mode("overwrite").option("partitionOverwriteMode", "STATIC")
 
 
 def export_flat(facts: DataFrame, location: str) -> None:

@@ -82,7 +82,7 @@ class Table:
         self._apply(self._read(self._journal), action)
 
     def _apply(self, rows: DataFrame, action: str) -> None:
-        self._write(self._balanced(rows), "append" if action == _APPEND else "overwrite", partitions="dynamic")
+        self._write(self._balanced(rows), "append" if action == _APPEND else "overwrite", partitions="DYNAMIC")
         write_marker(self.spark, self._note, _DONE)
 
     def _read(self, path: str) -> DataFrame:
@@ -95,7 +95,7 @@ class Table:
         """Give a small partition one file, and spread a large one over many tasks."""
         return rows.hint("rebalance", *self.spec.partition_by)
 
-    def _write(self, rows: DataFrame, mode: str, partitions: str = "static") -> None:
+    def _write(self, rows: DataFrame, mode: str, partitions: str = "STATIC") -> None:
         if self.memo:
             self.memo = ""
         writer = self._conformed(rows).write.mode(mode).option("partitionOverwriteMode", partitions)

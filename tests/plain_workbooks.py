@@ -86,15 +86,19 @@ def _content(node) -> tuple[str, str] | None:
     return found if kind and node.tagName == "table:table-cell" and found[1] not in STR_NA_VALUES else None
 
 
-def _grid(content: bytes) -> list[dict[int, tuple[str, str]]]:
+def _grid(content: bytes) -> dict[int, dict[int, tuple[str, str]]]:
+    """The filled cells, by row and column."""
     sheet = minidom.parseString(zipfile.ZipFile(io.BytesIO(content)).read("content.xml"))
-    grid = []
+    grid, rows_above = {}, 0
     for line in sheet.getElementsByTagName("table:table")[0].getElementsByTagName("table:table-row"):
         cells = []
         for node in line.childNodes:
             cells += [_content(node)] * int(node.getAttribute("table:number-columns-repeated") or 1)
         filled = {col_no: found for col_no, found in enumerate(cells, start=1) if found}
-        grid += [filled] * int(line.getAttribute("table:number-rows-repeated") or 1)
+        repeats = int(line.getAttribute("table:number-rows-repeated") or 1)
+        if filled:
+            grid |= {rows_above + 1 + repeat: filled for repeat in range(repeats)}
+        rows_above += repeats
     return grid
 
 
@@ -114,19 +118,20 @@ def period_of(kind: str | None, label: str | None) -> datetime.date | None:
 def _cells(path: str, content: bytes) -> list[Cell] | None:
     try:
         grid = _grid(content)
-        header = grid[8]
+        header = grid[9]
     except (zipfile.BadZipFile, KeyError, IndexError, ExpatError):
         return None
     titles = (TELECOM.entity_header, TELECOM.metric_header)
     naming = [min((col_no for col_no in header if header[col_no][1] == title), default=None) for title in titles]
     cells = []
-    for row_no, line in enumerate(grid[9:], start=10):
+    for row_no in grid.keys() - range(10):
+        line = grid[row_no]
         for col_no, found in line.items():
             kind, label = header.get(col_no, (None, None))
             names = (line.get(column, (None, None))[1] for column in naming)
             is_data = col_no not in naming
             cells.append(Cell(path, row_no, col_no, *found, label, period_of(kind, label), is_data, *names))
-    return cells if header else None
+    return cells
 
 
 @cache

@@ -16,7 +16,7 @@ def stopped_while_writing(name: str):
     """
     write = Table._write
 
-    def dying_write(table, rows, mode, partitions="static"):
+    def dying_write(table, rows, mode, partitions="STATIC"):
         if table.spec.name != name:
             return write(table, rows, mode, partitions)
         if mode == "append":
