@@ -14,9 +14,7 @@ from kpimart.functions.numbers import parsed_number, stored_value
 from kpimart.functions.text import folded, is_metric, service_of, stripped
 from kpimart.operators.cells import POSITION, header_period, to_observations
 from kpimart.operators.fitting import fitting
-from kpimart.operators.groups import join_summary
 from kpimart.preset import TELECOM, Preset
-from kpimart.runtime import checkpointed
 from kpimart.schema import GRAIN
 
 
@@ -134,11 +132,8 @@ def header_audit(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
 
 def observation_conflicts(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
     """The keys that several cells report. More than one distinct value is a contradiction."""
-    figures = checkpointed(fitting(to_observations(cells, preset)))
-    # Most keys have one cell. A plain count finds the others, and only those need distinct counts.
-    suspects = figures.groupBy(*GRAIN).count().filter(F.col("count") > 1)
     return (
-        _count_cells(join_summary(figures, suspects, GRAIN, "left_semi"), [*GRAIN, "value"], along="row_no")
+        _count_cells(fitting(to_observations(cells, preset)), [*GRAIN, "value"], along="row_no")
         .groupBy(*GRAIN)
         .agg(
             F.sum("cells").alias("cells"),

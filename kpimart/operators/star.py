@@ -108,8 +108,9 @@ def dimension_table(numbered: DataFrame, name: str) -> DataFrame:
 
 def look_up_ids(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add the id of each row's member in every dimension; null for a member that is unknown."""
-    for name, dimension in dimensions.items():
-        rows = rows.join(dimension.select(name, f"{name}_id"), name, "left")
+    # The entity goes first. While the rows are shuffled for it, Spark learns that the others are small.
+    for name in sorted(dimensions, key=lambda name: name != "entity"):
+        rows = rows.join(dimensions[name].select(name, f"{name}_id"), name, "left")
     return rows
 
 

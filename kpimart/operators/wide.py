@@ -7,6 +7,7 @@ columns, so they come as a mapping from source name to table.
 from collections.abc import Callable, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType
@@ -95,11 +96,22 @@ def select_metric(tables: Mapping[str, DataFrame], metric: str) -> dict[str, Dat
     return {source: table.filter(is_metric(F.col("metric"), metric)) for source, table in tables.items()}
 
 
+def _column_period(preset: Preset) -> Column:
+    return period_of(F.replace("label", F.lit("_"), F.lit("/")), F.lit("text"), preset)
+
+
+def unlabelled_columns(table: DataFrame, preset: Preset = TELECOM) -> list[str]:
+    """The columns that hold something although their names are no months."""
+    labels = table.sparkSession.createDataFrame(pa.table({"label": pa.array(_month_columns(table), pa.string())}))
+    suspects = [quoted(name) for (name,) in labels.filter(_column_period(preset).isNull()).collect()]
+    return drop_empty_columns(table.select(*suspects)).columns if suspects else []
+
+
 def to_observations(tables: Mapping[str, DataFrame], preset: Preset = TELECOM) -> DataFrame:
     """``period``, ``service``, ``entity`` and ``value`` of every number of the target metric."""
     cells = unpivot_months(select_metric(tables, preset.target_metric))
     return cells.select(
-        period_of(F.translate("label", "_", "/"), F.lit("text"), preset).alias("period"),
+        _column_period(preset).alias("period"),
         service_of(F.col("file_name"), preset).alias("service"),
         "entity",
         F.coalesce(finite(F.col("number_value")), parsed_number(F.col("text_value"))).alias("value"),

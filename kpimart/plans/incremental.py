@@ -56,7 +56,8 @@ class _Update:
         dimensions = self.star.plus(**self._new_members).dimensions
         figures = figures.withColumn("year", F.year("period"))
         self.incoming = look_up_ids(figures, dimensions).drop(*GRAIN)
-        self.slices = _slices_of(look_up_ids(figures, {"service": dimensions["service"]}))
+        reported = figures.select("service", "year").distinct()
+        self.slices = _slices_of(look_up_ids(reported, {"service": dimensions["service"]}))
 
     def stored_in(self, slices: list[str]) -> DataFrame:
         """The stored facts of some services and years. The other partitions are not read."""

@@ -14,8 +14,16 @@ from kpimart.schema import GRAIN
 log = logging.getLogger(__name__)
 
 
-def transform_wide(tables: Mapping[str, DataFrame], preset: Preset = TELECOM) -> DataFrame:
-    """The observations of month-per-column tables, with a warning if none has the target metric."""
+def transform_wide(
+    tables: Mapping[str, DataFrame], preset: Preset = TELECOM, skip_bad_labels: bool = False
+) -> DataFrame:
+    """The observations of month-per-column tables, with a warning if none has the target metric.
+
+    A filled column whose name is no month raises, unless ``skip_bad_labels`` leaves it out.
+    """
+    for source, table in tables.items():
+        if not skip_bad_labels and (columns := wide.unlabelled_columns(table, preset)):
+            raise ValueError(f"{source} has columns that name no month: {columns}")
     if all(rows.isEmpty() for rows in wide.select_metric(tables, preset.target_metric).values()):
         log.warning("the metric %r is not in %s", preset.target_metric, ", ".join(tables))
     return wide.to_observations(tables, preset)

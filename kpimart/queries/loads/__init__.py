@@ -100,7 +100,8 @@ def mart_setup_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the mart up for SQL clients; the ranking view beside the market view's monthly change."""
     mart = _copy_of_mart(spark, data_dir, in_catalog=True)
     register_views(mart)
-    return read_ranking_view(mart).join(read_market_view(mart).select("month", "market_change_pct"), "month", "left")
+    one_row_per_month = F.broadcast(read_market_view(mart).select("month", "market_change_pct"))
+    return read_ranking_view(mart).join(one_row_per_month, "month", "left")
 
 
 def publish_mart_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

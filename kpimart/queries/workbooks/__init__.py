@@ -11,7 +11,6 @@ from kpimart.operators import intake
 from kpimart.operators.cells import with_normalised_headers
 from kpimart.plans.workbooks import decode_once, dry_run, load_folder, merge_files, report_unreadable
 from kpimart.runtime import new_folder
-from kpimart.sources.fetch import fetch_files
 from kpimart.sources.files import LANDING, RESENT, restore_folders, scan_folders
 from kpimart.sources.tables import read_table
 from kpimart.storage.mart import Mart
@@ -47,12 +46,6 @@ def workbooks_to_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame
     return read_ranking_view(_loaded_mart(spark, data_dir))
 
 
-def fetch_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The download stage, with the landed files as the publisher: each expected file, fetched or not found."""
-    wanted = intake.expected_sources(intake.known_batches(_archive(spark, data_dir)))
-    return fetch_files(wanted, *_restored(spark, data_dir, LANDING), new_folder(spark, "fetched"))
-
-
 def extract_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract stage: the filled cells of the landed workbooks, typed and tagged by service."""
     decoded = decode_once(scan_folders(spark, *_restored(spark, data_dir, LANDING)))

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL does."""
 
+from pathlib import Path
+
 import pytest
 
 from kpimart.queries import all_queries, expected_sql, market, rankings, streams
@@ -25,5 +27,7 @@ def test_a_stream_does_not_take_a_missing_table_for_an_empty_one(spark, tmp_path
         streams.stream_leaderboard(spark, str(tmp_path))
 
 
-def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in all_queries().values())
+def test_every_query_is_in_the_manual():
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in manual

@@ -80,6 +80,14 @@ def test_columns_may_keep_the_headers_of_the_sheet(spark):
     assert_rows(observations, [(month("2015-02"), "SMP", "OI", 2.0)])
 
 
+def test_a_filled_column_without_a_month_is_not_dropped_unasked(spark):
+    sheet = frame(spark, SHEET, [("SMP2015.ods", 10, "OI", TARGET, 1.0, "2", None)])
+    tables = {"2015": sheet.withColumnsRenamed({"fev_15": "Total", "mar_15": "Unused"})}
+    with pytest.raises(ValueError, match=r"\['Total'\]"):
+        transform_wide(tables)
+    assert_rows(transform_wide(tables, skip_bad_labels=True), [(month("2015-01"), "SMP", "OI", 1.0)])
+
+
 def test_filled_cells_without_a_month_are_quarantined(spark, tmp_path):
     archive = frame(spark, SCHEMAS["sheet_cells"], [
         ("SMP2015.ods", 10, 3, "OI", TARGET, "jan/15", "text", "1"),
