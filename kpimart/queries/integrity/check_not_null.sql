@@ -1,6 +1,7 @@
 WITH all_entities AS (FROM mart_entity UNION ALL BY NAME FROM staged_entities),
 all_facts AS (FROM mart_fact UNION ALL BY NAME FROM staged_facts)
-SELECT 'fact' AS table_name, 'fact_id' AS column_name, count(*) AS total_rows, count(*) - count(fact_id) AS null_rows FROM all_facts
+SELECT 'fact' AS table_name, 'fact_id' AS column_name, count(*) AS total_rows, count(*) - count(fact_id) AS null_rows
+FROM all_facts
 UNION ALL SELECT 'period', 'period_id', count(*), count(*) - count(period_id) FROM mart_period
 UNION ALL SELECT 'period', 'period', count(*), count(*) - count(period) FROM mart_period
 UNION ALL SELECT 'period', 'year', count(*), count(*) - count(year) FROM mart_period

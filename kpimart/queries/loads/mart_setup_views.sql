@@ -1,5 +1,6 @@
 WITH market AS (
-    SELECT period, 100 * (avg(value) / nullif(lag(avg(value)) OVER (ORDER BY period), 0) - 1) AS pct, count(own) AS changes
+    SELECT period, 100 * (avg(value) / nullif(lag(avg(value)) OVER (ORDER BY period), 0) - 1) AS pct,
+           count(own) AS changes
     FROM (SELECT *, value / nullif(lag(value) OVER (PARTITION BY entity ORDER BY period, service), 0) AS own FROM facts)
     GROUP BY period
 )

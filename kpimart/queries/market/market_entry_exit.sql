@@ -7,7 +7,8 @@ stayers AS (
     SELECT m.service, m.period, count(*) AS n, avg(later.value) - avg(before.value) AS shift
     FROM months m
     JOIN valued_facts later ON later.service = m.service AND later.period = m.period
-    JOIN valued_facts before ON before.service = m.service AND before.period = m.earlier AND before.entity = later.entity
+    JOIN valued_facts before ON before.service = m.service AND before.period = m.earlier
+        AND before.entity = later.entity
     GROUP BY ALL
 )
 SELECT m.service, m.period, coalesce(s.n, 0) AS stayed, m.n - stayed AS entered, before.n - stayed AS exited,

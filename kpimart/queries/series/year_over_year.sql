@@ -4,5 +4,6 @@ SELECT f.period, f.service, f.entity, f.value,
        count(*) FILTER (past.month_no > f.month_no - 12) AS trailing_months,
        avg(past.value) FILTER (past.month_no > f.month_no - 12) AS trailing_mean
 FROM valued_facts f
-JOIN valued_facts past ON past.service = f.service AND past.entity = f.entity AND f.month_no - past.month_no BETWEEN 0 AND 12
+JOIN valued_facts past ON past.service = f.service AND past.entity = f.entity
+    AND f.month_no - past.month_no BETWEEN 0 AND 12
 GROUP BY f.period, f.service, f.entity, f.value

@@ -1,6 +1,7 @@
 -- The terms that the expected-result statements share. Those that a statement does not use cost nothing.
 WITH facts AS (
-    SELECT * FROM mart_fact JOIN mart_period USING (period_id) JOIN mart_service USING (service_id) JOIN mart_entity USING (entity_id)
+    SELECT * FROM mart_fact
+    JOIN mart_period USING (period_id) JOIN mart_service USING (service_id) JOIN mart_entity USING (entity_id)
 ),
 valued_facts AS (
     SELECT *, year * 12 + month - 1 AS month_no FROM facts WHERE value IS NOT NULL
@@ -23,17 +24,23 @@ outer_spaces AS (
 ),
 labels AS (
     SELECT label_type, label, normalised,
-           CASE WHEN label_type IN ('date', 'text') AND regexp_full_match(normalised, '[0-9]{4}-[0-9]{1,2}') AND normalised >= '0001'
+           CASE WHEN label_type IN ('date', 'text') AND regexp_full_match(normalised, '[0-9]{4}-[0-9]{1,2}')
+               AND normalised >= '0001'
                 THEN TRY_CAST(normalised || '-01' AS DATE) END AS period
     FROM (
-        SELECT *, list_position(['jan', 'fev', 'mar', 'abr', 'mai', 'jun', 'jul', 'ago', 'set', 'out', 'nov', 'dez'], head) AS month_number,
+        SELECT *,
+               list_position(
+                   ['jan', 'fev', 'mar', 'abr', 'mai', 'jun', 'jul', 'ago', 'set', 'out', 'nov', 'dez'], head
+               ) AS month_number,
                CASE WHEN label_type = 'date' THEN left(label, 7)
                     WHEN label_type = 'text' AND len(parts) = 2 AND month_number IS NOT NULL
                     THEN '20' || tail || '-' || lpad(month_number::VARCHAR, 2, '0')
                     ELSE label END AS normalised
         FROM (
-            SELECT *, regexp_replace(parts[1], (FROM outer_spaces), '', 'g') AS head, regexp_replace(parts[2], (FROM outer_spaces), '', 'g') AS tail
-            FROM (SELECT DISTINCT label_type, label, string_split(replace(lower(label), '.', ''), '/') AS parts FROM sheet_cells)
+            SELECT *, regexp_replace(parts[1], (FROM outer_spaces), '', 'g') AS head,
+                   regexp_replace(parts[2], (FROM outer_spaces), '', 'g') AS tail
+            FROM (SELECT DISTINCT label_type, label, string_split(replace(lower(label), '.', ''), '/') AS parts
+                FROM sheet_cells)
         )
     )
 ),
@@ -54,7 +61,9 @@ cells AS (
 figures AS (
     SELECT period, service, entity, metric, is_target, number AS value FROM cells
     WHERE period IS NOT NULL AND number IS NOT NULL AND entity IS NOT NULL AND metric IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY period, service, entity, metric ORDER BY file_name DESC, row_no DESC, col_no DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY period, service, entity, metric ORDER BY file_name DESC, row_no DESC, col_no DESC
+    ) = 1
 ),
 wide_rows AS (
     SELECT 'wide_2018' AS source, * FROM wide_2018 UNION ALL BY NAME SELECT 'wide_2019' AS source, * FROM wide_2019

@@ -8,4 +8,5 @@ SELECT source, file_name, row_no, left(file_name, 3) AS service, entity, metric,
        nullif(jul_19, 'NaN') AS jul_19, nullif(ago_19, 'NaN') AS ago_19, nullif(set_19, 'NaN') AS set_19,
        out_19, nullif(nov_19, 'NaN') AS nov_19, nullif(dez_19, 'NaN') AS dez_19
 FROM wide_rows
-SEMI JOIN (FROM wide_cells WHERE coalesce(entity, metric, text_value, number_value::VARCHAR) IS NOT NULL) USING (source, file_name, row_no)
+SEMI JOIN (FROM wide_cells WHERE coalesce(entity, metric, text_value, number_value::VARCHAR) IS NOT NULL)
+    USING (source, file_name, row_no)

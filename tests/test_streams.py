@@ -83,6 +83,15 @@ def test_an_outsider_replaces_a_corrected_leader(feed):
     assert_rows(corrected.select("entity"), [("TIM",)])
 
 
+def test_a_batch_does_not_even_read_the_other_months(feed):
+    feed.run(Leaderboard, reading(1, "2015-01", "SMP", "OI", 90.0, day=1))
+    # The old month is spoiled on purpose, so that reading it would fail.
+    (old_month,) = Path(feed.location).glob("current_readings/*/*.parquet")
+    old_month.write_bytes(b"not Parquet")
+    leaders = feed.run(Leaderboard, reading(2, "2019-01", "SMP", "TIM", 80.0, day=2))
+    assert_rows(leaders.select("entity"), [("OI",), ("TIM",)])
+
+
 def test_a_late_reading_from_long_ago_can_add_a_month_to_the_report(feed):
     strangers = reading(1, "2019-05", "SMP", "A", 40.0, day=1), reading(2, "2019-06", "SMP", "B", 60.0, day=1)
     assert feed.run(MarketReport, *strangers).isEmpty()
