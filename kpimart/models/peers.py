@@ -31,8 +31,8 @@ def _profiles(facts: DataFrame, year: int) -> DataFrame:
     return (
         facts.filter(F.year("period") == year)
         .groupBy(*with_entity_id(facts, SERIES))
-        .agg(F.count("*").alias("months"), F.array(*months).alias("profile"))
-        .filter(F.col("months") == _MONTHS)
+        .agg(F.array(*months).alias("profile"))
+        .filter(F.forall("profile", F.isnotnull))
         .select(*SERIES, "profile")
     )
 

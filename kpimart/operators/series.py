@@ -41,7 +41,7 @@ def year_over_year(facts: DataFrame) -> DataFrame:
 def fill_gaps(facts: DataFrame) -> DataFrame:
     """A row for every month from a series' first fact to its last, carrying the last value on."""
     rows, history = on_calendar(facts)
-    gap = F.coalesce(F.lead("month_no").over(history) - F.col("month_no") - 1, F.lit(0))
+    gap = F.greatest(F.lead("month_no").over(history) - F.col("month_no") - 1, F.lit(0))
     return (
         rows.withColumn("gap", gap)
         .withColumn("months_stale", F.explode(F.sequence(F.lit(0), "gap")))

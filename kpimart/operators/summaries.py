@@ -17,16 +17,13 @@ _BROADCAST_QUANTILES = 2_000_000
 def rollup(facts: DataFrame) -> DataFrame:
     """Counts, mean and extremes by service and month, service and year, service, year and in total.
 
-    Within a month and service every fact is another operator, so that level needs no distinct
-    count. The others start from one row per operator, service and year.
+    Only the monthly level reads the facts. The other four multiply their input, so they start from
+    one row per operator, service and year.
     """
+    operators = F.count_distinct(with_entity_id(facts, ["entity"])[0]).alias("operators")
     dated = facts.withColumns({"year": F.year("period"), "month": F.month("period")})
     measures = *market_totals(), F.min("value").alias("min_value"), F.max("value").alias("max_value")
-    months = (
-        dated.groupBy("service", "year", "month")
-        .agg(*measures)
-        .withColumns({"level": F.lit("service_month"), "operators": F.col("facts")})
-    )
+    months = dated.groupBy("service", "year", "month").agg(*measures, operators, F.lit("service_month").alias("level"))
     level_names = F.array(*map(F.lit, ("service_year", "service", "year", "total")))
     coarser = (
         dated.groupBy(*with_entity_id(facts, SERIES), "year")
@@ -36,7 +33,7 @@ def rollup(facts: DataFrame) -> DataFrame:
             level_names[F.grouping_id().cast("int")].alias("level"),
             F.sum("facts").alias("facts"),
             F.sum("total").alias("total"),
-            F.count_distinct("entity").alias("operators"),
+            operators,
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),
         )

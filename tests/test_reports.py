@@ -4,8 +4,9 @@ import pytest
 
 from kpimart.operators.market import entry_exit_split, relative_performance
 from kpimart.operators.ranking import monthly_ranking
-from kpimart.operators.series import repair_fraction_years, trends
+from kpimart.operators.series import fill_gaps, repair_fraction_years, trends
 from kpimart.operators.star import build_star
+from kpimart.operators.summaries import rollup
 from kpimart.preset import TELECOM
 from kpimart.schema import SERIES
 from kpimart.storage.mart import Mart
@@ -68,6 +69,12 @@ def test_no_movement_is_exactly_zero(spark):
     assert {line.mix_shift for line in entry_exit_split(steady).collect()} == {0.0}
 
 
+def test_a_repeated_fact_invents_no_operator_and_no_month(spark):
+    repeated = facts(spark, [("2015-02", "SMP", "OI", 1)] * 2)
+    assert {line.operators for line in rollup(repeated).collect()} == {1}
+    assert {line.period.month for line in fill_gaps(repeated).collect()} == {2}
+
+
 def test_only_whole_years_of_fractions_are_repaired(spark):
     periods = "2015-01", "2016-01", "2016-02"
     series = {"scaled": (90, 0.9, 0), "stray": (90, 0.9, 90), "zeros": (90, 0, 0), "poor": (3, 1, 1), "low": (1, 1, 1)}
