@@ -14,26 +14,23 @@ from kpimart.plans.append import append_staged
 from kpimart.plans.incremental import replace_year, upsert_readings
 from kpimart.plans.refresh import REFUSED, LoadReport, refresh_from_readings
 from kpimart.plans.workbooks import load_folder, merge_files
-from kpimart.preset import TELECOM
 from kpimart.queries import all_queries
-from kpimart.runtime import checkpointed
 from kpimart.session import build_session
 from kpimart.sources.fetch import fetch_files
-from kpimart.sources.files import scan_folders, watch_folder
+from kpimart.sources.files import scan_folders
 from kpimart.sources.tables import read_rows, stream_rows
 from kpimart.storage.database import Database
 from kpimart.storage.exports import export_flat, export_sheets
 from kpimart.storage.mart import Mart
 from kpimart.storage.views import register_table_aliases, register_views
-from kpimart.streaming.ingest import MartUpsert, WorkbookIngest
+from kpimart.streaming.ingest import FolderIngest, MartUpsert, clock
 from kpimart.streaming.monitors import ArrivalMonitor, ReportingSpells
 from kpimart.streaming.reports import DropAlerts, Leaderboard, MarketReport
 
 Arguments = argparse.Namespace
 
 _EXPORTS = {"flat": export_flat, "sheets": export_sheets}
-_STREAMS = {
-    "workbooks": WorkbookIngest,
+_FEED_STREAMS = {
     "mart": MartUpsert,
     "market-report": MarketReport,
     "leaderboard": Leaderboard,
@@ -55,6 +52,13 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         rows.show(args.rows, truncate=False)
 
 
+def _configured_database(spark: SparkSession) -> Database:
+    database = Database.from_settings(spark)
+    if database is None:
+        raise SystemExit("set spark.kpimart.jdbc.url")
+    return database
+
+
 def _fetch(spark: SparkSession, args: Arguments) -> int:
     """Download the yearly workbooks into a folder."""
     outcomes = fetch_files(expected_sources(main_batch(spark)), args.publisher, args.folder)
@@ -64,8 +68,8 @@ def _fetch(spark: SparkSession, args: Arguments) -> int:
 
 def _load(spark: SparkSession, args: Arguments) -> int:
     """Replace a mart with a folder of workbooks, and set up its report views."""
-    mart = Mart(spark, args.mart, args.database)
-    return _exit_code(load_folder(mart, args.folder, skip_bad_labels=args.skip_bad_labels))
+    mart, database = Mart(spark, args.mart, args.database), _configured_database(spark) if args.publish else None
+    return _exit_code(load_folder(mart, args.folder, skip_bad_labels=args.skip_bad_labels, database=database))
 
 
 def _merge(spark: SparkSession, args: Arguments) -> int:
@@ -122,23 +126,16 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Copy a mart and both reports to the database that the settings spark.kpimart.jdbc.* describe."""
-    database = Database.from_settings(spark)
-    if database is None:
-        raise SystemExit("set spark.kpimart.jdbc.url")
-    mart = Mart.existing(spark, args.mart, args.database)
-    register_views(mart)
-    database.publish(mart.read())
-    for report in (TELECOM.market_view, TELECOM.ranking_view):
-        database.replace_table(report, checkpointed(spark.table(report)))
+    _configured_database(spark).publish(Mart.existing(spark, args.mart).read())
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow a folder of arriving workbooks or readings, resuming where the last run stopped."""
     if args.kind == "workbooks":
-        source = watch_folder(spark, args.folder)
+        job, source = FolderIngest(spark, args.location, args.folder), clock(spark)
     else:
-        source = stream_rows(spark, args.folder, "readings")
-    _STREAMS[args.kind](spark, args.location).start(source, args.every).awaitTermination()
+        job, source = _FEED_STREAMS[args.kind](spark, args.location), stream_rows(spark, args.folder, "readings")
+    job.start(source, args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -159,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     job(_fetch, "publisher", "folder")
-    job(_load, "mart", "folder").add_argument("--skip-bad-labels", action="store_true", help="ignore non-month columns")
+    load = job(_load, "mart", "folder")
+    load.add_argument("--skip-bad-labels", action="store_true", help="ignore non-month columns")
+    load.add_argument("--publish", action="store_true", help="end by publishing to the configured database")
     job(_merge, "mart").add_argument("folders", nargs="+")
     job(_refresh, "mart", "readings")
     job(_upsert, "mart", "readings", "delivery")
@@ -170,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     job(_publish, "mart")
 
     stream = job(_stream, "folder", "location")
-    stream.add_argument("kind", choices=_STREAMS)
+    stream.add_argument("kind", choices=["workbooks", *_FEED_STREAMS])
     stream.add_argument("--every", help='keep running at an interval such as "10 minutes"')
 
     query = job(_query, "data_dir")

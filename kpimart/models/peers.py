@@ -3,7 +3,7 @@
 The search is a random-projection forest (Dasgupta and Freund, 2008) grown by Spark. Each tree cuts a
 service's profiles into cells of bounded size, and only profiles in one cell are compared, so the
 work grows in step with the data. Neighbours that one tree parts, another keeps together. A service
-that fits in one cell needs one tree and is searched exactly.
+that fits in one cell is never cut, and so is searched exactly.
 """
 
 from itertools import count
@@ -22,7 +22,6 @@ from kpimart.schema import SERIES
 ship_with_tasks(__name__)
 
 _MONTHS = 12
-_MAX_TREES = 32
 _FOUND = "service string, owner string, names array<string>, distance double"
 
 
@@ -44,9 +43,9 @@ def _distinct_profiles(series: DataFrame, names: int) -> DataFrame:
     return first.groupBy("service", "profile").agg(F.sort_array(F.collect_list("entity")).alias("names"))
 
 
-def _projection(depth: int) -> Column:
+def _projection(depth: int, n_trees: int) -> Column:
     """A profile's place along its tree's direction for this depth. Twelve in a row are orthogonal."""
-    draws = np.random.default_rng(depth // _MONTHS).normal(size=(_MAX_TREES, _MONTHS, _MONTHS))
+    draws = np.random.default_rng(depth // _MONTHS).normal(size=(n_trees, _MONTHS, _MONTHS))
     directions = np.linalg.qr(draws).Q[:, :, depth % _MONTHS]
     weights = (", ".join(f"{weight:.17e}" for weight in directions[:, month]) for month in range(_MONTHS))
     return F.expr(" + ".join(f"profile[{month}] * array({by_tree})[tree]" for month, by_tree in enumerate(weights)))
@@ -55,17 +54,17 @@ def _projection(depth: int) -> Column:
 def _in_cells(profiles: DataFrame, cell_size: int) -> DataFrame:
     """Each profile once per tree, with a ``cell`` that holds at most ``cell_size`` of its service."""
     # Every halving parts some neighbours, so deeper forests get more trees.
-    halvings = F.log2(F.col("count") / cell_size)
-    trees = F.when(halvings <= 0, 1).otherwise(F.least(F.ceil(4 + 1.5 * halvings), F.lit(_MAX_TREES))).cast("int")
-    forests = profiles.groupBy("service").count().select("service", trees.alias("trees"))
+    trees = F.ceil(3 + 2 * F.log2(1 + F.col("count") / cell_size)).cast("int")
+    forests = broadcast_if_small(profiles.groupBy("service").count().select("service", trees.alias("trees")))
+    most_trees = forests.agg(F.max("trees")).first()[0] or 1
     points = (
-        profiles.join(broadcast_if_small(forests), "service")
+        profiles.join(forests, "service")
         .withColumn("tree", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
         .withColumn("cell", F.xxhash64("service", "tree"))
         .drop("trees")
     )
     for depth in count():
-        placed = points.withColumn("place", _projection(depth))
+        placed = points.withColumn("place", _projection(depth, most_trees))
         quartiles = F.percentile_approx("place", [0.25, 0.5, 0.75], 100)
         cells = placed.groupBy("cell").agg(F.count("*").alias("size"), quartiles.alias("cuts"))
         crowded = broadcast_if_small(cells.filter(F.col("size") > cell_size))

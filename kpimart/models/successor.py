@@ -8,14 +8,30 @@ and the change of method leaves no step.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpimart.operators.groups import broadcast_if_small
-from kpimart.schema import GRAIN, SERIES
+from kpimart.functions.text import service_of
+from kpimart.operators.groups import broadcast_if_small, pick_per_key
+from kpimart.preset import TELECOM, Preset
+from kpimart.schema import GRAIN, MAX_NAME_LENGTH, SERIES
+
+# A percentage up to this is a stray zero or a fraction sent by mistake, and says nothing about the scales.
+LARGEST_FRACTION = 1.5
+# Levels can be aligned even where the monthly movements agree only loosely.
+_LOOSE_CORRELATION = 0.3
+
+
+def current_figures(published: DataFrame, preset: Preset = TELECOM) -> DataFrame:
+    """The last revision of each figure, by ``figure_id``, among the percentages whose operator the mart could hold."""
+    usable = published.filter((F.length("entity") <= MAX_NAME_LENGTH["entity"]) & F.col("value").between(0, 100))
+    tagged = usable.withColumn("service", service_of(F.col("service"), preset))
+    return pick_per_key(tagged, GRAIN, F.max_by("value", "figure_id").alias("value"))
 
 
 def _side_by_side(legacy: DataFrame, successor: DataFrame) -> DataFrame:
+    """Both indicators by key; ``is_pair`` where each has a plausible figure."""
     old = legacy.select(*GRAIN, F.col("value").cast("double").alias("old")).dropna()
     new = successor.select(*GRAIN, F.col("value").cast("double").alias("new")).dropna()
-    return old.join(new, list(GRAIN), "full")
+    old_fits, new_fits = ((F.col(name) > LARGEST_FRACTION) & (F.col(name) <= 100) for name in ("old", "new"))
+    return old.join(new, list(GRAIN), "full").withColumn("is_pair", old_fits & new_fits)
 
 
 def scale_links(
@@ -27,7 +43,7 @@ def scale_links(
     Regression would narrow the spread, which is a step of its own for the best and the worst.
     ``raw_step`` is the jump in the mean that joining without a link would cause.
     """
-    is_pair = F.col("old").isNotNull() & F.col("new").isNotNull()
+    is_pair = F.col("is_pair")
     old, new = F.when(is_pair, F.col("old")), F.when(is_pair, F.col("new"))
     correlation = F.try_divide(F.covar_pop(old, new), F.stddev_pop(old) * F.stddev_pop(new))
     slope = F.signum(correlation) * F.try_divide(F.stddev_pop(old), F.stddev_pop(new))
@@ -47,21 +63,23 @@ def unify_series(legacy: DataFrame, successor: DataFrame, links: DataFrame | Non
     """One history on the old scale: the mart's figure where there is one, else the successor's, restated.
 
     A successor figure goes through its service's link, and is then moved by what the link typically
-    misses for that operator, trusted more the longer the overlap. ``published_value`` is the figure
-    as it came. In a service that cannot be linked, successor rows stay, with a null ``value``.
+    misses for that operator, trusted more the longer the overlap; it stays within 0 to 100.
+    ``published_value`` is the figure as it came. In a service that cannot be linked, such as one that the
+    mart lacks, successor rows stay, with a null ``value``.
     """
-    links = scale_links(legacy, successor) if links is None else links
+    links = scale_links(legacy, successor, min_correlation=_LOOSE_CORRELATION) if links is None else links
     usable = broadcast_if_small(links.filter("linkable").select("service", "slope", "intercept"))
     series = Window.partitionBy(*SERIES)
     own_offset = F.coalesce(F.sum("miss").over(series) / (F.count("miss").over(series) + 1), F.lit(0.0))
+    moved = F.col("restated") + own_offset
     return (
         _side_by_side(legacy, successor)
         .join(usable, "service", "left")
         .withColumn("restated", F.col("intercept") + F.col("slope") * F.col("new"))
-        .withColumn("miss", F.col("old") - F.col("restated"))
+        .withColumn("miss", F.when(F.col("is_pair"), F.col("old") - F.col("restated")))
         .select(
             *GRAIN,
-            F.coalesce("old", F.col("restated") + own_offset).alias("value"),
+            F.coalesce("old", F.when(moved < 0, 0.0).when(moved > 100, 100.0).otherwise(moved)).alias("value"),
             F.when(F.col("old").isNotNull(), "legacy").otherwise("successor").alias("source"),
             F.coalesce("old", "new").alias("published_value"),
         )

@@ -66,10 +66,12 @@ def merge_aliases(facts: DataFrame, clusters: DataFrame) -> DataFrame:
     """The facts with each operator's split series joined, under the spelling with the lowest id.
 
     Where several spellings report one month and service, the first by id that has a value wins;
-    ``spellings`` says how many there were. The result can go into any report.
+    ``spellings`` says how many there were, and ``disagreement`` how far apart their values lay. The result
+    can go into any report.
     """
     names = clusters.filter(F.col("entity_id") == F.col("cluster_id")).select("cluster_id", "entity")
     value = F.min_by("value", F.struct(F.col("value").isNull(), "entity_id")).alias("value")
     clustered = facts.join(clusters.select("entity_id", "cluster_id"), "entity_id")
-    merged = pick_per_key(clustered, ["cluster_id", *MARKET], value, F.count("*").alias("spellings"))
-    return merged.join(names, "cluster_id").select(*GRAIN, "value", "spellings")
+    disagreement = (F.max("value") - F.min("value")).alias("disagreement")
+    merged = pick_per_key(clustered, ["cluster_id", *MARKET], value, F.count("*").alias("spellings"), disagreement)
+    return merged.join(names, "cluster_id").select(*GRAIN, "value", "spellings", "disagreement")

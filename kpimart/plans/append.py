@@ -12,7 +12,7 @@ _JUDGED = "judged"
 
 def _append_judged(mart: Mart, delivery: str, name: str, judged: DataFrame) -> DataFrame:
     """Record a table's verdicts, unless an earlier run has, and act on the recorded ones."""
-    folder = f"{mart.location}/deliveries/{folder_name(delivery)}"
+    folder = f"{mart.folder}/deliveries/{folder_name(delivery)}"
     state = f"{folder}/{name}.state"
     if read_marker(mart.spark, state) == _JUDGED:
         judged = mart.spark.read.schema(judged.schema).parquet(literal_path(f"{folder}/{name}"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpimart.operators.fitting import unfit
+from kpimart.operators.groups import broadcast_if_small
 from kpimart.operators.numbering import number_rows
 from kpimart.operators.readings import ARRIVAL, current_readings
 from kpimart.operators.star import dimension_table, distinct_members, look_up_ids, number_members, stored_members
@@ -69,8 +70,11 @@ class _Update:
         numbered = number_rows(rows.filter(is_new), GRAIN_IDS, "fact_id", self._used_by_facts["fact"])
         return rows.filter(~is_new).unionByName(numbered)
 
-    def save(self, changed: DataFrame, kept: DataFrame | None = None) -> None:
-        """Write the new members, then the slices of the fact table that these rows make up."""
+    def save(self, changed: DataFrame, kept: DataFrame | None = None, compact: bool = False) -> None:
+        """Write the new members, then the slices of the fact table that these rows make up.
+
+        A versioned mart leaves the ``kept`` rows where they are, unless it is to ``compact`` their slices.
+        """
 
         def append(name: str) -> None:
             if not self._new_members[name].isEmpty():
@@ -79,7 +83,12 @@ class _Update:
         appends = (partial(append, name) for name in GRAIN)
         newly_used, *_ = run_together(self.mart.spark, [partial(_highest_ids, changed, self.star.tables), *appends])
         fact = self.mart.tables["fact"]
-        fact.rewrite(changed if kept is None else kept.unionByName(changed))
+        if kept is None:
+            fact.rewrite(changed)
+        elif self.mart.layout.versioned_by and not compact:
+            fact.append(changed)
+        else:
+            fact.rewrite(kept.unionByName(changed))
         fact.memo = json.dumps(self._used_by_facts | newly_used)
 
     def _ids_used_by_facts(self) -> Counter[str]:
@@ -95,13 +104,17 @@ def _slices_of(rows: DataFrame) -> list[str]:
     return partition_keys(rows, _slice_name())
 
 
-def upsert_figures(mart: Mart, figures: DataFrame, replaces: Rule = value_differs) -> DataFrame:
+def upsert_figures(mart: Mart, figures: DataFrame, replaces: Rule = value_differs, compact: bool = False) -> DataFrame:
     """Merge figures, one per key, into a mart. Returns ``fact_id`` and ``action`` of the facts changed.
 
-    A new key is ``inserted``. A stored fact is ``updated`` where ``replaces(stored fact)`` holds.
+    A new key is ``inserted``. A stored fact is ``updated`` where ``replaces(stored fact)`` holds. A versioned
+    mart only appends the changes; ``compact`` also rids their services and years of superseded versions.
     """
     update = _Update(mart, figures)
-    stored = update.stored_in(update.slices).select(*GRAIN_IDS, F.struct("*").alias("stored"))
+    stored = update.stored_in(update.slices)
+    if mart.layout.versioned_by:
+        stored = stored.join(broadcast_if_small(update.incoming.select(*GRAIN_IDS)), list(GRAIN_IDS), "left_semi")
+    stored = stored.select(*GRAIN_IDS, F.struct("*").alias("stored"))
     action = F.when(F.col("stored").isNull(), "inserted").when(replaces(F.col("stored")), "updated")
     changes = checkpointed(
         update.incoming.join(stored, list(GRAIN_IDS), "left")
@@ -112,17 +125,17 @@ def upsert_figures(mart: Mart, figures: DataFrame, replaces: Rule = value_differ
     if changed_slices := _slices_of(changes):
         kept = update.stored_in(changed_slices).join(changes, list(GRAIN_IDS), "left_anti")
         changes = update.with_new_ids(changes)
-        update.save(changes.drop("action"), kept)
+        update.save(changes.drop("action"), kept, compact)
     return changes.select("fact_id", "action")
 
 
 def upsert_readings(
-    mart: Mart, readings: DataFrame, delivery: str = "latest", replaces: Rule = value_differs
+    mart: Mart, readings: DataFrame, delivery: str = "latest", replaces: Rule = value_differs, compact: bool = False
 ) -> DataFrame:
     """``upsert_figures`` for the current readings, quarantining the readings that do not fit."""
     _, changes = run_together(mart.spark, [
         partial(mart.quarantine, "readings", delivery, unfit(readings).distinct()),
-        partial(upsert_figures, mart, current_readings(readings), replaces),
+        partial(upsert_figures, mart, current_readings(readings), replaces, compact),
     ])
     return changes
 

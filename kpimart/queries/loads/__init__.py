@@ -1,7 +1,5 @@
 """Building, changing, publishing and exporting the star schema. Changes are made to a copy of the mart."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,8 +107,7 @@ def publish_mart_database(spark: SparkSession, data_dir: str, database: Database
 
     The database is the one given, else the one in the session's settings, else an embedded one.
     """
-    name = "mart_" + hashlib.sha256(data_dir.encode()).hexdigest()[:12]
-    database = database or Database.from_settings(spark) or Database.embedded(spark, name)
+    database = database or Database.configured_or_embedded(spark, f"{data_dir}/mart")
     database.publish(read_star(spark, data_dir))
     return database.read(spark).facts().select("fact_id", *GRAIN_IDS, *GRAIN, "value")
 

@@ -4,8 +4,9 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpimart.models import market_index, outlook, peers, segments
-from kpimart.sources.tables import read_star
+from kpimart.models import market_index, outlook, peers, segments, successor
+from kpimart.runtime import checkpointed
+from kpimart.sources.tables import read_star, read_table
 
 
 def adjusted_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +32,18 @@ def drop_risk_scores(spark: SparkSession, data_dir: str, since: datetime.date =
 def operator_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operators in five segments by how well and how steadily they answer."""
     return segments.segment_series(read_star(spark, data_dir).valued_facts())
+
+
+def _both_indicators(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    figures = successor.current_figures(read_table(spark, data_dir, "successor_figures"))
+    return read_star(spark, data_dir).valued_facts(), checkpointed(figures)
+
+
+def successor_series_unification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole mart, continued by the successor indicator on the old scale, without a step."""
+    return successor.unify_series(*_both_indicators(spark, data_dir))
+
+
+def successor_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service, how well the successor indicator agrees with the mart, and the step it would cause."""
+    return successor.scale_links(*_both_indicators(spark, data_dir))

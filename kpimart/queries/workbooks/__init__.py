@@ -7,12 +7,18 @@ replayed from it: the archived files are restored, byte for byte, and the job ru
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpimart.functions.months import month_text
 from kpimart.operators import intake
 from kpimart.operators.cells import with_normalised_headers
+from kpimart.operators.groups import broadcast_if_small
 from kpimart.plans.workbooks import decode_once, dry_run, load_folder, merge_files, report_unreadable
+from kpimart.preset import TELECOM
 from kpimart.runtime import new_folder
+from kpimart.schema import SERIES
 from kpimart.sources.files import LANDING, RESENT, restore_folders, scan_folders
 from kpimart.sources.tables import read_table
+from kpimart.sources.workbooks import decode_workbooks, sheet_cells
+from kpimart.storage.database import Database
 from kpimart.storage.mart import Mart
 from kpimart.storage.views import read_market_view, read_ranking_view
 
@@ -36,6 +42,21 @@ def workbooks_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_mart(spark, data_dir).read().flat()
 
 
+def workbooks_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """The whole job for SQL clients: from the landed workbooks to a database with keys and both reports.
+
+    The database is the one given, else the one in the session's settings, else an embedded one. All that is
+    returned comes from it: each fact's id and ranking row, and what the market report says of its operator.
+    """
+    database = database or Database.configured_or_embedded(spark, f"{data_dir}/workbooks")
+    load_folder(Mart.in_working_space(spark, in_catalog=True), *_restored(spark, data_dir, LANDING), database=database)
+    market, ranking = database.read_reports(spark)
+    ids = database.read(spark).facts().select(month_text(F.col("period")).alias("month"), *SERIES, "fact_id")
+    gap = F.coalesce(*(F.when(F.col("entity") == name, F.col(name.lower())) for name in TELECOM.named_entities))
+    reported = ranking.join(ids, ["month", *SERIES]).join(broadcast_if_small(market), "month", "left")
+    return reported.select(*ranking.columns, "market_change_pct", gap.alias("gap_pct"), "fact_id")
+
+
 def workbooks_to_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the landed workbooks to the market report, as its view shows it."""
     return read_market_view(_loaded_mart(spark, data_dir))
@@ -50,12 +71,13 @@ def extract_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract stage: the filled cells of the landed workbooks, typed and tagged by service."""
     decoded = decode_once(scan_folders(spark, *_restored(spark, data_dir, LANDING)))
     report_unreadable(decoded, new_folder(spark, "unreadable"))
-    return with_normalised_headers(decoded.filter(F.col("role") != "file"))
+    return with_normalised_headers(sheet_cells(decoded))
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file as read, failed or ignored, with the size of its cleaned sheet."""
-    return intake.ingest_report(decode_once(scan_folders(spark, *_restored(spark, data_dir, LANDING))))
+    files = scan_folders(spark, *_restored(spark, data_dir, LANDING))
+    return intake.ingest_report(decode_workbooks(files, metrics=()))
 
 
 def missing_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,10 +44,14 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class StarLayout:
-    """The tables of one star. Dimension ``x`` has its members in ``x`` and ids in ``x_id``."""
+    """The tables of one star. Dimension ``x`` has its members in ``x`` and ids in ``x_id``.
+
+    With ``versioned_by``, a changed fact is appended under its old id, and the last in that order counts.
+    """
 
     dimensions: Mapping[str, TableSpec]
     fact: TableSpec
+    versioned_by: tuple[str, ...] = ()
 
     @property
     def tables(self) -> dict[str, TableSpec]:
@@ -96,6 +100,7 @@ INDICATOR_STAR = StarLayout(
 FEED_STAR = replace(
     INDICATOR_STAR,
     fact=replace(INDICATOR_STAR.fact, fields=(*_FACT_KEYS, VALUE, READING_ID, RECEIVED_AT, YEAR)),
+    versioned_by=("received_at", "reading_id"),
 )
 
 # Other metrics count lines and requests by the million, so their values stay doubles.

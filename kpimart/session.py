@@ -13,14 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Streams checkpoint in every batch; let Spark drop the checkpoints that nothing uses.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams accept rows however late, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Workbooks are small. At the default of 4 MB per file, a task would get only 32 of them.
-    "spark.sql.files.openCostInBytes": "256k",
     # A load or a streaming batch runs more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the plan.

@@ -1,5 +1,6 @@
 """Fetching the expected files from their publisher into a landing folder, on the executors."""
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from http import HTTPStatus
@@ -34,19 +35,28 @@ def _download(publisher: str, name: str) -> bytes:
         return file.read()
 
 
+def _store(content: bytes, folder: str, name: str) -> None:
+    """Write under a name of this attempt's own and rename, so that a failed write spoils no earlier copy."""
+    system, path = open_location(folder)
+    unfinished = f"{path}/{name}.{uuid.uuid4().hex}.part"
+    with system.open_output_stream(unfinished, compression=None) as file:
+        file.write(content)
+    system.move(unfinished, f"{path}/{name}")
+
+
 def fetch_file(publisher: str, name: str, folder: str) -> dict:
-    """Copy one file and say how it went. Nothing is written before all of it has arrived."""
+    """Copy one file and say how it went. It appears under its name only once all of it is written."""
     if "/" in name:
         return {"file_name": name, "status": "failed", "error": "not a plain file name"}
+    content = None
     try:
         content = _download(publisher.rstrip("/"), name)
+        _store(content, folder, name)
     except (OSError, HTTPException) as problem:
-        if isinstance(problem, FileNotFoundError) or getattr(problem, "code", None) == HTTPStatus.NOT_FOUND:
+        is_missing = isinstance(problem, FileNotFoundError) or getattr(problem, "code", None) == HTTPStatus.NOT_FOUND
+        if content is None and is_missing:
             return {"file_name": name, "status": "not_found"}
         return {"file_name": name, "status": "failed", "error": f"{type(problem).__name__}: {problem}"}
-    system, path = open_location(folder)
-    with system.open_output_stream(f"{path}/{name}", compression=None) as file:
-        file.write(content)
     return {"file_name": name, "status": "fetched", "size_bytes": len(content)}
 
 

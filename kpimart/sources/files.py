@@ -7,17 +7,19 @@ millions of small files are kept. A path is the name of the folder, a slash and
 import os
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from kpimart.functions.text import file_name_of, folder_of
+from kpimart.functions.text import folder_of
 from kpimart.runtime import ship_with_tasks
-from kpimart.storage.folders import literal_path, make_folder, qualified
+from kpimart.storage.folders import exists, make_folder, qualified
 
 ship_with_tasks(__name__)
 
@@ -25,17 +27,13 @@ ship_with_tasks(__name__)
 LANDING, RESENT = "landing", "resent"
 
 FILE_SCHEMA = "path string, landed_at timestamp_ntz, content binary"
-_LISTING_SCHEMA = "path string, modificationTime timestamp"
-
-# By default a stream ignores files that are dated a week before the newest that it has seen.
-ANY_AGE = "36500d"
-
-# Names that Spark's file sources hide or cannot open. They also skip every zero-byte file.
-_HIDDEN_FROM_SPARK = r"^[._]|:|\._COPYING_$"
+_LISTING = pa.schema({"name": pa.string(), "modified": pa.int64()})
+_NAMES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 << 20
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a location, for use inside a task."""
+    """The file system and path of a location, for use inside a task. A ``file:`` path must be a shared mount."""
     scheme, colon, path = location.partition(":")
     if not colon or "/" in scheme:
         return fs.LocalFileSystem(), os.path.abspath(location)
@@ -44,69 +42,81 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
 
 
-def _list_skipped(folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entries(folder: str) -> Iterator[tuple[str, int]]:
+    """The name and the time in microseconds of each file directly in a folder; a mounted one is read as it goes."""
     system, path = open_location(folder)
-    skipped = [
-        {"path": info.base_name, "modificationTime": info.mtime}
-        for info in system.get_file_info(fs.FileSelector(path))
-        if info.is_file and (info.size == 0 or re.search(_HIDDEN_FROM_SPARK, info.base_name))
-    ]
-    if skipped:
-        yield pa.RecordBatch.from_pylist(skipped)
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            for entry in entries:
+                # An upload may be renamed at any moment.
+                with suppress(FileNotFoundError):
+                    if entry.is_file():
+                        yield entry.name, entry.stat().st_mtime_ns // 1000
+    else:
+        found = system.get_file_info(fs.FileSelector(path))
+        yield from ((info.base_name, info.mtime_ns // 1000) for info in found if info.is_file)
+
+
+def _list_names(folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = _entries(folder)
+    while some := list(islice(entries, _NAMES_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_LISTING)))
+
+
+def _content_of(system: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with system.open_input_file(path) as file:
+            return file.read()
+    except (FileNotFoundError, PermissionError):
+        return None
 
 
 def _add_content(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, path = open_location(folder)
+    system, base = open_location(folder)
     for batch in batches:
-        for index, name in enumerate(batch["path"].to_pylist()):
-            with system.open_input_file(f"{path}/{name}") as file:
-                content = pa.array([file.read()], pa.binary())
-            yield batch.slice(index, 1).append_column("content", content)
+        contents, size = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), 1):
+            contents.append(_content_of(system, f"{base}/{_name_of(path)}"))
+            size += len(contents[-1] or b"")
+            if size >= _BYTES_PER_BATCH or end == len(batch):
+                yield batch[end - len(contents):end].append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
 
 
-def _name_of(folder: str) -> str:
-    return folder.rpartition("/")[2]
+def _name_of(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
-def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
-    return binary_files.select(
-        F.concat(F.lit(f"{_name_of(folder)}/"), file_name_of(F.col("path"))).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        "content",
-    )
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file directly in ``folder``, with its modification time as ``landed_at``.
 
-
-def _visible_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    # Without the recursive lookup, a subfolder like year=2015 would be read instead of the folder itself.
-    listed = reader.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
-    at_top = F.regexp_count("_metadata.file_path", F.lit("/+")) == len(re.findall("/+", f"{folder}/"))
-    return _as_files(listed.filter(at_top & ~F.col("_metadata.file_name").rlike(_HIDDEN_FROM_SPARK)), folder)
+    Spark's own file sources would pass over empty files, such as a stopped upload, and names that
+    start with a dot or an underscore. This listing runs on an executor and leaves nothing out.
+    """
+    place = qualified(spark, folder)
+    if not exists(spark, place):
+        raise FileNotFoundError(f"no folder {folder}")
+    names = spark.range(1, numPartitions=1).mapInArrow(partial(_list_names, place), from_arrow_schema(_LISTING))
+    return names.select(
+        F.concat(F.lit(f"{_name_of(place)}/"), "name").alias("path"),
+        F.timestamp_micros("modified").cast("timestamp_ntz").alias("landed_at"),
+    )
 
 
-def _skipped_files(spark: SparkSession, folder: str) -> DataFrame:
-    names = spark.range(1, numPartitions=1).mapInArrow(partial(_list_skipped, folder), _LISTING_SCHEMA)
-    read = names.repartition("path").mapInArrow(partial(_add_content, folder), f"{_LISTING_SCHEMA}, content binary")
-    return _as_files(read, folder)
+def read_listed(listed: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` to rows of ``list_folder``; null for a file that is gone or may not be read."""
+    spark = listed.sparkSession
+    # Names are small and files are not, so the number of tasks is fixed before Spark can merge them.
+    spread = listed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
+    return spread.select("path", "landed_at").mapInArrow(partial(_add_content, qualified(spark, folder)), FILE_SCHEMA)
 
 
 def scan_folders(spark: SparkSession, *folders: str) -> DataFrame:
-    """Every file directly in one of ``folders``, with its modification time as ``landed_at``.
-
-    Spark's binary source reads the bulk. The files that it passes over in silence, such as an
-    upload that stopped at zero bytes, are listed and read on the executors, so none goes unnoticed.
-    """
+    """Every file directly in one of ``folders``. Each folder is listed once, and all executors read."""
     places = [qualified(spark, folder) for folder in folders]
     if len(set(map(_name_of, places))) < len(places):
         raise ValueError(f"folders of the same name would give their files the same paths: {folders}")
-    parts = (_visible_files(spark.read, place).unionByName(_skipped_files(spark, place)) for place in places)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The visible files of ``folder`` as a stream, each once. Move files in only when they are complete."""
-    reader = spark.readStream.schema(f"{_LISTING_SCHEMA}, length long, content binary")
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-    return _visible_files(reader, qualified(spark, folder))
+    return reduce(DataFrame.unionByName, (read_listed(list_folder(spark, place), place) for place in places))
 
 
 def in_folders(files: DataFrame, folders: Sequence[str]) -> DataFrame:

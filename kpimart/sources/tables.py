@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpimart.operators.star import Star
 from kpimart.schema import GRAIN
-from kpimart.sources.files import ANY_AGE, FILE_SCHEMA
+from kpimart.sources.files import FILE_SCHEMA
 from kpimart.storage.folders import exists, literal_path
 
 SCHEMAS = {
@@ -22,9 +22,13 @@ SCHEMAS = {
     "mart_fact": "fact_id long, period_id long, service_id long, entity_id long, value decimal(10,4)",
     "staged_entities": "entity_id long, entity string",
     "staged_facts": "fact_id long, period_id long, service_id long, entity_id long, value double",
+    "successor_figures": "figure_id long, period date, service string, entity string, value double",
 }
 WIDE_TABLES = ("wide_2018", "wide_2019")
 
+# By default a stream ignores files that are dated a week before the newest that it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_rows(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The Parquet files at a path or pattern, with the declared schema of the table ``kind``."""
@@ -34,7 +38,7 @@ def read_rows(spark: SparkSession, path: str, kind: str) -> DataFrame:
 def stream_rows(spark: SparkSession, path: str, kind: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """Like ``read_rows``, as a stream of the files that arrive. A backlog is taken in several batches."""
     reader = spark.readStream.schema(SCHEMAS[kind])
-    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_AGE).parquet(path)
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,19 +1,35 @@
-"""The star schema in a relational database, written and read over JDBC by the executors."""
+"""The star schema and both reports in a relational database, written and read over JDBC by the executors."""
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from kpimart.functions.text import quoted
+from kpimart.operators.market import relative_performance
+from kpimart.operators.ranking import monthly_ranking
 from kpimart.operators.star import Star
+from kpimart.preset import TELECOM, Preset
 from kpimart.runtime import checkpointed, is_single_machine, run_together
-from kpimart.schema import INDICATOR_STAR, MAX_NAME_LENGTH
+from kpimart.schema import GRAIN, INDICATOR_STAR
+from kpimart.storage.database_schema import (
+    MARKET_REPORT,
+    RANKING_REPORT,
+    PublishedTable,
+    create_statements,
+    delimited,
+    published_tables,
+    sql_type,
+)
 
 _SETTINGS = "spark.kpimart.jdbc."
 _WRITE_ATTEMPTS = 3
-_TABLE_NAMES = {name: spec.name for name, spec in INDICATOR_STAR.tables.items()}
 
 
 @dataclass(frozen=True)
@@ -44,25 +60,79 @@ class Database:
         settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:{name};create=true", connections=2)
 
-    def publish(self, star: Star) -> None:
-        """Replace the four tables, creating those that are absent; dimensions go first.
-
-        Fact rows that miss a dimension are left out.
+    @classmethod
+    def configured_or_embedded(cls, spark: SparkSession, source: str) -> "Database":
+        """The database of the session's settings, else the embedded one that belongs to ``source``."""
+        return cls.from_settings(spark) or cls.embedded(spark, f"mart_{hashlib.sha256(source.encode()).hexdigest()}")
+
+    @property
+    def product(self) -> str:
+        return self.url.split(":")[1]
+
+    def execute(self, spark: SparkSession, statements: Iterable[str]) -> None:
+        """Run statements that return no rows to the caller, as one transaction."""
+        jvm = spark._jvm
+        settings = jvm.PythonUtils.toScalaMap(dict(self.options))
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
+        connect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
+        with closing(connect.apply(-1)) as connection, closing(connection.createStatement()) as runner:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    runner.execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def create_tables(self, spark: SparkSession, preset: Preset = TELECOM) -> None:
+        """Create the tables that are absent, with their primary, unique and foreign keys."""
+        tables = published_tables(preset)
+        for key, table in tables.items():
+            try:
+                self.execute(spark, [f"SELECT 1 FROM {table.name} WHERE 1 = 0"])
+            except Py4JJavaError:
+                self.execute(spark, create_statements(key, tables, self.product))
+
+    def publish(self, star: Star, preset: Preset = TELECOM) -> None:
+        """Replace the rows of the four tables and of both reports. Facts that miss a dimension are left out.
+
+        The executors fill working tables, and one transaction then moves all rows in, dimensions first. So
+        clients never see two loads mixed, and a stop or a broken key leaves the earlier rows.
         """
-        fact = star.facts().select("fact_id", *star.grain_ids, "value")
-        for name, rows in {**star.dimensions, "fact": checkpointed(fact)}.items():
-            self.replace_table(_TABLE_NAMES[name], rows)
+        spark, tables = star.fact.sparkSession, published_tables(preset)
+        self.create_tables(spark, preset)
+        facts = checkpointed(star.facts().select("fact_id", *star.grain_ids, *GRAIN, "value"))
+        contents = {
+            **star.dimensions,
+            "fact": facts,
+            MARKET_REPORT: checkpointed(relative_performance(facts, preset.named_entities)),
+            RANKING_REPORT: checkpointed(monthly_ranking(facts)),
+        }
+        statements = [f"DELETE FROM {table.name}" for table in reversed(tables.values())]
+        for key, (name, identifiers, _) in tables.items():
+            self.replace_table(f"{name}_incoming", contents[key].select(*map(quoted, identifiers)))
+            targets, sources = ", ".join(identifiers.values()), ", ".join(map(delimited, identifiers))
+            statements.append(f"INSERT INTO {name} ({targets}) SELECT {sources} FROM {name}_incoming")
+            statements.append(f"DROP TABLE {name}_incoming")
+        self.execute(spark, statements)
 
     def read(self, spark: SparkSession) -> Star:
         """The published star. Each table is read in parallel, by ranges of its id."""
-        reads = (partial(self._read, spark, name) for name in _TABLE_NAMES)
-        return Star.of(dict(zip(_TABLE_NAMES, run_together(spark, reads))))
+        tables = published_tables(TELECOM)
+        reads = (partial(self._read, spark, tables[name], f"{name}_id") for name in INDICATOR_STAR.tables)
+        return Star.of(dict(zip(INDICATOR_STAR.tables, run_together(spark, reads))))
+
+    def read_reports(self, spark: SparkSession, preset: Preset = TELECOM) -> tuple[DataFrame, DataFrame]:
+        """The published market report and ranking, with this library's column names in place of the labels."""
+        tables = published_tables(preset)
+        return self._read(spark, tables[MARKET_REPORT]), self._read(spark, tables[RANKING_REPORT], "rank")
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Make ``table`` hold exactly ``rows``, which are read more than once, creating it if it is absent."""
         options = {"url": self.url, "dbtable": table, "truncate": "true", "batchsize": "10000"}
-        if texts := [f"{quoted(name)} {self._text_type(name)}" for name, kind in rows.dtypes if kind == "string"]:
-            options["createTableColumnTypes"] = ", ".join(texts)
+        if texts := [name for name, kind in rows.dtypes if kind == "string"]:
+            typed = (f"{quoted(name)} {sql_type(name, StringType(), self.product)}" for name in texts)
+            options["createTableColumnTypes"] = ", ".join(typed)
         spread = rows.repartition(self.connections, *map(quoted, rows.columns))
         writer = spread.write.format("jdbc").mode("overwrite").options(**{**options, **self.options})
 
@@ -74,19 +144,18 @@ class Database:
                 return
         raise RuntimeError(f"{table} does not hold the {expected} rows written to it")
 
-    def _text_type(self, column: str) -> str:
-        # Derby measures text in UTF-16 units, of which a character can take two.
-        units = 2 if self.url.startswith("jdbc:derby:") else 1
-        return f"VARCHAR({units * MAX_NAME_LENGTH.get(column, max(MAX_NAME_LENGTH.values()))})"
-
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, fetchsize="10000").options(**self.options)
 
     def _ask(self, spark: SparkSession, query: str) -> tuple:
         return tuple(self._reader(spark).option("query", query).load().first())
 
-    def _read(self, spark: SparkSession, name: str) -> DataFrame:
-        key, table = f"{name}_id", _TABLE_NAMES[name]
-        low, high = self._ask(spark, f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}')
-        ranges = {"partitionColumn": key, "lowerBound": low or 0, "upperBound": high or 0}
-        return self._reader(spark).options(dbtable=table, numPartitions=self.connections, **ranges).load()
+    def _read(self, spark: SparkSession, table: PublishedTable, split_by: str | None = None) -> DataFrame:
+        renamed = ", ".join(f"{own} AS {delimited(name)}" for name, own in table.identifiers.items())
+        reader = self._reader(spark).option("dbtable", f"(SELECT {renamed} FROM {table.name}) published")
+        if split_by:
+            key = table.identifiers[split_by]
+            low, high = self._ask(spark, f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table.name}")
+            ranges = {"partitionColumn": split_by, "lowerBound": low or 0, "upperBound": high or 0}
+            reader = reader.options(numPartitions=self.connections, **ranges)
+        return reader.load().select(*(F.col(quoted(name)).cast(table.types[name]) for name in table.identifiers))

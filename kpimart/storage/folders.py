@@ -38,6 +38,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """The entries of a folder that has few; none if there is no such folder."""
+    system, path = _resolve(spark, location)
+    return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
+
+
 def write_marker(spark: SparkSession, location: str, text: str) -> None:
     system, path = _resolve(spark, location)
     stream = system.create(path, True)

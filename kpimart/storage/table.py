@@ -15,6 +15,14 @@ def partition_keys(rows: DataFrame, key: Column) -> list:
     return [value for (value,) in rows.select(key).distinct().collect()]
 
 
+def catalog_location(spark: SparkSession, name: str) -> str | None:
+    """Where the catalog has a table stored: None if it has no such table, and empty for a view."""
+    if not spark.catalog.tableExists(name):
+        return None
+    known = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location").first()
+    return qualified(spark, known.data_type) if known else ""
+
+
 class Table:
     """The table ``spec`` in its own folder under ``location``, for one writer at a time.
 
@@ -55,6 +63,10 @@ class Table:
         """Add rows that are not in the table yet: all of them or, after an early stop, none."""
         self._through_journal(rows, _APPEND)
 
+    def add(self, rows: DataFrame) -> None:
+        """Add rows with one plain write, for tables whose readers do not mind a row that comes twice."""
+        self._write(self._balanced(rows), "append")
+
     def recover(self) -> None:
         """Finish an update that was stopped halfway, if there is one."""
         pending = read_marker(self.spark, self._note)
@@ -104,12 +116,10 @@ class Table:
             self._refresh_catalog()
 
     def _enter_in_catalog(self) -> None:
-        if self.spark.catalog.tableExists(self.catalog_name):
-            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.catalog_name}")
-            known = details.filter(F.col("col_name") == "Location").first()
-            if known is None or qualified(self.spark, known.data_type) != self.path:
-                raise ValueError(f"{self.catalog_name} already exists and is not stored at {self.path}")
-        else:
+        known = catalog_location(self.spark, self.catalog_name)
+        if known not in (None, self.path):
+            raise ValueError(f"{self.catalog_name} already exists and is not stored at {self.path}")
+        if known is None:
             columns = ", ".join(
                 f"{field.name} {field.dataType.simpleString()} COMMENT {sql_string(field.metadata['comment'])}"
                 for field in self.spec.fields

@@ -8,8 +8,9 @@ from kpimart.operators.readings import ARRIVAL
 from kpimart.plans.incremental import arrived_later, upsert_readings
 from kpimart.plans.workbooks import rejected_cells
 from kpimart.preset import TELECOM, Preset
-from kpimart.runtime import on_every_core, written
+from kpimart.runtime import checkpointed, on_every_core, written
 from kpimart.schema import FEED_STAR, GRAIN
+from kpimart.sources.files import list_folder, read_listed
 from kpimart.sources.workbooks import data_cells, decode_workbooks, is_workbook
 from kpimart.storage.folders import literal_path, make_folder
 from kpimart.storage.mart import Mart
@@ -35,7 +36,10 @@ class WorkbookIngest(StreamJob):
         return stream.filter(is_workbook(F.col("path")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_workbooks(on_every_core(batch, "path"), self.preset).persist()
+        self._take_in(on_every_core(batch, "path"), batch_id)
+
+    def _take_in(self, files: DataFrame, batch_id: int) -> None:
+        decoded = decode_workbooks(files, self.preset).persist()
         try:
             observations = to_observations(data_cells(decoded), self.preset).drop("file_name")
             written(observations, self.observations, f"batch={batch_id}")
@@ -47,19 +51,48 @@ class WorkbookIngest(StreamJob):
         return self.spark.read.schema(_OBSERVATIONS).parquet(literal_path(self.observations)).drop("batch")
 
 
+def clock(spark: SparkSession) -> DataFrame:
+    """A stream with one row for every trigger, for a job that looks for its input itself."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
+class FolderIngest(WorkbookIngest):
+    """``WorkbookIngest`` for the files that land in a ``folder``; run it on the stream ``clock``.
+
+    Every trigger takes the same complete listing as a batch load, less the files that earlier batches
+    have noted in ``files``. Move files in only when they are complete: a name is taken once.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, folder: str, preset: Preset = TELECOM):
+        super().__init__(spark, location, preset)
+        self.folder, self.files = folder, f"{self.location}/files"
+        make_folder(spark, self.files)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        noted = self.spark.read.schema("path string, batch long").parquet(literal_path(self.files))
+        landed = list_folder(self.spark, self.folder).filter(is_workbook(F.col("path")))
+        new = checkpointed(landed.join(noted.filter(F.col("batch") < batch_id), "path", "left_anti"))
+        if not new.isEmpty():
+            written(new, self.files, f"batch={batch_id}")
+            self._take_in(read_listed(new, self.folder), batch_id)
+
+
 class MartUpsert(StreamJob):
     """Keeps a star schema current from the feed of readings.
 
     Each fact remembers the reading it came from and yields only to a later one, so the mart is its
-    own state and the order of arrival does not matter.
+    own state and the order of arrival does not matter. A batch appends its changes as new versions.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None, **settings: int):
+        super().__init__(spark, location, **settings)
         self.mart = Mart(spark, self.location, database, FEED_STAR)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_readings(self.mart, batch, str(batch_id), replaces=arrived_later)
+        upsert_readings(self.mart, batch, str(batch_id), arrived_later, compact=self.compacts(batch_id))
 
     def result(self) -> DataFrame:
         return self.mart.read().facts().select(*GRAIN, "value", *reversed(ARRIVAL))

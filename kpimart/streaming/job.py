@@ -3,23 +3,48 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
+
+from kpimart.schema import TableSpec, column
+from kpimart.storage.table import Table
+
+BATCH = column("batch", LongType(), "The batch that wrote the row")
+
+
+def written_before(table: Table, batch_id: int) -> DataFrame:
+    """A table as a batch first found it, whatever an attempt that was stopped has added since."""
+    return table.read().filter(F.col("batch") < batch_id)
+
+
+def has_taken_in(summary: Table, batch_id: int) -> bool:
+    """Whether a table of running totals, which is always rewritten whole, already counts this batch."""
+    return not summary.read().filter(F.col("batch") == batch_id).isEmpty()
 
 
 class StreamJob(ABC):
     """A stream that maintains tables under ``location``, where it also keeps its progress.
 
     After a stop Spark hands over the unfinished batch again, so ``apply`` must leave the same
-    tables whether it runs once, twice, or in part and then whole.
+    tables whether it runs once, twice, or in part and then whole. A batch only adds rows to the large
+    tables; one in every ``compact_every`` also rewrites the partitions that it touches.
     """
 
-    output_mode = "append"
+    def __init__(self, spark: SparkSession, location: str, compact_every: int = 100):
+        self.spark, self.location, self.compact_every = spark, location.rstrip("/"), compact_every
+        self._tables: list[Table] = []
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark, self.location = spark, location.rstrip("/")
+    def table(self, spec: TableSpec) -> Table:
+        """One of the job's tables. A stopped update of it is finished before the next batch."""
+        self._tables.append(Table(self.spark, self.location, spec))
+        return self._tables[-1]
+
+    def compacts(self, batch_id: int) -> bool:
+        return batch_id > 0 and batch_id % self.compact_every == 0
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, including any state that Spark keeps."""
+        """The streaming part of the job."""
         return stream
 
     @abstractmethod
@@ -33,10 +58,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"10 minutes"``, or only until all that has arrived is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._recover_and_apply)
         return writer.option("checkpointLocation", f"{self.location}/progress").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _recover_and_apply(self, batch: DataFrame, batch_id: int) -> None:
+        for table in self._tables:
+            table.recover()
+        self.apply(batch, batch_id)

@@ -1,41 +1,59 @@
 """Streams that watch the feed itself.
 
-Spark's state store remembers every reading id, since a message may be delivered again at any time.
-Use the RocksDB store (see ``kpimart.session``) to keep that state on disk.
+A message may be delivered again at any time, so every id is remembered: in a table, not in Spark's state.
+A repeat is an identical row and has the same day, so a batch looks only at the ids of its own days.
 """
 
+import datetime
+from abc import abstractmethod
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, TimestampNTZType
 
 from kpimart.operators.fitting import unfit_reason
+from kpimart.operators.groups import broadcast_if_small
 from kpimart.operators.readings import is_late
-from kpimart.runtime import checkpointed
-from kpimart.schema import ENTITY, SERVICE, TableSpec, column
-from kpimart.storage.table import Table, partition_keys
-from kpimart.streaming.job import StreamJob
-
+from kpimart.runtime import checkpointed, run_together
+from kpimart.schema import ENTITY, READING_ID, SERVICE, TableSpec, column
+from kpimart.storage.table import partition_keys
+from kpimart.streaming.job import BATCH, StreamJob, has_taken_in, written_before
+
+_DAY = column("day", DateType(), "Day of receipt")
+_COUNTS = ("deliveries", "readings", "unfit", "late")
+
+# A folder per month keeps a backlog of years from making thousands. Within one, the files of other
+# days are skipped by their statistics.
+_SEEN = TableSpec(
+    "seen",
+    "The messages received so far",
+    (READING_ID, _DAY, BATCH, column("month", DateType(), "First day of the month of receipt")),
+    partition_by=("month",),
+)
 _ARRIVALS = TableSpec(
     "arrivals",
     "The feed, day by day",
     (
-        column("day", DateType(), "Day of receipt"),
+        _DAY,
         SERVICE,
         column("deliveries", LongType(), "Messages, repeats included"),
         column("readings", LongType(), "Distinct messages"),
         column("unfit", LongType(), "Readings that the mart cannot hold"),
         column("late", LongType(), "Readings that came after the following month"),
+        BATCH,
     ),
 )
 _ACTIVITY = TableSpec(
     "activity",
-    "When each operator reported, per slot of time",
+    "When each operator reported, per slot of time and batch",
     (
         ENTITY,
         column("slot", LongType(), "Number of the slot since 1970"),
         column("started_at", TimestampNTZType(), "First reading in the slot"),
         column("ended_at", TimestampNTZType(), "Last reading in the slot"),
         column("readings", LongType(), "Distinct readings in the slot"),
+        BATCH,
         column("year", IntegerType(), "Year in which the slot starts"),
     ),
     partition_by=("year",),
@@ -46,79 +64,94 @@ def _span(starts: str = "started_at", ends: str = "ended_at") -> tuple[Column, C
     return F.min(starts).alias("started_at"), F.max(ends).alias("ended_at")
 
 
-class ArrivalMonitor(StreamJob):
-    """Per day and service, how many readings arrive and how many are repeated, late or unusable."""
+def _is_among(name: str, days: Iterable[datetime.date]) -> Column:
+    literals = (f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{name} IN ({', '.join(literals)})")
 
-    output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self.arrivals = Table(spark, self.location, _ARRIVALS)
+def _per_slot(activity: DataFrame) -> DataFrame:
+    """Add up the batches. One that ran twice has written the same rows twice."""
+    return activity.distinct().groupBy("entity", "slot", "year").agg(*_span(), F.sum("readings").alias("readings"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        deliveries = stream.select(
-            "reading_id",
-            F.col("received_at").cast("date").alias("day"),
-            "service",
-            unfit_reason().isNotNull().alias("is_unfit"),
-            is_late().alias("is_late"),
-        )
-        readings = deliveries.dropDuplicates(["reading_id"])
-        is_reading = F.col("is_reading")
-        return (
-            deliveries.withColumn("is_reading", F.lit(False))
-            .unionByName(readings.withColumn("is_reading", F.lit(True)))
-            .groupBy("day", "service")
-            .agg(
-                F.count_if(~is_reading).alias("deliveries"),
-                F.count_if(is_reading).alias("readings"),
-                F.count_if(is_reading & F.col("is_unfit")).alias("unfit"),
-                F.count_if(is_reading & F.col("is_late")).alias("late"),
-            )
-        )
+
+class FeedMonitor(StreamJob):
+    """Tells the messages that a batch brings for the first time from those that it repeats."""
+
+    def __init__(self, spark: SparkSession, location: str, **settings: int):
+        super().__init__(spark, location, **settings)
+        self.seen = self.table(_SEEN)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.arrivals.overwrite(batch)
+        day = F.col("received_at").cast("date")
+        dated = batch.withColumns({"day": day, "month": F.trunc(day, "month"), "batch": F.lit(batch_id)})
+        messages = checkpointed(dated.groupBy(*dated.columns).agg(F.count("*").alias("deliveries")))
+        if not (days := partition_keys(messages, F.col("day"))):
+            return
+        own_days = _is_among("month", {day.replace(day=1) for day in days}) & _is_among("day", days)
+        earlier = written_before(self.seen, batch_id).filter(own_days)
+        repeats = earlier.join(broadcast_if_small(messages.select("reading_id")), "reading_id", "left_semi")
+        marked = checkpointed(
+            messages.join(repeats.select("reading_id", F.lit(False).alias("is_new")).distinct(), "reading_id", "left")
+            .fillna({"is_new": True})
+        )
+        new = marked.filter("is_new")
+        run_together(self.spark, [lambda: self.seen.add(new), lambda: self._count(marked, batch_id)])
+
+    @abstractmethod
+    def _count(self, messages: DataFrame, batch_id: int) -> None:
+        """Take in a batch's distinct messages, each with its ``day``, its ``deliveries`` and whether it ``is_new``."""
+
+
+class ArrivalMonitor(FeedMonitor):
+    """Per day and service, how many readings arrive and how many are repeated, late or unusable."""
+
+    def __init__(self, spark: SparkSession, location: str, **settings: int):
+        super().__init__(spark, location, **settings)
+        self.arrivals = self.table(_ARRIVALS)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        flags = unfit_reason().isNotNull().alias("is_unfit"), is_late().alias("is_late")
+        return stream.select("reading_id", "received_at", "service", *flags)
+
+    def _count(self, messages: DataFrame, batch_id: int) -> None:
+        if has_taken_in(self.arrivals, batch_id):
+            return
+        counted = {"readings": "is_new", "unfit": "is_new AND is_unfit", "late": "is_new AND is_late"}
+        arrived = messages.withColumns({name: F.expr(test).cast("long") for name, test in counted.items()})
+        both = self.arrivals.read().unionByName(arrived.select(*_ARRIVALS.columns))
+        totals = (F.sum(name).alias(name) for name in _COUNTS)
+        self.arrivals.rewrite(both.groupBy("day", "service").agg(*totals, F.max("batch").alias("batch")))
 
     def result(self) -> DataFrame:
-        return self.arrivals.read()
+        return self.arrivals.read().drop("batch")
 
 
-class ReportingSpells(StreamJob):
+class ReportingSpells(FeedMonitor):
     """The spells in which each operator keeps reporting, with no pause of more than ``gap_days``.
 
-    Time is cut into slots of ``gap_days``, within which no pause can be longer. The stream keeps one
-    row per operator and slot, however often the operator sends, and spells are runs of such rows.
+    Time is cut into slots of ``gap_days``, within which no pause can be longer. A batch adds one
+    row per operator and slot, however often the operator sends, and spells are runs of slots.
     A late reading that bridges a pause therefore joins two spells.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, location: str, gap_days: int = 60):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, gap_days: int = 60, **settings: int):
+        super().__init__(spark, location, **settings)
         self.gap_days = gap_days
-        self.activity = Table(spark, self.location, _ACTIVITY)
+        self.activity = self.table(_ACTIVITY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        slot = F.floor(F.unix_date(F.col("received_at").cast("date")) / self.gap_days)
-        return (
-            stream.select("reading_id", "entity", "received_at")
-            .dropDuplicates(["reading_id"])
-            .groupBy("entity", slot.alias("slot"))
+        return stream.select("reading_id", "received_at", "entity")
+
+    def _count(self, messages: DataFrame, batch_id: int) -> None:
+        slot = F.floor(F.unix_date("day") / self.gap_days)
+        year = F.year(F.date_from_unix_date((slot * self.gap_days).cast("int")))
+        if self.compacts(batch_id):
+            touched = written_before(self.activity, batch_id).filter(F.col("year").isin(partition_keys(messages, year)))
+            self.activity.rewrite(_per_slot(touched).withColumn("batch", F.lit(batch_id - 1)))
+        self.activity.add(
+            messages.filter("is_new")
+            .groupBy("entity", slot.alias("slot"), year.alias("year"), "batch")
             .agg(*_span("received_at", "received_at"), F.count("*").alias("readings"))
-            .withColumn("year", F.year(F.date_from_unix_date((F.col("slot") * self.gap_days).cast("int"))))
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.activity.recover()
-        updated = checkpointed(batch)
-        years = partition_keys(updated, F.col("year"))
-        stored = self.activity.read().filter(F.col("year").isin(years))
-        # A slot only ever grows, so of two versions the wider one is the newer.
-        self.activity.rewrite(
-            stored.unionByName(updated)
-            .groupBy("entity", "slot", "year")
-            .agg(*_span(), F.max("readings").alias("readings"))
         )
 
     def result(self) -> DataFrame:
@@ -127,7 +160,7 @@ class ReportingSpells(StreamJob):
         newest = self.activity.read().agg(F.max("ended_at")).scalar()
         history = Window.partitionBy("entity").orderBy("slot")
         return (
-            self.activity.read()
+            _per_slot(self.activity.read())
             .dropna(subset="entity")
             .withColumn("resumes", F.col("started_at") - F.lag("ended_at").over(history) > gap)
             .withColumn("spell", F.count_if("resumes").over(history))

@@ -1,32 +1,35 @@
 """Reports that follow the feed of readings through every correction.
 
-Each keeps the current readings in a table with one partition per month. A batch rewrites the months
-that it reports on, and the report is worked out again only for those and their neighbours.
+Each keeps the versions of the readings in a table with one partition per month. A batch appends the
+versions that it changes, and moves the report by what those keys were and are now. The stored months
+that it concerns are scanned, but only the rows of its own operators leave the scan.
 """
 
 from abc import abstractmethod
-from collections.abc import Set
+from collections.abc import Sequence, Set
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpimart.functions.months import month_number
-from kpimart.operators.fitting import fitting
-from kpimart.operators.market import best_changes, entity_changes, market_totals, report_columns, with_market_change
+from kpimart.operators.groups import broadcast_if_small, pick_per_key
+from kpimart.operators.market import best_changes, entity_changes, report_columns, with_market_change
 from kpimart.operators.ranking import first_places
-from kpimart.operators.readings import latest_per_key
+from kpimart.operators.readings import ARRIVAL, current_readings, latest_per_key
 from kpimart.preset import TELECOM, Preset
+from kpimart.runtime import checkpointed
 from kpimart.schema import (
-    ENTITY, GRAIN, PERIOD, READING_ID, RECEIVED_AT, SERIES, SERVICE, VALUE, VALUE_TYPE, YEAR, TableSpec, column,
+    ENTITY, GRAIN, MARKET, PERIOD, READING_ID, RECEIVED_AT, SERIES, SERVICE, VALUE, VALUE_TYPE, YEAR, TableSpec, column,
 )
-from kpimart.storage.table import Table, partition_keys
-from kpimart.streaming.job import StreamJob
+from kpimart.storage.table import partition_keys
+from kpimart.streaming.job import BATCH, StreamJob, has_taken_in, written_before
 
 _CURRENT = TableSpec(
     "current_readings",
-    "The latest usable reading of each month, service and operator",
-    (SERVICE, ENTITY, VALUE, READING_ID, RECEIVED_AT, PERIOD),
+    "The usable readings that were the latest of their month, service and operator when they came",
+    (SERVICE, ENTITY, VALUE, READING_ID, RECEIVED_AT, BATCH, PERIOD),
     partition_by=("period",),
 )
 _LEADERS = TableSpec(
@@ -36,7 +39,7 @@ _LEADERS = TableSpec(
 )
 _ALERTS = TableSpec(
     "alerts",
-    "Sharp falls from one month to the next",
+    "Sharp falls from one month to the next; the last batch that wrote an alert has its state",
     (
         PERIOD,
         SERVICE,
@@ -45,6 +48,7 @@ _ALERTS = TableSpec(
         VALUE,
         column("drop_points", T.DecimalType(11, 4), "How far the value fell"),
         column("withdrawn", T.BooleanType(), "Whether a correction has cleared the alert"),
+        BATCH,
         YEAR,
     ),
     partition_by=("year",),
@@ -56,8 +60,9 @@ _MONTHS = TableSpec(
         PERIOD,
         column("facts", T.LongType(), "Number of values"),
         column("total", T.DecimalType(20, 4), "Their sum"),
-        column("has_change", T.BooleanType(), "Whether a reading has a change from this month or the last"),
+        column("changes", T.LongType(), "Readings that have a change from this month or the last"),
         column("named", T.ArrayType(T.StructType([SERVICE, ENTITY, VALUE])), "Readings of the named operators"),
+        BATCH,
     ),
 )
 
@@ -74,127 +79,172 @@ def _widened(months: Set[int], by: int) -> set[int]:
     return {*months, *(month + by for month in months)}
 
 
-class CurrentReadingsJob(StreamJob):
-    """Merges each batch into the current readings, then lets the report catch up."""
+@dataclass(frozen=True)
+class _Changes:
+    """The ``winners`` of one batch, which lie in ``months``, and the versions that were ``stored`` before it."""
+
+    batch_id: int
+    months: Set[int]
+    winners: DataFrame
+    stored: DataFrame
+
+    def before(self, keys: Sequence[str], months: Set[int]) -> DataFrame:
+        """The readings of ``months`` that share ``keys`` with a winner, as they were before the batch."""
+        wanted = broadcast_if_small(self.winners.select(*keys).distinct())
+        return latest_per_key(self.stored.filter(_in_months(months)).join(wanted, list(keys), "left_semi"))
+
+    def applied_to(self, readings: DataFrame) -> DataFrame:
+        return latest_per_key(readings.unionByName(self.winners))
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self._tables: list[Table] = []
-        self.current = self._table(_CURRENT)
 
-    def _table(self, spec: TableSpec) -> Table:
-        self._tables.append(Table(self.spark, self.location, spec))
-        return self._tables[-1]
+class CurrentReadingsJob(StreamJob):
+    """Appends the readings of each batch that supersede the stored ones, then lets the report catch up."""
+
+    def __init__(self, spark: SparkSession, location: str, **settings: int):
+        super().__init__(spark, location, **settings)
+        self.current = self.table(_CURRENT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        for table in self._tables:
-            table.recover()
-        usable = fitting(batch)
-        # All months of the batch count, changed or not: a stop may have come between the two writes.
-        months = _months_of(usable)
-        if months:
-            self.current.rewrite(latest_per_key(self._readings(months).unionByName(usable)))
-            self._update(months)
-
-    def _readings(self, months: Set[int]) -> DataFrame:
-        return self.current.read().filter(_in_months(months))
+        arrived = checkpointed(current_readings(batch))
+        if not (months := _months_of(arrived)):
+            return
+        if self.compacts(batch_id):
+            latest = latest_per_key(written_before(self.current, batch_id).filter(_in_months(months)))
+            self.current.rewrite(latest.withColumn("batch", F.lit(batch_id - 1)))
+
+        stored = written_before(self.current, batch_id).drop("batch")
+        rivals = _Changes(batch_id, months, arrived, stored).before(GRAIN, months)
+        contested = arrived.join(rivals.select(*GRAIN, F.struct(*ARRIVAL).alias("rival")), list(GRAIN), "left")
+        wins = F.col("rival").isNull() | (F.struct(*ARRIVAL) > F.col("rival"))
+        winners = checkpointed(contested.filter(wins).drop("rival"))
+        self.current.add(winners.withColumn("batch", F.lit(batch_id)))
+        self._update(_Changes(batch_id, months, winners, stored))
 
     @abstractmethod
-    def _update(self, months: Set[int]) -> None:
-        """Update the report after the readings of ``months`` (as month numbers) have changed."""
+    def _update(self, changes: _Changes) -> None:
+        """Update the report. A batch that runs again brings the same changes again."""
 
 
 class Leaderboard(CurrentReadingsJob):
-    """Each month's best operators per service. When a leader is corrected down, another moves in."""
+    """Each month's best operators per service.
+
+    New readings only have to beat the leaders. A market is read again only when one of its leaders is
+    corrected down, so that another can move in.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, places: int = 10):
-        super().__init__(spark, location)
-        self.places, self.leaders = places, self._table(_LEADERS)
+    def __init__(self, spark: SparkSession, location: str, places: int = 10, **settings: int):
+        super().__init__(spark, location, **settings)
+        self.places, self.leaders = places, self.table(_LEADERS)
 
-    def _update(self, months: Set[int]) -> None:
-        untouched = self.leaders.read().filter(~_in_months(months))
-        self.leaders.rewrite(untouched.unionByName(first_places(self._readings(months), self.places)))
+    def _update(self, changes: _Changes) -> None:
+        leaders, figures = self.leaders.read().drop("place"), changes.winners.select(*GRAIN, "value")
+        corrected = leaders.join(figures.withColumnRenamed("value", "now"), list(GRAIN))
+        shaken = broadcast_if_small(corrected.filter("now < value").select(*MARKET).distinct())
+        stored = changes.stored.filter(_in_months(_months_of(shaken))).join(shaken, list(MARKET), "left_semi")
+        contenders = leaders.join(shaken, list(MARKET), "left_anti").unionByName(latest_per_key(stored).drop(*ARRIVAL))
+        unchanged = contenders.join(figures, list(GRAIN), "left_anti")
+        self.leaders.rewrite(first_places(unchanged.unionByName(figures), self.places))
 
     def result(self) -> DataFrame:
         return self.leaders.read()
 
 
+def _alert_states(versions: DataFrame) -> DataFrame:
+    state = F.max_by(F.struct("previous_value", "value", "drop_points", "withdrawn"), "batch").alias("state")
+    return pick_per_key(versions, GRAIN, state).select(*GRAIN, "state.*")
+
+
 class DropAlerts(CurrentReadingsJob):
     """Alerts for figures at least ``points`` below the month before.
 
     An alert that a correction clears stays in the table, marked as withdrawn.
     """
 
-    def __init__(self, spark: SparkSession, location: str, points: int = 10):
-        super().__init__(spark, location)
-        self.points, self.alerts = points, self._table(_ALERTS)
+    def __init__(self, spark: SparkSession, location: str, points: int = 10, **settings: int):
+        super().__init__(spark, location, **settings)
+        self.points, self.alerts = points, self.table(_ALERTS)
 
-    def _update(self, months: Set[int]) -> None:
-        affected = _widened(months, 1)
+    def _update(self, changes: _Changes) -> None:
+        affected = _widened(changes.months, 1)
+        in_years = F.col("year").isin(sorted({month // 12 for month in affected}))
+        if self.compacts(changes.batch_id):
+            states = _alert_states(written_before(self.alerts, changes.batch_id).filter(in_years))
+            self.alerts.rewrite(states.withColumns({"batch": F.lit(changes.batch_id - 1), "year": F.year("period")}))
+
+        this_and_next = F.explode(F.array("period", F.add_months("period", 1))).alias("period")
+        keys = broadcast_if_small(changes.winners.select(this_and_next, *SERIES))
         raised = (
-            entity_changes(self._readings(_widened(affected, -1)), SERIES)
-            .withColumn("drop_points", F.col("previous_value") - F.col("value"))
-            .withColumns({"withdrawn": F.lit(False), "year": F.year("period")})
-            .filter(_in_months(affected) & (F.col("previous_period") == F.add_months("period", -1)))
-            .filter(F.col("drop_points") >= self.points)
-            .select(*_ALERTS.columns)
-        )
-        # Every stored alert of these months is withdrawn, unless it is raised again.
-        stored = (
-            self.alerts.read()
-            .filter(F.col("year").isin(sorted({month // 12 for month in affected})))
-            .withColumn("withdrawn", F.col("withdrawn") | _in_months(affected))
+            entity_changes(changes.applied_to(changes.before(SERIES, _widened(affected, -1))), SERIES)
+            .withColumns({"drop_points": F.col("previous_value") - F.col("value"), "withdrawn": F.lit(False)})
+            .filter((F.col("previous_period") == F.add_months("period", -1)) & (F.col("drop_points") >= self.points))
+            .join(keys, list(GRAIN), "left_semi")
         )
-        merged = stored.unionByName(raised).groupBy(*GRAIN).agg(F.min_by(F.struct("*"), "withdrawn").alias("alert"))
-        self.alerts.rewrite(merged.select("alert.*"))
+        # Every open alert of these keys is withdrawn, unless it is raised again.
+        stored = written_before(self.alerts, changes.batch_id).filter(in_years).join(keys, list(GRAIN), "left_semi")
+        cleared = _alert_states(stored).filter("NOT withdrawn").withColumn("withdrawn", F.lit(True))
+        both = cleared.unionByName(raised.select(*cleared.columns))
+        states = pick_per_key(both, GRAIN, F.min_by(F.struct("*"), "withdrawn").alias("alert")).select("alert.*")
+        self.alerts.add(states.withColumns({"batch": F.lit(changes.batch_id), "year": F.year("period")}))
+
+    def states(self) -> DataFrame:
+        """Every alert ever raised, and whether it has been ``withdrawn``."""
+        return _alert_states(self.alerts.read())
 
     def result(self) -> DataFrame:
         """The open alerts."""
-        return self.alerts.read().filter(~F.col("withdrawn")).drop("withdrawn", "year")
+        return self.states().filter("NOT withdrawn").drop("withdrawn")
 
 
 class MarketReport(CurrentReadingsJob):
-    """The market report, rebuilt after each batch from one summary row per month."""
+    """The market report, rebuilt after each batch from one row of running totals per month."""
 
-    def __init__(self, spark: SparkSession, location: str, preset: Preset = TELECOM):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, preset: Preset = TELECOM, **settings: int):
+        super().__init__(spark, location, **settings)
         self.entities = preset.named_entities
         columns = (
             column("month", T.StringType(), "As yyyy-MM"),
             column("market_change_pct", T.DoubleType(), "Change of the market's mean, in percent"),
             *(column(name.lower(), T.DoubleType(), "Lead over the market, in points") for name in self.entities),
         )
-        self.months = self._table(_MONTHS)
-        self.report = self._table(TableSpec("market_report", "Operators against the market", columns))
-
-    def _update(self, months: Set[int]) -> None:
-        affected = _widened(months, 1)
-        recent_change = F.col("change").isNotNull() & (F.col("previous_period") >= F.add_months("period", -1))
-        named = F.when(F.col("entity").isin(*self.entities), F.struct(*SERIES, "value"))
-        summaries = (
-            entity_changes(self._readings(_widened(affected, -1)))
-            .filter(_in_months(affected))
-            .groupBy("period")
-            .agg(*market_totals(), F.bool_or(recent_change).alias("has_change"), F.collect_list(named).alias("named"))
-        )
-        self.months.rewrite(self.months.read().filter(~_in_months(affected)).unionByName(summaries))
+        self.months = self.table(_MONTHS)
+        self.report = self.table(TableSpec("market_report", "Operators against the market", columns))
+
+    def _update(self, changes: _Changes) -> None:
+        if not has_taken_in(self.months, changes.batch_id):
+            self.months.rewrite(self._moved_totals(changes).withColumn("batch", F.lit(changes.batch_id)))
         self.report.overwrite(self._build_report())
 
+    def _moved_totals(self, changes: _Changes) -> DataFrame:
+        """The totals with what the batch's operators used to add taken out, and what they add now put in."""
+        affected = _widened(changes.months, 1)
+        before = checkpointed(changes.before(["entity"], _widened(affected, -1)))
+        is_recent = F.col("change").isNotNull() & (F.col("previous_period") >= F.add_months("period", -1))
+        shares = self.months.read().select("period", "facts", "total", "changes")
+        for readings, sign in ((before, -1), (changes.applied_to(before), 1)):
+            steps = entity_changes(readings).filter(_in_months(affected))
+            shares = shares.union(steps.select("period", F.lit(sign), sign * steps.value, sign * is_recent.cast("int")))
+        totals = shares.groupBy("period").agg(*(F.sum(name).alias(name) for name in shares.columns[1:]))
+
+        changed = changes.winners.filter(F.col("entity").isin(*self.entities)).select(*GRAIN, "value")
+        others = self.months.read().select("period", F.inline("named")).join(changed, list(GRAIN), "left_anti")
+        named = F.collect_list(F.struct(*SERIES, "value")).alias("named")
+        return totals.join(others.unionByName(changed).groupBy("period").agg(named), "period", "left")
+
     def _build_report(self) -> DataFrame:
         months = self.months.read()
         market = with_market_change(months.drop("named")).dropna(subset="market_change")
         named = months.select("period", F.inline("named"))
         best = entity_changes(named).groupBy("period").agg(best_changes(self.entities))
         # A month can owe its only change to a reading from long ago. That is rare, and only then is history read.
-        doubtful = _months_of(market.filter(~F.col("has_change")))
-        shown = F.col("has_change") | _in_months(self._months_with_a_change(doubtful))
+        doubtful = _months_of(market.filter("changes = 0"))
+        shown = (F.col("changes") > 0) | _in_months(self._months_with_a_change(doubtful))
         return report_columns(market.filter(shown).join(best, "period", "left"), self.entities)
 
     def _months_with_a_change(self, months: Set[int]) -> set[int]:
         if not months:
             return set()
-        histories = self.current.read().join(self._readings(months), "entity", "left_semi")
-        return _months_of(entity_changes(histories).filter(_in_months(months)).dropna(subset="change"))
+        histories = self.current.read().join(self.current.read().filter(_in_months(months)), "entity", "left_semi")
+        return _months_of(entity_changes(latest_per_key(histories)).filter(_in_months(months)).dropna(subset="change"))
 
     def result(self) -> DataFrame:
         return self.report.read().orderBy("month")

@@ -15,13 +15,14 @@ from kpimart.models.market_index import adjusted_market_index
 from kpimart.models.outlook import backtest_drop_risk, backtest_forecast
 from kpimart.models.peers import nearest_peers
 from kpimart.models.segments import segment_series
-from kpimart.models.successor import scale_links, unify_series
+from kpimart.models.successor import current_figures, scale_links, unify_series
 from kpimart.operators.sheet_audit import approx_entity_counts
+from kpimart.operators.star import build_star
 from kpimart.operators.summaries import approx_percentile_ranks, approx_quantiles
 from kpimart.queries import modelling
 from kpimart.schema import GRAIN, VALUE_TYPE
-from kpimart.sources.tables import read_star, read_table
-from tests.builders import facts, month
+from kpimart.sources.tables import SCHEMAS, read_star, read_table
+from tests.builders import facts, frame, month
 from tests.compare import assert_rows
 
 YEAR = [f"2019-{number:02d}" for number in range(1, 13)]
@@ -86,6 +87,17 @@ def test_peers_of_a_large_service_are_mostly_the_nearest(spark):
     assert np.mean(found.distance <= fifth[found.entity] + 1e-9) >= 0.95
 
 
+def test_peers_query_meets_its_bound_on_a_service_of_thousands(spark, tmp_path):
+    values = np.around(np.random.default_rng(2).normal(80, 5, (6000, 12)), 2)
+    star = build_star(profiles_as_facts(spark, {("SCM", str(number)): row for number, row in enumerate(values)}))
+    for name, table in star.tables.items():
+        table.write.parquet(f"{tmp_path}/mart_{name}.parquet")
+    found = modelling.nearest_peers(spark, str(tmp_path)).toPandas().astype({"entity": int})
+
+    fifth = np.array([np.partition(np.linalg.norm(values - own, axis=1), 5)[5] for own in values])
+    assert len(found) == 5 * len(values) and np.mean(found.distance <= fifth[found.entity] + 1e-9) >= 0.9
+
+
 def test_forecast_beats_repeating_the_last_figure_without_looking_ahead(spark, medium_dir):
     honest = modelling.next_month_forecast(spark, medium_dir)
     result = honest.toPandas().astype({"actual": float, "baseline": float})
@@ -195,3 +207,24 @@ def test_successor_continues_the_old_scale(spark):
     ]
     expected += [(month(YEAR[0]), "SMP", "newcomer", 60.0, "successor"), (month(YEAR[0]), "TV", "a", None, "successor")]
     assert_rows(unify_series(legacy, successor).drop("published_value"), expected)
+
+
+def test_the_last_usable_revision_is_the_current_successor_figure(spark):
+    revisions = [("STFC", "OI", 70.0), ("STF", "OI", 100.0), ("STFC", "OI", 100.1), ("STFC", "OI", float("nan"))]
+    revisions += [("SMP", "", 0.0), ("SMP", None, 5.0), ("SMP", "x" * 101, 5.0)]
+    rows = [(number, month("2019-01"), *revision) for number, revision in enumerate(revisions)]
+    current = current_figures(frame(spark, SCHEMAS["successor_figures"], rows * 2))
+    assert_rows(current.drop("period"), [("STF", "OI", 100.0), ("SMP", "", 0.0)])
+
+
+def test_the_unified_history_keeps_the_whole_mart_and_recovers_held_out_months(spark, medium_dir):
+    stored = read_star(spark, medium_dir).valued_facts().select(*GRAIN, F.col("value").cast("double"))
+    unified = modelling.successor_series_unification(spark, medium_dir)
+    assert_rows(unified.filter("source = 'legacy'").select(*GRAIN, "value"), stored)
+
+    figures = current_figures(read_table(spark, medium_dir, "successor_figures"))
+    blind = unify_series(stored.filter("period <= '2019-06-01'"), figures).filter("source = 'successor'")
+    compared = blind.join(stored.withColumnRenamed("value", "truth"), list(GRAIN))
+    rows = compared.filter("truth BETWEEN 2 AND 100 AND published_value >= 2").toPandas()
+    linked, unlinked = ((rows[name] - rows.truth).groupby(rows.service).mean() for name in ("value", "published_value"))
+    assert len(linked) == 3 and (linked.abs() < 1).all() and (unlinked.abs() > 3).all()

@@ -4,13 +4,15 @@ import random
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from kpimart.operators import wide
 from kpimart.operators.groups import broadcast_if_small, join_summary
 from kpimart.operators.numbering import number_rows
-from kpimart.operators.ranking import monthly_ranking
+from kpimart.operators.ranking import monthly_ranking, with_ranks
 from kpimart.queries import expected_sql, loads, market, rankings, series, sheets
+from kpimart.schema import MARKET
 from kpimart.sources.tables import read_wide_tables
 from tests.builders import frame
 from tests.compare import assert_matches_sql, assert_rows
@@ -18,8 +20,9 @@ from tests.compare import assert_matches_sql, assert_rows
 
 @pytest.fixture
 def as_if_large(configure):
-    """Nothing is small enough to broadcast unasked, and a few kilobytes count as a hot partition."""
+    """Spark's default handling of skew, where nothing is broadcast unasked and a few kilobytes are a hot partition."""
     configure({
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -47,6 +50,7 @@ def test_numbering_is_dense_across_partitions(spark, many_partitions):
     (loads.reading_history, 90),
     (loads.star_dimensions, 8),
     (loads.fact_keys, 8),
+    (rankings.monthly_ranking, 90),
 ])
 def test_cutting_keys_into_chunks_changes_nothing(spark, odd_dir, many_partitions, configure, query, partitions):
     configure({"spark.sql.shuffle.partitions": str(partitions)})
@@ -59,14 +63,28 @@ def test_filling_down_crosses_blocks(spark, odd_dir, block_rows):
     assert_matches_sql(filled, expected_sql(sheets.fill_down_entities), odd_dir)
 
 
-def test_a_much_tied_value_is_split_when_ranking(spark, as_if_large):
-    one_market = spark.range(60_000).selectExpr(
+@pytest.fixture
+def one_market(spark) -> DataFrame:
+    """A single month and service, with a third of its values tied."""
+    return spark.range(60_000).selectExpr(
         "date_from_unix_date(int(id div 60000)) AS period",
         "'SCM' AS service",
         "md5(string(id)) AS entity",
-        "CAST(if(id < 20000, 100, id / 1000) AS decimal(10, 4)) AS value",
+        "CAST(if(id < 20000, 40, id / 1000) AS decimal(10, 4)) AS value",
     )
-    assert "skew=true" in final_plan_of(monthly_ranking(one_market))
+
+
+def test_a_much_tied_value_is_split_when_ranks_are_joined_back(one_market, as_if_large):
+    assert "skew=true" in final_plan_of(with_ranks(one_market, MARKET, {"rank": "value"}))
+
+
+def test_the_ranking_shuffles_once_and_spreads_a_much_tied_value(one_market, as_if_large):
+    ranking = monthly_ranking(one_market)
+    assert final_plan_of(ranking).count("Exchange") == 1
+    assert max(size for _, size in ranking.groupBy(F.spark_partition_id()).count().collect()) < 12_000
+    standing = Window.partitionBy(*MARKET).orderBy(F.desc("value"))
+    plain = one_market.select("entity", F.rank().over(standing).alias("rank"))
+    assert ranking.select("entity", "rank").collect() == plain.orderBy("rank", "entity").collect()
 
 
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, as_if_large):

@@ -8,14 +8,18 @@ import pytest
 
 from kpimart.operators import wide
 from kpimart.operators.cells import to_observations
+from kpimart.operators.intake import ingest_report
 from kpimart.plans.transform import transform_archive, transform_wide
+from kpimart.plans.workbooks import load_files
 from kpimart.preset import TELECOM
 from kpimart.schema import GRAIN
 from kpimart.sources.fetch import fetch_file
 from kpimart.sources.files import scan_folders
 from kpimart.sources.tables import SCHEMAS
 from kpimart.sources.workbooks import data_cells, decode_workbooks
-from tests.builders import TARGET, document, frame, month, row, zipped
+from kpimart.storage.mart import Mart
+from kpimart.streaming.ingest import FolderIngest, clock
+from tests.builders import TARGET, Xml, cell, document, frame, month, row, workbook, zipped
 from tests.compare import assert_rows
 
 SHEET = "file_name string, row_no int, entity string, metric string, jan_15 double, fev_15 string, mar_15 double"
@@ -40,6 +44,46 @@ def test_only_a_whole_download_replaces_the_old_file(tmp_path, monkeypatch, answ
     assert (tmp_path / "SMP2015.ods").read_bytes() == content
 
 
+def test_a_failed_write_is_reported_instead_of_raised(tmp_path):
+    (tmp_path / "SMP2015.ods").write_bytes(b"new")
+    assert fetch_file(str(tmp_path), "SMP2015.ods", str(tmp_path / "no folder"))["status"] == "failed"
+
+
+def test_no_workbook_is_lost_and_none_stops_the_rest(spark, tmp_path):
+    # The first two are deliberately hostile: a few bytes ask for a petabyte of spaces and two billion headers.
+    spaces = '<text:p><text:s text:c="999999999999999"/></text:p>'
+    endless = Xml(f'<table:table-cell office:value-type="string">{spaces}</table:table-cell>')
+    landed = {
+        "SMP2013.ods": workbook(["jan/13"], row(endless, TARGET, 1)),
+        "SMP2014.ods": workbook(["jan/14", cell("Unused", repeated=2_000_000_000)], row("OI", TARGET, 2)),
+        "SMP2015.ods": workbook(["jan/15"], row("OI", TARGET, 3)),
+        "SMP2016.ods": b"",
+        "_SMP2017.ods": workbook(["jan/17"], row("OI", TARGET, 4)),
+        ".SMP:2018.ods": workbook(["jan/18"], row("OI", TARGET, 5)),
+    }
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, content in landed.items():
+        (landing / name).write_bytes(content)
+    values, unreadable = [(2,), (3,), (4,), (5,)], [("landing/SMP2013.ods",), ("landing/SMP2016.ods",)]
+
+    mart = Mart(spark, str(tmp_path / "mart"))
+    assert load_files(mart, scan_folders(spark, str(landing))).problems == {"unreadable": 2}
+    assert_rows(mart.read().facts().select("value"), values)
+    assert_rows(spark.read.parquet(f"{mart.location}/quarantine/workbooks").select("path"), unreadable)
+
+    stream = FolderIngest(spark, str(tmp_path / "stream"), str(landing))
+    assert_rows(stream.catch_up(clock(spark)).selectExpr("int(value)"), values)
+    assert_rows(spark.read.parquet(f"{stream.location}/quarantine").select("path"), unreadable)
+
+
+def test_the_ingest_report_counts_runs_without_making_cells(spark):
+    content = workbook(["jan/15"], row("OI", TARGET, cell(1, repeated=10**9), repeated=10**9))
+    decoded = decode_workbooks(frame(spark, "path string, content binary", [("in/a.ods", content)]), metrics=())
+    assert decoded.count() == 1
+    assert_rows(ingest_report(decoded).select("status", "data_rows", "data_columns"), [("read", 10**9, 10**9 + 2)])
+
+
 def test_subfolders_are_left_alone_even_if_named_like_partitions(spark, tmp_path):
     for name in ("in/a.ods", "in/year=2015/b.ods", "in/old/in/c.ods"):
         (tmp_path / name).parent.mkdir(parents=True)

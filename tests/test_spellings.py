@@ -46,8 +46,11 @@ def test_split_series_are_joined_under_the_first_spelling(spark):
     entities = frame(spark, SCHEMAS["mart_entity"], [(5, "oi"), (3, "OI"), (9, "OI "), (1, "TIM")])
     rows = [(1, "OI", 1), (1, "oi", 2), (2, "OI", None), (2, "OI ", 3), (3, "oi", 4), (3, "TIM", None)]
     split = facts(spark, [(f"2015-0{number}", "SMP", *rest) for number, *rest in rows]).join(entities, "entity")
-    merged = merge_aliases(split, alias_clusters(entities)).selectExpr("month(period)", "entity", "value", "spellings")
-    assert_rows(merged, [(1, "OI", 1, 2), (2, "OI", 3, 2), (3, "OI", 4, 1), (3, "TIM", None, 1)])
+    merged = merge_aliases(split, alias_clusters(entities))
+    assert_rows(
+        merged.selectExpr("month(period)", "entity", "value", "spellings", "disagreement"),
+        [(1, "OI", 1, 2, 1), (2, "OI", 3, 2, 0), (3, "OI", 4, 1, 0), (3, "TIM", None, 1, None)],
+    )
 
 
 def test_long_chains_and_large_stars_are_one_component_each(spark):

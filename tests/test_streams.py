@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from kpimart.queries import expected_sql, streams
-from kpimart.sources.files import watch_folder
 from kpimart.sources.tables import SCHEMAS, stream_table
-from kpimart.streaming.ingest import MartUpsert, WorkbookIngest
+from kpimart.storage.mart import Mart
+from kpimart.storage.views import read_ranking_view, register_views
+from kpimart.streaming.ingest import FolderIngest, MartUpsert, clock
 from kpimart.streaming.monitors import ArrivalMonitor, ReportingSpells
 from kpimart.streaming.reports import DropAlerts, Leaderboard, MarketReport
 from tests.builders import TARGET, arrow_table, reading, row, workbook
@@ -51,7 +52,54 @@ def test_shuffled_batches_and_a_stop_change_nothing(feed, job, query, stop):
     feed.run(job, *rows[:800])
     with stopped_while_writing(stop):
         feed.run(job, *rows[800:-5])
-    assert_matches_sql(feed.run(job, *rows[-5:]), expected_sql(query), feed.folder)
+    assert_matches_sql(feed.run(job, *rows[-5:], compact_every=2), expected_sql(query), feed.folder)
+
+
+@pytest.mark.parametrize(("job", "query"), [
+    (MartUpsert, streams.stream_mart_upsert),
+    (MarketReport, streams.stream_market_report),
+    (Leaderboard, streams.stream_leaderboard),
+    (DropAlerts, streams.stream_drop_alerts),
+])
+def test_a_correction_writes_a_few_rows_however_large_its_month_and_however_often_it_runs(feed, job, query):
+    class RunsCorrectionsTwice(job):
+        def apply(self, batch, batch_id):
+            for _ in range(1 + batch_id):
+                super().apply(batch, batch_id)
+
+    def files() -> set[Path]:
+        return set(Path(feed.location).rglob("*.parquet"))
+
+    levels = {"2019-01": 90.0, "2019-02": 50.0}
+    keys = [(period, "SMP", str(n), level + n / 1000) for period, level in levels.items() for n in range(3000)]
+    feed.run(job, *(reading(number, *key, day=1) for number, key in enumerate(keys)))
+    before = files()
+    result = feed.run(RunsCorrectionsTwice, reading(-1, "2019-01", "SMP", "2999", 70.0, day=2))
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in files() - before) <= 50
+    assert_matches_sql(result, expected_sql(query), feed.folder)
+
+
+def test_compaction_drops_superseded_facts_and_sql_never_sees_them(spark, feed):
+    for number in range(2):
+        feed.run(MartUpsert, reading(number, "2019-01", "SMP", "OI", float(number), day=number))
+    mart = Mart.existing(spark, feed.location, "followed_feed")
+    register_views(mart)
+    assert mart.tables["fact"].read().count() == 2
+    assert_rows(read_ranking_view(mart), [("2019-01", "SMP", "OI", 1, 1)])
+
+    feed.run(MartUpsert, reading(2, "2019-01", "SMP", "OI", 2.0, day=2), compact_every=2)
+    assert_rows(mart.tables["fact"].read().select("fact_id", "value"), [(1, 2)])
+
+
+@pytest.mark.parametrize("job", [ArrivalMonitor, ReportingSpells])
+def test_a_repeat_a_year_late_counts_once_from_the_ids_of_its_own_day(feed, job):
+    first = reading(1, "2019-12", "SMP", "OI", 1.0, day=0)
+    feed.run(job, first, reading(2, "2020-12", "SMP", "OI", 1.0, day=370))
+    assert not list(Path(feed.location).glob("progress/state"))
+    # The ids of the other day are spoiled on purpose, so that reading them would fail.
+    (other_day,) = Path(feed.location).glob("seen/month=2021-01-01/*.parquet")
+    other_day.write_bytes(b"not Parquet")
+    assert_rows(feed.run(job, first).select("readings"), [(1,), (1,)])
 
 
 def test_ids_never_change_and_an_older_reading_never_wins(spark, feed):
@@ -73,7 +121,7 @@ def test_correcting_the_month_before_withdraws_the_only_alert(spark, feed):
     fall = reading(1, "2018-12", "SMP", "OI", 90.0, day=1), reading(2, "2019-01", "SMP", "OI", 80.0, day=1)
     assert_rows(feed.run(DropAlerts, *fall).select("drop_points"), [(10,)])
     assert feed.run(DropAlerts, reading(3, "2018-12", "SMP", "OI", 89.9999, day=2)).isEmpty()
-    assert_rows(DropAlerts(spark, feed.location).alerts.read().select("entity", "withdrawn"), [("OI", True)])
+    assert_rows(DropAlerts(spark, feed.location).states().select("entity", "withdrawn"), [("OI", True)])
 
 
 def test_an_outsider_replaces_a_corrected_leader(feed):
@@ -107,7 +155,7 @@ def test_a_late_reading_joins_two_spells(feed):
 
 
 def test_each_landed_workbook_counts_once_despite_a_stop(spark, tmp_path):
-    class StoppedAfterWriting(WorkbookIngest):
+    class StoppedAfterWriting(FolderIngest):
         def apply(self, batch, batch_id):
             super().apply(batch, batch_id)
             raise RuntimeError("stopped on purpose")
@@ -116,11 +164,11 @@ def test_each_landed_workbook_counts_once_despite_a_stop(spark, tmp_path):
     landing.mkdir()
     (landing / "SMP2015.ods").write_bytes(workbook(["jan/15", "Total"], row("OI", TARGET, 1, 1)))
     with pytest.raises(Exception, match="stopped on purpose"):
-        StoppedAfterWriting(spark, location).catch_up(watch_folder(spark, str(landing)))
+        StoppedAfterWriting(spark, location, str(landing)).catch_up(clock(spark))
 
     (landing / "SMP2016.ods").write_bytes(workbook(["jan/16"], row("OI", TARGET, 2)))
     (landing / "SMP2017.ods").write_bytes(b"made up for the test: not a zip")
-    observations = WorkbookIngest(spark, location).catch_up(watch_folder(spark, str(landing)))
+    observations = FolderIngest(spark, location, str(landing)).catch_up(clock(spark))
     assert_rows(observations.select("path", "value"), [("landing/SMP2015.ods", 1.0), ("landing/SMP2016.ods", 2.0)])
     quarantine = spark.read.parquet(f"{location}/quarantine").select("path", "reason")
     assert_rows(quarantine, [("landing/SMP2015.ods", "bad_label"), ("landing/SMP2017.ods", "unreadable")])

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from kpimart.operators.market import relative_performance
+from kpimart.preset import TELECOM
 from kpimart.queries import streams, workbooks
 from tests.builders import facts
 from tests.compare import assert_rows
@@ -109,3 +110,20 @@ def test_market_report_from_workbooks_equals_the_operator(spark, small_dir):
     report = workbooks.workbooks_to_market_report(spark, small_dir).collect()
     assert_rows(report, relative_performance(loaded))
     assert report and report == sorted(report, key=lambda line: line.month)
+
+
+def test_the_database_holds_every_fact_with_both_reports(spark, odd_dir):
+    found = sorted(observations(odd_dir, "landing"), key=lambda cell: cell.key)
+    rows = [(f"{cell.period:%Y-%m}", cell.service, cell.entity, cell.stored) for cell in found]
+    market = {line.month: line for line in relative_performance(facts(spark, rows)).collect()}
+    expected = [
+        (
+            month, service, entity, value,
+            1 + sum(other[:2] == (month, service) and other[3] > value for other in rows),
+            market[month].market_change_pct if month in market else None,
+            market[month][entity.lower()] if month in market and entity in TELECOM.named_entities else None,
+            fact_id,
+        )
+        for fact_id, (month, service, entity, value) in enumerate(rows, start=1)
+    ]
+    assert_rows(workbooks.workbooks_to_database(spark, odd_dir), expected)
