@@ -3,7 +3,7 @@
 Equal sets are first reduced to one class. Classes that may be similar meet in blocks, and a block
 too large for one task is cut into tiles. Each task builds the signature trees of two tiles and
 descends them together. It returns a row per set and never the pairs, of which a group of near
-copies has quadratically many.
+copies has quadratically many. The tiles of a large group whose links are already known do not meet.
 """
 
 from collections.abc import Iterable, Iterator
@@ -50,7 +50,8 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 def _join_two_tiles(rows: Iterable[dict], anchor: int, left: int, right: int, percent: int) -> Iterator[dict]:
     """For each set with links here: its id, the lowest id that they lead to, and how many documents they reach."""
     members = sorted({row["digest"]: row for row in rows}.values(), key=itemgetter("doc_id"))
-    tiles, sizes, copies = np.array([itemgetter("tile", "n_shingles", "copies")(row) for row in members]).T
+    numbers = itemgetter("tile", "n_shingles", "copies", "group")
+    tiles, sizes, copies, groups = np.array([numbers(row) for row in members]).T
     by_size = np.argsort(sizes, kind="stable")
     sides = {tile: by_size[tiles[by_size] == tile] for tile in (left, right)}
     if not all(map(len, sides.values())):
@@ -65,9 +66,9 @@ def _join_two_tiles(rows: Iterable[dict], anchor: int, left: int, right: int, pe
     for in_left, in_right in similar_leaves(trees[left], trees[right], percent):
         a, b = sides[left][in_left], sides[right][in_right]
         _unite(roots, a, b)
-        first_meeting = ~(earlier[a] & earlier[b]).any(axis=1)
-        np.add.at(n_links, a, copies[b] * first_meeting)
-        np.add.at(n_links, b, copies[a] * first_meeting)
+        is_news = (groups[a] != groups[b]) & ~(earlier[a] & earlier[b]).any(axis=1)
+        np.add.at(n_links, a, copies[b] * is_news)
+        np.add.at(n_links, b, copies[a] * is_news)
     for row, root, count in zip(members, roots.tolist(), n_links.tolist()):
         if count or members[root] is not row:
             yield {"digest": row["digest"], "a": row["doc_id"], "b": members[root]["doc_id"], "n_links": count}
@@ -85,7 +86,7 @@ def _join_tiles(members: DataFrame, sets: DataFrame, partners: Column, percent:
     """Send each member's set to the meetings of its ``tile`` with the tiles in ``partners``, and join there."""
     sent = members.join(sets, ["doc_id", "digest"]).withColumn("partner", F.explode(partners)).select(
         "anchor", F.least("tile", "partner").alias("left"), F.greatest("tile", "partner").alias("right"),
-        "tile", "doc_id", "digest", "n_shingles", "copies", "anchors", "shingles",
+        "tile", "doc_id", "digest", "n_shingles", "copies", "group", "anchors", "shingles",
     )
     meetings = sent.repartition("anchor", "left", "right").sortWithinPartitions("anchor", "left", "right")
     join = partial(_join_sorted_tiles, percent=percent)
@@ -106,40 +107,85 @@ def _tiles_below(n_tiles: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), n_tiles - 1)
 
 
+def _join_outsiders(members: DataFrame, sets: DataFrame, percent: int, tile_bits: int) -> DataFrame:
+    """Join each block, except that the sets of its largest ``group`` do not meet each other."""
+    sizes = members.filter("n_tiles > 1").groupBy("anchor", "group").count()
+    mains = sizes.groupBy("anchor").agg(F.max(F.struct("count", "group"))["group"].alias("main"))
+    placed = members.join(broadcast_if_small(mains), "anchor", "left")
+    outside = ~F.col("group").eqNullSafe(F.col("main"))
+    tiling = placed.groupBy("anchor").agg(
+        _tiles_for(outside, tile_bits).alias("n_outer"), _tiles_for(~outside, tile_bits).alias("n_inner")
+    )
+    retiled = placed.join(broadcast_if_small(tiling.filter("n_outer > 0")), "anchor").withColumn(
+        "tile", F.when(outside, _tile_among("n_outer")).otherwise(F.col("n_outer") + _tile_among("n_inner"))
+    )
+    partners = _tiles_below(F.col("n_outer") + F.when(outside, F.col("n_inner")).otherwise(0))
+    return _join_tiles(retiled, sets, partners, percent)
+
+
+def _core_of(tile: pa.Table) -> pa.Table:
+    tokens, holders = np.unique_counts(np.frombuffer(b"".join(tile["shingles"].to_pylist()), np.uint64))
+    return pa.table({"anchor": tile["anchor"][:1], "core": [tokens[2 * holders > len(tile)].tobytes()]})
+
+
+def _near_their_cores(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The sets that use at most half of the difference that a link allows, so that any two of them are linked."""
+
+    def is_near(shingles: pa.Scalar, core: pa.Scalar) -> bool:
+        own, shared = (np.frombuffer(tokens.as_py(), np.uint64) for tokens in (shingles, core))
+        overlap = len(np.intersect1d(own, shared, assume_unique=True))
+        return 2 * (100 * (len(shared) - overlap) + percent * (len(own) - overlap)) <= (100 - percent) * len(shared)
+
+    for batch in batches:
+        yield batch.filter(list(map(is_near, batch["shingles"], batch["core"]))).drop_columns("shingles")
+
+
+def _cliques(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links, in the form that tiles return, among the sets that lie close around the core of a large block.
+
+    A core is the shingles that most sets of one tile have. It only proposes: every set is measured against it.
+    """
+    largest = F.max(F.struct("n_sets", "anchor", "tile")).alias("home")
+    homes = members.filter("n_tiles > 1").groupBy("doc_id", "digest", "copies").agg(largest).select("*", "home.*")
+    housed = homes.join(sets, ["doc_id", "digest"])
+    samples = housed.filter("tile = 0").select("anchor", "shingles").distinct()
+    cores = samples.groupBy("anchor").applyInArrow(_core_of, "anchor long, core binary")
+    measured = join_summary(housed, cores, ["anchor"]).select("doc_id", "digest", "copies", "shingles", "core")
+    near = checkpointed(
+        measured.mapInArrow(partial(_near_their_cores, percent=percent), measured.drop("shingles").schema)
+        .withColumn("core", F.xxhash64("core")).distinct()
+    )
+    totals = near.groupBy("core").agg(F.min("doc_id").alias("b"), F.sum("copies").alias("total"))
+    n_links = (F.col("total") - F.col("copies")).alias("n_links")
+    return near.join(broadcast_if_small(totals), "core").select("digest", F.col("doc_id").alias("a"), "b", n_links)
+
+
+def _grouped(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    return members.join(groups, key, "left").withColumn("group", F.coalesce("group", "doc_id"))
+
+
+def _count_links(members: DataFrame, sets: DataFrame, percent: int, tile_bits: int) -> DataFrame:
+    """Every link, counted once. Those within a clique follow from its size, and the trees find all others."""
+    cliques = _cliques(members, sets, percent)
+    grouped = checkpointed(_grouped(members, cliques.select("digest", F.col("b").alias("group")), "digest"))
+    return _join_outsiders(grouped, sets, percent, tile_bits).union(cliques)
+
+
 def _connect(members: DataFrame, sets: DataFrame, percent: int, tile_bits: int) -> DataFrame:
     """The components, without the meetings that could only confirm them.
 
-    A block's tiles first meet along a binary tree, which connects a group of near copies in linear
-    time. Only the sets left outside the block's largest component then meet all the others.
+    A block's tiles first meet along a binary tree, which connects even a loose group of near copies in
+    linear time. Only the sets left outside the block's largest component then meet all the others.
     """
     tile = F.col("tile")
     kin = F.array_distinct(F.array(tile, F.shiftright(tile, 1), 2 * tile, 2 * tile + 1))
-    near = _join_tiles(members, sets, F.filter(kin, lambda other: other < F.col("n_tiles")), percent)
-    roots = connected_components(near)
-
-    labelled = checkpointed(
-        members.filter("n_tiles > 1").drop("tile", "n_tiles")
-        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("root", F.coalesce("root", "doc_id"))
-    )
-    sizes = labelled.groupBy("anchor", "root").count()
-    divided = checkpointed(
-        sizes.groupBy("anchor").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("parts"))
-        .filter("parts > 1")
-    )
-    if divided.isEmpty():
+    partners = F.filter(kin, lambda other: other < F.col("n_tiles"))
+    roots = connected_components(_join_tiles(members.withColumn("group", F.col("doc_id")), sets, partners, percent))
+    unfinished = members.filter("n_tiles > 2")
+    if unfinished.isEmpty():
         return roots
-
-    outside = F.col("root") != F.col("main")
-    placed = labelled.join(divided, "anchor")
-    tiling = placed.groupBy("anchor").agg(
-        _tiles_for(outside, tile_bits).alias("n_outer"), _tiles_for(~outside, tile_bits).alias("n_inner")
-    )
-    retiled = join_summary(placed, tiling, ["anchor"]).withColumn(
-        "tile", F.when(outside, _tile_among("n_outer")).otherwise(F.col("n_outer") + _tile_among("n_inner"))
-    )
-    partners = _tiles_below(F.col("n_outer") + F.when(outside, F.col("n_inner")).otherwise(0))
-    return connected_components(_join_tiles(retiled, sets, partners, percent).select("a", "b").union(roots))
+    grouped = checkpointed(_grouped(unfinished, roots.toDF("doc_id", "group"), "doc_id"))
+    return connected_components(_join_outsiders(grouped, sets, percent, tile_bits).select("a", "b").union(roots))
 
 
 def jaccard_join(
@@ -152,8 +198,9 @@ def jaccard_join(
     documents are linked if their Jaccard similarity is ``percent`` or more, exactly equal included.
     ``component_id`` is the lowest id that links lead to, and ``n_links`` counts the linked documents.
 
-    Counting has to look at every link between different sets, though in tasks of bounded size. Without
-    ``count_links`` that column is left out, and even a huge group of near copies costs linear time.
+    Exact copies, and near copies that stay close to one original, cost linear time however many they are.
+    For looser groups, counting has to look at every link, though in tasks of bounded size. Without
+    ``count_links`` that column is left out, and links are sought only where they can join two components.
 
     A null, empty or blank text has no shingles and is its own component. A row with a null id is linked
     with nothing and has a null component. A repeated row counts as a copy and gets its own result;
@@ -179,11 +226,12 @@ def jaccard_join(
         })
     )
     wanted = named.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
-    sets = wanted.mapInArrow(partial(_read_sets, width=width), "doc_id long, digest binary, shingles binary")
+    read = partial(_read_sets, width=width)
+    sets = checkpointed(wanted.mapInArrow(read, "doc_id long, digest binary, shingles binary"))
 
     outcome = {"component_id": F.coalesce("root", "doc_id")}
     if count_links:
-        links = _join_tiles(members, sets, _tiles_below(F.col("n_tiles")), percent)
+        links = _count_links(members, sets, percent, tile_bits)
         roots = connected_components(links)
         classes = classes.join(links.groupBy("digest").agg(F.sum("n_links").alias("n_links")), "digest", "left")
         outcome["n_links"] = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kpimart.llm import queries, signature_tree
+from kpimart.llm import jaccard, queries, signature_tree
 from kpimart.llm.jaccard import TILE_BITS, drop_near_copies, jaccard_join
 from kpimart.llm.signature_tree import build_tree, height_for, similar_leaves, token_bitmaps
 from tests.compare import assert_rows
@@ -74,6 +74,14 @@ def test_join_matches_all_pairs(spark, many_partitions, hard_corpus, count_links
     assert_rows(result, [row[:3 + count_links] for row in all_pairs(dict(enumerate(hard_corpus)))])
 
 
+def test_a_tight_group_of_near_copies_is_counted_without_its_tiles_meeting(spark, monkeypatch):
+    sent, join_tiles = [], jaccard._join_tiles
+    monkeypatch.setattr(jaccard, "_join_tiles", lambda rows, *rest: sent.append(rows) or join_tiles(rows, *rest))
+    result = jaccard_join(documents(spark, [f"{prose(0, 100)} copy {n}" for n in range(3000)]), tile_bits=1 << 20)
+    assert_rows(result, [(doc_id, 98, 0, 2999) for doc_id in range(3000)])
+    assert [rows.count() for rows in sent] == [0]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text, near = prose(1, 100), prose(1, 99)
     docs = documents(spark, [text, text, near, text, None, None], [-5, -5, 2, None, 3, 4], digest=[0] * 6, row=[1] * 6)
