@@ -16,7 +16,8 @@ from kpimart.llm.batches import bounds_of
 from kpimart.llm.columns import unwrapped
 from kpimart.llm.packing_plan import plan_packing
 from kpimart.operators.numbering import number_rows
-from kpimart.runtime import checkpointed
+from kpimart.runtime import new_folder
+from kpimart.storage.folders import literal_path
 
 
 def _runs(plan: Counter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -30,6 +31,14 @@ def _runs(plan: Counter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return bounds_of(sizes)[:-1], sequences, offsets
 
 
+def _stored(pieces: DataFrame) -> DataFrame:
+    """Write the pieces once, each with a ``key``. Planning then reads their lengths and leaves their tokens alone."""
+    key, row = F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")
+    keyed, folder = pieces.select(key, "length", "doc_id", "piece", row), new_folder(pieces.sparkSession, "pieces")
+    keyed.write.parquet(folder, compression="zstd")
+    return pieces.sparkSession.read.schema(keyed.schema).parquet(literal_path(folder))
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces (doc_id, piece, length, ...)`` with their ``sequence_id`` and ``offset``, both gapless from 0.
 
@@ -37,10 +46,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     get a place each. No pieces give no sequences. A length that is null or outside 1 to ``capacity`` fits
     nowhere and gets a null place. Columns named like a result are replaced; all others pass through.
     """
-    stored = checkpointed(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")))
-    fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
+    stored = _stored(pieces)
+    fitting = stored.drop("row").filter(F.col("length").between(1, capacity))
     histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in stored.filter(fits).groupBy("length").count().collect():
+    for length, count in fitting.groupBy("length").count().collect():
         histogram[length] = count
     firsts, sequences, offsets = _runs(plan_packing(histogram))
 
@@ -50,10 +59,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         places = [sequences[run] + numbers.to_numpy() - firsts[run], offsets[run]]
         return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
-    numbered = number_rows(stored.filter(fits), ["length", "doc_id", "piece"], "number", after=-1)
-    placed = numbered.select("row", place_of("number").alias("place")).select("row", "place.*")
-    misfits = stored.filter(~fits).select("row")
-    return unwrapped(placed.unionByName(misfits, allowMissingColumns=True), "sequence_id", "offset")
+    numbered = number_rows(fitting, ["length", "doc_id", "piece"], "number", after=-1)
+    places = numbered.select("key", place_of("number").alias("place")).select("key", "place.*")
+    return unwrapped(stored.join(places, "key", "left"), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -123,16 +123,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in the training sequences. The folder defaults to ``TOKENIZER_DIR``."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` with their ``ids`` and a checksum of those. The folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokens.token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return tokens.token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, tokenised and packed into as few sequences of 1,024 tokens as possible."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    return packing.pack(document_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
