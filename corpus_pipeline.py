@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from kpimart.llm.decontamination import drop_contaminated
 from kpimart.llm.jaccard import drop_near_copies
+from kpimart.llm.packing import pack
 from kpimart.llm.pii import mask_pii
 from kpimart.llm.quality_rules import keep_good
-from kpimart.llm.queries import packing_layout, read_table
+from kpimart.llm.queries import SEQUENCE_TOKENS, document_pieces, read_table
 from kpimart.runtime import new_folder, written
 
 
@@ -45,8 +46,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence."""
-    return packing_layout(docs)
+    """Tokenise the documents and give each piece, with its token ``ids``, a place in a training sequence."""
+    return pack(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
