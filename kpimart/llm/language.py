@@ -7,6 +7,7 @@ calibrated on documents that the descent never saw, and so is the score below wh
 
 import string
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -16,22 +17,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpimart.llm.batches import bounds_of, distinct_words, per_slice, ranges, run_sums, utf8_bytes
+from kpimart.llm.batches import bounds_of, distinct_words, per_slice, ranges, run_sums, text_slices, utf8_bytes
 from kpimart.llm.columns import draw, text_or_empty, with_fields
 from kpimart.operators.groups import broadcast_if_small
-from kpimart.runtime import ship_with_tasks
+from kpimart.runtime import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
 LONGEST_SUBWORD = 4
-EXCERPT_CHARS = (12, 40, 160)
+EXCERPT_CHARS = (5, 15, 50, 160)
+LOWEST_THRESHOLD = 0.7
 
 _BUCKET_BITS = 17
 _DIMENSIONS = 16
 _STEPS, _BATCH = 1200, 32
 _EMBEDDING_RATE, _OUTPUT_RATE = 4.0, 0.002
 _CALIBRATION_EVERY = 8
+_AMPLE_SUBWORDS = 4000
 _SLICE_BYTES = 2 << 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -44,10 +47,10 @@ class LanguageModel(NamedTuple):
     output: np.ndarray
     sharpness: float = 1.0
     growth: float = 0.0
-    threshold: float = 0.0
+    threshold: float = LOWEST_THRESHOLD
 
     def probabilities(self, logits: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
-        evidence = np.clip(n_subwords, 1, LONGEST_SUBWORD * max(EXCERPT_CHARS))
+        evidence = np.clip(n_subwords, 1, _AMPLE_SUBWORDS)
         return _softmax(logits * (self.sharpness * evidence**self.growth)[:, None])
 
 
@@ -105,21 +108,36 @@ def _descend(texts: pa.Array, targets: np.ndarray, n_languages: int) -> tuple[np
     return embeddings, output
 
 
-def _calibrated(model: LanguageModel, texts: pa.Array, targets: np.ndarray, precision: float) -> LanguageModel:
-    hidden, counts = _averages(texts, model.embeddings)
-    logits = hidden @ model.output
+def _describe(batches: Iterable[pa.RecordBatch], embeddings: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    wanted = (batch.filter(np.isin(batch["key"].to_numpy(), keys)) for batch in batches)
+    for batch in text_slices(wanted, _SLICE_BYTES):
+        hidden, counts = _averages(batch["text"], embeddings)
+        yield pa.record_batch({"key": batch["key"], "hidden": list(hidden), "count": counts})
+
+
+def _whole_texts(sampled: DataFrame, model: LanguageModel, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_averages`` of the sampled texts with these keys, in that order. The texts stay on the executors."""
+    describe = partial(_describe, embeddings=model.embeddings, keys=keys)
+    found = sampled.mapInArrow(describe, "key long, hidden array<double>, count long").toArrow()
+    ordered = found.take(pc.index_in(pa.array(keys), found["key"].combine_chunks()))
+    return np.stack(ordered["hidden"].to_numpy()), ordered["count"].to_numpy()
+
+
+def _calibrated(model: LanguageModel, hidden: np.ndarray, counts: np.ndarray, targets: np.ndarray) -> LanguageModel:
     # As in Platt scaling, softened targets keep a sample without errors from calling for certainty.
     wanted = (np.eye(len(model.languages))[targets] * len(targets) + 1 / len(model.languages)) / (len(targets) + 1)
-    grid = product(np.geomspace(0.02, 4, 24), np.linspace(0, 0.6, 7))
-    model = max(
+    logits, grid = hidden @ model.output, product(np.geomspace(0.02, 4, 24), np.linspace(0, 0.6, 7))
+    return max(
         (model._replace(sharpness=sharpness, growth=growth) for sharpness, growth in grid),
         key=lambda tried: (wanted * np.log(tried.probabilities(logits, counts) + 1e-300)).sum(),
     )
-    probabilities = model.probabilities(logits, counts)
-    surest_first = np.argsort(-probabilities.max(axis=1))
-    right_so_far = np.cumsum((probabilities.argmax(axis=1) == targets)[surest_first])
-    precise = surest_first[right_so_far >= precision * np.arange(1, len(targets) + 1)]
-    return model._replace(threshold=max(probabilities[precise[-1]].max(), 0.5) if len(precise) else 1.0)
+
+
+def _threshold(probabilities: np.ndarray, targets: np.ndarray, precision: float) -> float:
+    """The lowest score from which on the answers are right with this ``precision``."""
+    scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == targets
+    candidates = np.unique(np.maximum([0, *np.nextafter(scores[~right], 2)], LOWEST_THRESHOLD))
+    return next(low for low in candidates.tolist() if right[scores >= low].sum() >= precision * (scores >= low).sum())
 
 
 def _thinned(labelled: DataFrame, n_rows: int) -> DataFrame:
@@ -129,17 +147,19 @@ def _thinned(labelled: DataFrame, n_rows: int) -> DataFrame:
     return rows.join(sizes, "label").filter(F.col("draw") * F.col("count") * sizes.count() < n_rows)
 
 
-def fit_languages(docs: DataFrame, max_rows: int = 12_000, precision: float = 0.995) -> LanguageModel:
+def fit_languages(docs: DataFrame, max_rows: int = 12_000, precision: float = 0.99) -> LanguageModel:
     """Learn from ``docs (doc_id, text, lang)``; rows without a language or without a letter teach nothing.
 
     At most ``max_rows`` rows are used, with the same allowance for every language. Each gives excerpts of
     ``EXCERPT_CHARS`` characters from anywhere in its text, which bounds the sample's bytes too. One row in
-    eight is kept back to calibrate the scores, and to find the lowest at which answers have this ``precision``.
+    eight is kept back. Its excerpts and its whole text calibrate the scores, and the whole texts set the
+    threshold at which the accepted answers have this ``precision``.
     """
     labelled = docs.select("doc_id", text_or_empty().alias("text"), F.col("lang").cast("string").alias("label"))
     starts = (F.pmod(F.xxhash64("doc_id", F.lit(n)), F.greatest(F.length("text") - n, F.lit(1))) for n in EXCERPT_CHARS)
     excerpts = F.array(*(F.substr("text", start.cast("int") + 1, F.lit(n)) for start, n in zip(starts, EXCERPT_CHARS)))
-    chosen = _thinned(labelled, max_rows).select("draw", "label", excerpts.alias("excerpts"))
+    sampled = checkpointed(_thinned(labelled, max_rows).withColumn("key", F.monotonically_increasing_id()))
+    chosen = sampled.select("draw", "label", excerpts.alias("excerpts"), "key")
     sample = chosen.orderBy(chosen.columns).limit(max_rows).toArrow()
 
     texts = sample["excerpts"].combine_chunks().flatten().cast(pa.string())
@@ -152,7 +172,15 @@ def fit_languages(docs: DataFrame, max_rows: int = 12_000, precision: float = 0.
     for target in range(len(languages)):
         kept_back |= np.isin(rows, np.unique(rows[targets == target])[_CALIBRATION_EVERY - 1::_CALIBRATION_EVERY])
     model = LanguageModel(languages.tolist(), *_descend(texts.filter(~kept_back), targets[~kept_back], len(languages)))
-    return _calibrated(model, texts.filter(kept_back), targets[kept_back], precision) if kept_back.any() else model
+    if not kept_back.any():
+        return model
+
+    unseen, first_excerpt = np.unique(rows[kept_back], return_index=True)
+    hidden, counts = _whole_texts(sampled, model, sample["key"].to_numpy()[unseen])
+    whole = hidden, counts, targets[kept_back][first_excerpt]
+    short = *_averages(texts.filter(kept_back), model.embeddings), targets[kept_back]
+    model = _calibrated(model, *map(np.concatenate, zip(whole, short)))
+    return model._replace(threshold=_threshold(model.probabilities(hidden @ model.output, counts), whole[2], precision))
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

@@ -45,6 +45,13 @@ def test_the_whole_text_decides_and_an_unknown_script_is_rejected(spark, stored,
     assert (mostly_french.lang_pred, russian.rejected) == ("fr", True)
 
 
+def test_foreign_boilerplate_does_not_get_whole_documents_rejected(spark, stored):
+    banner = next(doc["text"][:150] for doc in stored if doc["lang"] == "en" and len(doc["text"]) > 150)
+    docs = documents(spark, [f"{banner}\n{doc['text']}" for doc in stored], lang=[doc["lang"] for doc in stored])
+    accepted = identify_languages(docs, fit_languages(docs)).filter("NOT rejected").collect()
+    assert len(accepted) > 0.9 * len(stored) and np.mean([row.lang_pred == row.lang for row in accepted]) > 0.98
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     texts = [*ODD_TEXTS, "12 + 3!", "😀", "語"]
     rows = predicted(spark, texts, model)
