@@ -57,7 +57,8 @@ def test_sets_that_share_only_a_passage_are_pruned_at_the_root(monkeypatch):
 def hard_corpus() -> list[str | None]:
     """A hot group of near copies, a long chain, a shared passage, exact copies and a pair exactly at the threshold."""
     rng, base, chain = random.Random(0), prose(0, 120).split(), prose(1, 400).split()
-    texts = [*ODD_TEXTS, "ONE", "one two", "One\ttwo", "so so so so so", prose(2, 14), prose(2, 12), prose(3, 15), prose(3, 12)]
+    texts = [*ODD_TEXTS, "ONE", "one two", "One\ttwo", "so so so so so"]
+    texts += [prose(2, 14), prose(2, 12), prose(3, 15), prose(3, 12)]
     for seed in range(150):
         words = list(base)
         for _ in range(rng.choice([0, 1, 1, 2, 3, 5])):

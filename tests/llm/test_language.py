@@ -41,7 +41,8 @@ def test_scores_of_single_words_are_calibrated_and_rejection_removes_errors(spar
 
 def test_the_whole_text_decides_and_an_unknown_script_is_rejected(spark, stored, model):
     english, french = (" ".join(doc["text"] for doc in stored[:200] if doc["lang"] == lang) for lang in ("en", "fr"))
-    mostly_french, russian = predicted(spark, [f"{english[:20_000]} {french * 3}", "это совсем другой язык " * 9], model)
+    texts = [f"{english[:20_000]} {french * 3}", "это совсем другой язык " * 9]
+    mostly_french, russian = predicted(spark, texts, model)
     assert (mostly_french.lang_pred, russian.rejected) == ("fr", True)
 
 

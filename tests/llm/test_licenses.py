@@ -37,8 +37,11 @@ def test_matches_equal_a_scan_of_every_window(spark):
             at = rng.randrange(len(words))
             words[at:at + rng.randint(0, 1)] = ["other"]
         texts.append(f"{prose(('a', seed), rng.randint(0, 400))}\n{', '.join(words)}. {prose(('b', seed), 9)}")
-    found = license_matches(documents(spark, texts), table(spark, license=list(templates), text=list(templates.values())))
-    scores = [(at, name, best_containment(text, own)) for at, text in enumerate(texts) for name, own in templates.items()]
+    known = table(spark, license=list(templates), text=list(templates.values()))
+    found = license_matches(documents(spark, texts), known)
+    scores = [
+        (at, name, best_containment(text, own)) for at, text in enumerate(texts) for name, own in templates.items()
+    ]
     assert_rows(found.select("doc_id", "license", "containment"), [row for row in scores if row[2] >= 0.8])
     assert any(0.8 <= row[2] < 1 for row in scores) and any(0.5 < row[2] < 0.8 for row in scores)
 
@@ -51,10 +54,12 @@ def test_every_notice_names_its_own_license(spark):
 
 
 def test_ties_repeated_rows_null_ids_and_odd_templates(spark):
-    templates = table(spark, license=["A", "A", "B", None, "C", "D"], text=["a b c", "a b c", "x y z", "a b c", None, "a"])
+    wordings = ["a b c", "a b c", "x y z", "a b c", None, "a"]
+    templates = table(spark, license=["A", "A", "B", None, "C", "D"], text=wordings)
     docs = documents(spark, ["x y z a b c", "x y z a b c", "so a b c", "a b"], [1, 1, None, 2], license=["mine"] * 4)
-    assert_rows(license_matches(docs, templates), [(1, "A", 1.0, 1, 3, 6), (1, "B", 1.0, 1, 0, 3), (None, "A", 1.0, 1, 1, 4)])
-    found = document_licenses(docs, license_matches(docs, templates))
+    matches = license_matches(docs, templates)
+    assert_rows(matches, [(1, "A", 1.0, 1, 3, 6), (1, "B", 1.0, 1, 0, 3), (None, "A", 1.0, 1, 1, 4)])
+    found = document_licenses(docs, matches)
     assert_rows(found.select("doc_id", "license"), [(1, "B"), (1, "B"), (None, "A"), (2, None)])
     assert license_matches(docs, templates.limit(0)).isEmpty()
 

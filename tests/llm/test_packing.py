@@ -44,7 +44,8 @@ def count_gapless_sequences(rows: list, capacity: int) -> int:
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_pieces_hold_the_tokenizers_own_ids(spark, name):
     rng = random.Random(0)
-    parts = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "\u0085", "\x1c", "'s", "it", "é", "😀", "12", "…", "<|endoftext|>", "<"]
+    parts = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "\u0085", "\x1c"]
+    parts += ["'s", "it", "é", "😀", "12", "…", "<|endoftext|>", "<"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(500))]
     pieces = token_pieces(documents(spark, texts), tokenizer_file(name), 16, 2)
     assert_rows(pieces, plain_pieces(dict(enumerate(texts)), tokenizer_file(name), 16))

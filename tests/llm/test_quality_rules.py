@@ -5,7 +5,9 @@ from collections import Counter
 from kpimart.llm import queries
 from kpimart.llm.quality_rules import BASE_POLICY, BITS, CURRENT_POLICY, ablations, apply_policy, keep_good, rule_ledger
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, runs_python, stored_rows, stored_texts, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS, by_id, documents, plan_of, prose, runs_python, stored_rows, stored_texts, words_of,
+)
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # Deliberately corrupted texts, made up so that each fails exactly one rule.
@@ -56,7 +58,8 @@ def test_ablations_need_only_the_bits(spark):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     good = prose(1, 30)
-    docs = documents(spark, [good, good, good, "short"], [1, 1, None, 2], kept=["no"] * 4, n_words=[-1] * 4, row=[7] * 4)
+    clashing = {"kept": ["no"] * 4, "n_words": [-1] * 4, "row": [7] * 4}
+    docs = documents(spark, [good, good, good, "short"], [1, 1, None, 2], **clashing)
     assert_rows(keep_good(docs), [(doc_id, good, "no", -1, 7) for doc_id in (1, 1, None)])
     assert_rows(rule_ledger(docs).select("n_words"), [(30,), (30,), (30,), (1,)])
 

@@ -53,7 +53,8 @@ def test_a_hot_cell_nulls_repeated_rows_and_clashing_columns(spark, many_partiti
     assert_rows(sharded.drop("chunk"), again.drop("chunk"))
 
     rows = assign_shards(docs, ["source", "chunk"], 7, weight="weight").collect()
-    weights = [sum(max(row.weight or 1, 1) for row in rows if row.shard == shard) for shard in assert_runs_of_the_curve(rows)]
+    shards = assert_runs_of_the_curve(rows)
+    weights = [sum(max(row.weight or 1, 1) for row in rows if row.shard == shard) for shard in shards]
     assert all(abs(weight - sum(weights) / 7) <= 40 for weight in weights)
 
 
@@ -67,4 +68,5 @@ def test_query_places_every_document(spark, medium_dir):
     sizes = assert_runs_of_the_curve(rows)
     assert list(sizes) == list(range(8)) and max(sizes.values()) - min(sizes.values()) <= 1
     texts = {doc_id: text.encode() for doc_id, text in stored_texts(medium_dir).items()}
-    assert_rows([row[:3] for row in rows], [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()])
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert_rows([row[:3] for row in rows], expected)

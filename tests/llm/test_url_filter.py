@@ -50,7 +50,8 @@ def test_odd_rules_and_clashing_columns(spark):
         judge_urls(pages, build_index(rules)).drop("url"),
         [(3, 5, "a.test", "", "a.test", "block"), (4, 6, "b.test", "/x", None, "allow")],
     )
-    assert_rows(judge_urls(pages, build_index(rules.limit(0)), "block").select("rule", "verdict"), [(None, "block")] * 2)
+    without_rules = judge_urls(pages, build_index(rules.limit(0)), "block")
+    assert_rows(without_rules.select("rule", "verdict"), [(None, "block")] * 2)
 
 
 def test_query_matches_its_sql_without_a_shuffle(spark, medium_dir):
