@@ -24,9 +24,9 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _copy_of_mart(spark: SparkSession, data_dir: str, in_catalog: bool = False) -> Mart:
-    mart = Mart.in_working_space(spark, in_catalog)
+    mart = Mart.in_working_space(spark)
     mart.overwrite(read_star(spark, data_dir))
-    return mart
+    return mart.in_own_database() if in_catalog else mart
 
 
 def star_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

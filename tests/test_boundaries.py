@@ -68,7 +68,8 @@ def test_the_trailing_year_ends_just_before_the_month_a_year_ago(run):
 def test_a_streak_needs_three_months_in_a_row_strictly_below_the_mean(run):
     # The means are 20, 20, 20, 20, 10 and 20.
     histories = {"three": [10, 10, 10, 20, 5, 10], "gap": [10, 10, None, 10, 10, 10], "top": [40, 40, 30, 30, 15, 40]}
-    assert_rows(run(series.below_market_streaks, **mart(histories)), [("SMP", "three", nth_month(0), nth_month(2), 3, 10.0)])
+    result = run(series.below_market_streaks, **mart(histories))
+    assert_rows(result, [("SMP", "three", nth_month(0), nth_month(2), 3, 10.0)])
 
 
 def test_an_outlier_lies_beyond_both_five_mads_and_one_point(run):
@@ -102,7 +103,8 @@ def test_the_yearly_table_ranks_the_rounded_means(run):
 
 def test_a_reading_at_midnight_on_the_cut_off_is_late(run):
     on_time = reading(1, "2020-01", "SMP", "a", 50.0, day=CUT_OFF - AN_INSTANT)
-    feed = [on_time, on_time, reading(2, "2020-01", "SMP", "b", 60.0, CUT_OFF), reading(3, "2020-01", "SMP", None, 1.0, CUT_OFF)]
+    late = [reading(2, "2020-01", "SMP", "b", 60.0, CUT_OFF), reading(3, "2020-01", "SMP", None, 1.0, CUT_OFF)]
+    feed = [on_time, on_time, *late]
     restated = run(rankings.ranking_restatement, readings=feed).drop("period", "service")
     assert_rows(restated, [("a", 50, 50, 1, 2), ("b", None, 60, None, 1)])
     assert_rows(
@@ -144,7 +146,8 @@ def test_an_operator_without_a_change_still_moves_the_market(run):
 def test_rates_of_0_and_100_are_weighted_but_no_weight_of_zero(run):
     figures = {"a": ("0", "1"), "b": ("100", "3"), "over": ("100.1", "5"), "idle": ("50", "0")}
     rows = [(name, *figure) for name, values in figures.items() for figure in zip((TARGET, RECEIVED), values)]
-    assert_rows(run(sheets.weighted_market_mean, sheet_cells=cells(*rows)), [(month("2015-01"), "SMP", 2, 4.0, 50.0, 75.0)])
+    result = run(sheets.weighted_market_mean, sheet_cells=cells(*rows))
+    assert_rows(result, [(month("2015-01"), "SMP", 2, 4.0, 50.0, 75.0)])
 
 
 def test_a_gap_of_exactly_half_a_point_reconciles(run):
@@ -156,7 +159,8 @@ def test_a_gap_of_exactly_half_a_point_reconciles(run):
 
 def test_the_last_number_of_each_stripped_metric_is_loaded(run):
     rows = cells(("a", "Lines", "1"), ("a", " Lines\t", "1e9"), ("a", "Lines", "97,5"), ("a", "lines", "3"))
-    assert_rows(run(loads.all_metrics_mart, sheet_cells=rows).select("metric", "value"), [("Lines", 1e9), ("lines", 3.0)])
+    result = run(loads.all_metrics_mart, sheet_cells=rows)
+    assert_rows(result.select("metric", "value"), [("Lines", 1e9), ("lines", 3.0)])
 
 
 def test_a_lost_cell_counts_under_its_first_reason(run):
@@ -169,7 +173,7 @@ def test_a_lost_cell_counts_under_its_first_reason(run):
 
 def test_the_header_audit_looks_at_filled_columns_only(run):
     columns = [("jan/15", "1"), ("2015-1", "1"), ("dez/14", "1"), ("Total", "1"), ("fev/15", None)]
-    rows = [("STFC2015.ods", 10, col_no, "a", TARGET, label, "text", value) for col_no, (label, value) in enumerate(columns)]
+    rows = [("STFC2015.ods", 10, at, "a", TARGET, label, "text", value) for at, (label, value) in enumerate(columns)]
     assert_rows(
         run(sheets.sheet_header_audit, sheet_cells=rows + cells(("a", TARGET, "1"), file="notes.ods")),
         [("STFC2015.ods", "STF", "STFC", 2015, 4, 1, 1, 1, 11), ("notes.ods", "not", None, None, 1, 0, 0, None, None)],
