@@ -84,6 +84,13 @@ def test_the_ingest_report_counts_runs_without_making_cells(spark):
     assert_rows(ingest_report(decoded).select("status", "data_rows", "data_columns"), [("read", 10**9, 10**9 + 2)])
 
 
+def test_a_row_under_huge_headers_is_split_and_loses_no_cell(spark):
+    content = workbook([cell("x" * 1_000_000, repeated=9)], row("OI", TARGET, *range(9)))
+    decoded = decode_workbooks(frame(spark, "path string, content binary", [("in/a.ods", content)]))
+    assert decoded.filter("cells IS NOT NULL").count() > 1
+    assert_rows(data_cells(decoded).select("col_no", "raw_value"), [(3 + number, str(number)) for number in range(9)])
+
+
 def test_subfolders_are_left_alone_even_if_named_like_partitions(spark, tmp_path):
     for name in ("in/a.ods", "in/year=2015/b.ods", "in/old/in/c.ods"):
         (tmp_path / name).parent.mkdir(parents=True)
