@@ -4,8 +4,8 @@ Every stage is a function of ``(spark, docs, sf_dir)``. All but the last return
 with the columns that they were given, extra ones included. ``run`` writes each result to the shared
 folder before the next stage reads it, so a lost executor costs only part of one stage.
 
-Null and empty texts end at the first stage and repeated rows at the second; a row without an id is a copy of
-nothing and stays. No text is shortened, however long. An empty table gives an empty result.
+In every stage, texts are read whole however long, nulls outside ``doc_id`` and ``text`` play no part, and an
+empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,22 +21,31 @@ from kpimart.runtime import new_folder, written
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current policy rejects."""
+    """Drop the documents that the current policy rejects, null and empty texts among them. Repeated rows stay."""
     return keep_good(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies."""
+    """Keep the lowest id of each group of exact and near copies, and a repeated row once.
+
+    A row without words or without an id is a copy of nothing and stays.
+    """
     return drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that take a twentieth or more of their words from the benchmark."""
+    """Drop the documents that take a twentieth or more of their words from the benchmark.
+
+    Null and empty texts are clean. Each row is judged by its own text, whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count ``n_chars`` anew where the text changed."""
+    """Replace personal data by the name of its kind, and count ``n_chars`` anew where the text changed.
+
+    Every row stays, and a null text stays null.
+    """
     if "n_chars" not in docs.columns:
         return mask_pii(docs)
     rows = mask_pii(docs.select(F.struct("*").alias("row"), "text"))
@@ -46,7 +55,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece, with its token ``ids``, a place in a training sequence."""
+    """Tokenise the documents and give each piece, with its token ``ids``, a place in a training sequence.
+
+    A null or empty text is the end token alone, and a repeated row is packed again.
+    """
     return pack(document_pieces(docs), SEQUENCE_TOKENS)
 
 
