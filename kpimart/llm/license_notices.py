@@ -1,20 +1,37 @@
 """The wording by which common licenses announce themselves, under their SPDX identifiers."""
 
+_GNU_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License"
+    " as published by the Free Software Foundation, either version {} of the License"
+)
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    " the following conditions are met: Redistributions of source code must retain the above copyright notice, this"
+    " list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above"
+    " copyright notice, this list of conditions and the following disclaimer in the documentation and/or other"
+    " materials provided with the distribution."
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or"
+    " promote products derived from this software without specific prior written permission."
+)
+
 NOTICES = {
-    "AGPL-3.0": ("Affero General Public License, version 3",),
+    "AGPL-3.0": ("Affero General Public License, version 3", _GNU_HEADER.format("Affero General", "3")),
     "Apache-2.0": (
         "Apache License, Version 2.0",
         "SPDX-License-Identifier: Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
         " compliance with the License. You may obtain a copy of the License at",
     ),
-    "BSD-2-Clause": ("BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause", _BSD_CONDITIONS),
     "BSD-3-Clause": (
         "BSD 3-Clause License",
         "SPDX-License-Identifier: BSD-3-Clause",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or"
-        " promote products derived from this software without specific prior written permission.",
+        _BSD_ENDORSEMENT,
+        f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}",
     ),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
     "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
     "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
@@ -22,10 +39,19 @@ NOTICES = {
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"),
-    "GPL-3.0": ("GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"),
-    "LGPL-2.1": ("Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("Lesser General Public License, version 3",),
+    "GPL-2.0": (
+        "GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0", _GNU_HEADER.format("General", "2"),
+    ),
+    "GPL-3.0": (
+        "GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0", _GNU_HEADER.format("General", "3"),
+    ),
+    "ISC": (
+        "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+        " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "LGPL-2.1": ("Lesser General Public License, version 2.1", _GNU_HEADER.format("Lesser General", "2.1")),
+    "LGPL-3.0": ("Lesser General Public License, version 3", _GNU_HEADER.format("Lesser General", "3")),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
     "MIT": (
         "under the MIT License",
@@ -35,4 +61,8 @@ NOTICES = {
     ),
     "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications,"
+        " and to alter it and redistribute it freely, subject to the following restrictions",
+    ),
 }

@@ -88,7 +88,7 @@ def license_matches(
     A match has at least ``containment`` of the template's shingles in one window. There are so many
     bands that the least similar window with a match is missed with a probability of at most ``miss_rate``.
     The row gives the best match, and of equal ones the first: its ``containment``, ``n_shared`` shingles,
-    and words from ``first_word`` to before ``end_word``.
+    words from ``first_word`` to before ``end_word``, and the ``positions`` of the words that start those shingles.
 
     Null texts, texts and templates shorter than a shingle, and templates without a license match nothing.
     Rows that share an id, null included, are reported as one document. Other columns are ignored.
@@ -114,22 +114,40 @@ def license_matches(
         "n_shared",
         F.array_min("positions").alias("first_word"),
         (F.array_max("positions") + SHINGLE_WORDS).alias("end_word"),
+        F.sort_array("positions").alias("positions"),
     )
     merit = F.struct(match["containment"], "n_shared", -match["first_word"], -match["end_word"])
     best = verified.groupBy("doc_id", "license").agg(F.max_by(match, merit).alias("best"))
     return best.select("doc_id", "license", "best.*")
 
 
+def _best_explanations(matches: Column) -> Column:
+    """The matches, less those that have no shingle beyond those of a fuller one."""
+
+    def fullness(match: Column) -> Column:
+        return F.array(match["n_shared"], match["containment"])
+
+    def explains(rival: Column, own: Column) -> Column:
+        return (fullness(rival) > fullness(own)) & (F.size(F.array_except(own["positions"], rival["positions"])) == 0)
+
+    return F.filter(matches, lambda own: ~F.exists(matches, lambda rival: explains(rival, own)))
+
+
 def document_licenses(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, the ``license`` that it matches best, and all its ``matches`` in text order.
+    """Each row's ``doc_id``, the ``license`` that it matches best, and its ``matches`` in text order.
 
-    Of equally good matches the first in the text wins. A document without any has a null license.
+    Related licenses share most of their wording, so a passage counts only for the one with the most shingles in
+    it. Of equally good matches the first in the text wins. A document without any has a null license.
     """
-    fields = ("first_word", "end_word", "license", "containment", "n_shared")
-    merit = F.struct("containment", "n_shared", -F.col("first_word"), "license")
+
+    def merit(match: Column) -> Column:
+        named = (match[name].alias(name) for name in ("containment", "n_shared"))
+        return F.struct(*named, -match["first_word"], match["license"].alias("license"))
+
+    fields = ("first_word", "end_word", "license", "containment", "n_shared", "positions")
     found = matches.groupBy(F.col("doc_id").alias("matched_id")).agg(
-        F.max(merit).alias("best"), F.sort_array(F.collect_list(F.struct(*fields))).alias("matches")
-    )
+        _best_explanations(F.sort_array(F.collect_list(F.struct(*fields)))).alias("matches")
+    ).withColumn("best", F.array_max(F.transform("matches", merit)))
     joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("matched_id")), "left")
     return joined.select(
         "doc_id", "best.license", "best.containment", F.coalesce("matches", F.array()).alias("matches")

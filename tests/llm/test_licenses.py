@@ -53,12 +53,30 @@ def test_every_notice_names_its_own_license(spark):
     assert_rows(found.select("doc_id", "license"), enumerate(names))
 
 
+def test_a_header_counts_for_its_own_license_and_not_for_its_relatives(spark):
+    gpl_2, gpl_3, lesser = (NOTICES[name][-1] for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1"))
+    # The company is made up.
+    renamed = NOTICES["BSD-3-Clause"][-1].replace("the copyright holder", "Acme Ltd.").replace(": Re", ": 1. Re")
+    expected = {
+        f"# This program {gpl_3}, or any later version.".replace(" the ", "\n# the "): ["GPL-3.0"],
+        f"This library {lesser}": ["LGPL-2.1"],
+        renamed: ["BSD-3-Clause"],
+        NOTICES["BSD-2-Clause"][-1]: ["BSD-2-Clause"],
+        f"{gpl_2} {prose(1, 300)} {lesser}": ["GPL-2.0", "LGPL-2.1"],
+        f"{gpl_2}. The library {lesser}": ["GPL-2.0", "LGPL-2.1"],
+        f"{gpl_2}. Parts are under the MIT License.": ["GPL-2.0", "MIT"],
+    }
+    docs = documents(spark, expected)
+    rows = by_id(document_licenses(docs, license_matches(docs, common_templates(spark))))
+    assert [sorted(match.license for match in rows[at].matches) for at in sorted(rows)] == list(expected.values())
+
+
 def test_ties_repeated_rows_null_ids_and_odd_templates(spark):
     wordings = ["a b c", "a b c", "x y z", "a b c", None, "a"]
     templates = table(spark, license=["A", "A", "B", None, "C", "D"], text=wordings)
     docs = documents(spark, ["x y z a b c", "x y z a b c", "so a b c", "a b"], [1, 1, None, 2], license=["mine"] * 4)
     matches = license_matches(docs, templates)
-    assert_rows(matches, [(1, "A", 1.0, 1, 3, 6), (1, "B", 1.0, 1, 0, 3), (None, "A", 1.0, 1, 1, 4)])
+    assert_rows(matches.drop("positions"), [(1, "A", 1.0, 1, 3, 6), (1, "B", 1.0, 1, 0, 3), (None, "A", 1.0, 1, 1, 4)])
     found = document_licenses(docs, matches)
     assert_rows(found.select("doc_id", "license"), [(1, "B"), (1, "B"), (None, "A"), (2, None)])
     assert license_matches(docs, templates.limit(0)).isEmpty()
