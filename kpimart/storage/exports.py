@@ -1,14 +1,15 @@
 """The mart as files for other tools.
 
 Each export has a folder of its own under the given location, and a new export replaces that folder.
+A marker beside the folder says that an export made it. Without one, nothing in it is touched.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpimart.operators.star import with_entity_id
 from kpimart.schema import SERIES, VALUE_TYPE
-from kpimart.storage.folders import literal_path
+from kpimart.storage.folders import exists, literal_path, names_in, write_marker
 
 MONTH_COLUMNS = tuple(f"m{month:02d}" for month in range(1, 13))
 
@@ -34,14 +35,19 @@ def _ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
-def _replacing(rows: DataFrame, *folders: str) -> DataFrameWriter:
+def _export(rows: DataFrame, location: str, name: str, folders: list[str], **options: object) -> None:
+    spark, path, marker = rows.sparkSession, f"{location}/{name}", f"{location}/_{name}.export"
+    if not exists(spark, marker):
+        if names_in(spark, path):
+            raise FileExistsError(f"{path} is not marked as an export; choose another location")
+        write_marker(spark, marker, "")
     writer = rows.hint("rebalance", *folders).write.partitionBy(*folders)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "STATIC")
+    writer.save(path, mode="overwrite", partitionOverwriteMode="STATIC", **options)
 
 
 def export_flat(facts: DataFrame, location: str) -> None:
     """Write the joined star as Parquet, in one folder per year and service."""
-    _replacing(facts.select(*_FLAT_COLUMNS), "year", "service").parquet(f"{location}/{_FLAT_FOLDER}")
+    _export(facts.select(*_FLAT_COLUMNS), location, _FLAT_FOLDER, ["year", "service"], format="parquet")
 
 
 def read_flat(spark: SparkSession, location: str) -> DataFrame:
@@ -61,7 +67,7 @@ def yearly_sheets(facts: DataFrame) -> DataFrame:
 
 def export_sheets(facts: DataFrame, location: str) -> None:
     """Write ``yearly_sheets`` as CSV with a header, in one folder per service and year."""
-    _replacing(yearly_sheets(facts), "service", "year").options(**_CSV_OPTIONS).csv(f"{location}/{_SHEETS_FOLDER}")
+    _export(yearly_sheets(facts), location, _SHEETS_FOLDER, ["service", "year"], format="csv", **_CSV_OPTIONS)
 
 
 def read_sheets(spark: SparkSession, location: str) -> DataFrame:
