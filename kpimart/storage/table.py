@@ -19,8 +19,8 @@ def catalog_location(spark: SparkSession, name: str) -> str | None:
     """Where the catalog has a table stored: None if it has no such table, and empty for a view."""
     if not spark.catalog.tableExists(name):
         return None
-    known = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location").first()
-    return qualified(spark, known.data_type) if known else ""
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return qualified(spark, details["Location"]) if "Location" in details else ""
 
 
 class Table:
