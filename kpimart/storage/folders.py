@@ -44,6 +44,12 @@ def names_in(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
 
+def bytes_in(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def write_marker(spark: SparkSession, location: str, text: str) -> None:
     system, path = _resolve(spark, location)
     stream = system.create(path, True)
