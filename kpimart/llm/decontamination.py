@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpimart.llm.batches import Words, bounds_of, ranges, run_hashes, split_words, text_slices
+from kpimart.llm.bloom import passing, split_by_ids, token_filter
 from kpimart.llm.columns import ascii_lower, id_and_text, let, text_or_empty
 from kpimart.operators.groups import broadcast_if_small, join_summary
 from kpimart.runtime import checkpointed, ship_with_tasks
@@ -25,8 +26,6 @@ ship_with_tasks(__name__)
 SHINGLE_WORDS = 3
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
-_MOST_FILTER_CELLS = 1 << 22
-_FILTER_SHIFTS = (32, 38, 44, 50)
 _PROBES_PER_BATCH = 20_000
 _PROBES = "row long, doc_id long, n_words long, token long, position long, lead long, context array<string>"
 
@@ -59,16 +58,6 @@ def _window_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             })
 
 
-def _bloom_filter(tokens: DataFrame) -> np.ndarray:
-    """At most 32 MB of 64-bit cells. A token sets four bits of one cell."""
-    n_cells = min(1 << (4 * tokens.count()).bit_length(), _MOST_FILTER_CELLS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(token, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    filled = tokens.groupBy(F.col("token").bitwiseAND(n_cells - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
-    cells = np.zeros(n_cells, np.int64)
-    cells[filled[0].to_numpy()] = filled[1].to_numpy()
-    return cells
-
-
 def _occurrences(
     words: Words, widths: Iterable[int], cells: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -76,10 +65,7 @@ def _occurrences(
     hashes = words.hashes()
     for width in widths:
         tokens = run_hashes(hashes, width).view(np.int64)
-        held = cells[tokens & (len(cells) - 1)]
-        at = np.flatnonzero(held != 0)
-        for shift in _FILTER_SHIFTS:
-            at = at[(held[at] >> (tokens[at] >> shift & 63) & 1) == 1]
+        at = passing(tokens, cells)
         text = np.searchsorted(words.bounds, at, side="right") - 1
         whole = at + width <= words.bounds[text + 1]
         yield width, text[whole], at[whole], tokens[at[whole]]
@@ -118,7 +104,7 @@ def _probe(
 
 def _prefixes(texts: DataFrame, shingles: DataFrame, widths: Iterable[int], containment: float) -> DataFrame:
     """Each window's rarest shingles: one more than a text may lack while it has the ``needed`` ones."""
-    count = partial(_count_tokens, widths=list(widths), cells=_bloom_filter(shingles))
+    count = partial(_count_tokens, widths=list(widths), cells=token_filter(shingles))
     uses = texts.select("text").mapInArrow(count, "token long, uses long").groupBy("token").sum("uses")
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("sum(uses)"), "token", "offset")
     size = F.col("length") - F.col("width") + 1
@@ -172,7 +158,7 @@ def find_contamination(
     longest = dict(shingles.groupBy("width").max("length").collect())
     prefixes = broadcast_if_small(_prefixes(texts, shingles, longest, containment))
 
-    probe = partial(_probe, longest=longest, cells=_bloom_filter(prefixes))
+    probe = partial(_probe, longest=longest, cells=token_filter(prefixes))
     probes = checkpointed(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(probe, _PROBES))
     start = F.col("position") - F.col("offset")
     has_room = (F.col("n_words") >= F.col("length")) & start.between(0, F.col("n_words") - F.col("length"))
@@ -198,5 +184,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
     Rows are told apart by id and text together, so a null or repeated id costs no clean row its place.
     """
     rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.struct("*").alias("row"))
-    marked = find_contamination(rows, benchmark, **settings).filter("contaminated").select("doc_id")
-    return rows.join(broadcast_if_small(marked), "doc_id", "left_anti").select("row.*")
+    marked = find_contamination(rows, benchmark, **settings).filter("contaminated")
+    _, clean = split_by_ids(rows.drop("text"), marked)
+    return clean.select("row.*")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpimart.llm.batches import cut_bytes, text_slices
+from kpimart.llm.bloom import split_by_ids
 from kpimart.llm.columns import id_and_text
 from kpimart.llm.shingle_blocks import block_members, profile_corpus, shingle_sets
 from kpimart.llm.signature_tree import build_tree, height_for, similar_leaves, token_bitmaps
@@ -225,7 +226,7 @@ def jaccard_join(
             "tile": _tile_among("n_tiles"), "anchors": F.collect_list("anchor").over(Window.partitionBy("digest")),
         })
     )
-    wanted = named.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
+    wanted, _ = split_by_ids(named, members)
     read = partial(_read_sets, width=width)
     sets = checkpointed(wanted.mapInArrow(read, "doc_id long, digest binary, shingles binary"))
 
@@ -256,7 +257,7 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         .filter("NOT leads OR n_rows > 1")
     )
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    single = rows.join(broadcast_if_small(verdicts.select("doc_id")), "doc_id", "left_anti")
-    repeated = rows.join(broadcast_if_small(verdicts.filter("leads").select("doc_id")), "doc_id", "left_semi")
+    _, single = split_by_ids(rows.drop("text"), verdicts)
+    repeated, _ = split_by_ids(rows, verdicts.filter("leads"))
     once = repeated.groupBy("doc_id").agg(F.max_by("row", F.struct("text")).alias("row"))
     return single.select("row.*").union(once.select("row.*"))
