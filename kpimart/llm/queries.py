@@ -27,7 +27,7 @@ from kpimart.llm import (
 )
 from kpimart.llm.columns import literal_rows, text_or_empty
 from kpimart.runtime import checkpointed
-from kpimart.storage.folders import literal_path
+from kpimart.storage.folders import bytes_in, literal_path
 
 # Verdict, host and path of the URL rules.
 URL_RULES = (
@@ -41,11 +41,26 @@ N_SHARDS = 8
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 1024, 2
 GOOD_SCORE = 0.3
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{literal_path(data_dir)}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ``documents``, dealt out over the cores if their files could leave three quarters of those idle.
+
+    One task reads a whole Parquet row group, and working on a text costs far more than moving it. A table of
+    many files, or of files large enough to be split, is read in place.
+    """
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    n_files = len(docs.inputFiles())
+    if 4 * n_files > cores or bytes_in(spark, f"{data_dir}/documents.parquet") > n_files * _ROW_GROUP_BYTES:
+        return docs
+    return docs.repartition(cores, "doc_id")
+
+
 def expected_sql(query: Callable[[SparkSession, str], DataFrame]) -> str | None:
     """DuckDB SQL for what ``query`` returns, over views named like the tables; None if there is none."""
     statement = files(__package__).joinpath(f"{query.__name__}.sql")
@@ -62,7 +77,7 @@ def _sha256_of(parts: Column) -> Column:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license that each document announces, if any, and where."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     found = licenses.document_licenses(docs, licenses.license_matches(docs, licenses.common_templates(spark)))
     listed = F.transform("matches", lambda one: F.concat_ws(":", one["license"], one["first_word"], one["end_word"]))
     return found.withColumns({"n_licenses": F.size("matches"), "matches": F.array_join(listed, ",")})
@@ -77,14 +92,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the held-out third."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, 3)
     model = language.fit_languages(docs.filter(~held_out))
     return language.identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return decontamination.find_contamination(docs, benchmark).select(
         "doc_id", "n_words", "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
@@ -131,12 +146,12 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, tokenised and packed into as few sequences of 1,024 tokens as possible."""
-    return packing.pack(document_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(document_pieces(read_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, by a model that has not seen the held-out fifth."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
     labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
     model = quality_model.fit_quality(docs, labels)
     return quality_model.score_quality(docs.select("doc_id", "text"), model).select(
@@ -147,7 +162,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and how many documents it is linked with."""
-    return jaccard.jaccard_join(read_table(spark, data_dir, "documents"))
+    return jaccard.jaccard_join(read_documents(spark, data_dir))
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
