@@ -16,7 +16,7 @@ from kpimart.llm.jaccard import drop_near_copies
 from kpimart.llm.packing import pack
 from kpimart.llm.pii import mask_pii
 from kpimart.llm.quality_rules import keep_good
-from kpimart.llm.queries import SEQUENCE_TOKENS, document_pieces, read_table
+from kpimart.llm.queries import SEQUENCE_TOKENS, document_pieces, read_documents, read_table
 from kpimart.runtime import new_folder, written
 
 
@@ -73,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
-    folder, docs = new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+    folder, docs = new_folder(spark, "corpus"), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), folder, name)
     return docs
