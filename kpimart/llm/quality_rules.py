@@ -5,7 +5,7 @@ or asking what each rule costs, needs only the stored ledger. Everything runs in
 ledger needs no shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,8 @@ from kpimart.llm.columns import let, text_or_empty, total, with_fields
 BLANKS = r"\x20\x09-\x0D"
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
+# The words of a window that make its fingerprint. Any choice gives the same counts.
+_FINGERPRINT_WORDS = (0, 2, 5, 7)
 
 
 class Rule(NamedTuple):
@@ -64,35 +66,47 @@ def _fails_any(mask: int) -> Column:
     return F.col("failure_bits").bitwiseAND(mask) != 0
 
 
-def _windows(words: Column, value: Callable[[list[Column], Column], Column]) -> Column:
-    # Words are picked one by one because ``slice`` inside a lambda copies the whole array.
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    return F.transform(starts, lambda at: value([words[at + step] for step in range(REPEAT_WINDOW)], at))
-
-
 def _n_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key`` with another. Sorting them must bring equal keys together."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: key(own).isin(*(key(F.get(ordered, at + step)) for step in (-1, 1))))
+
+    return let(F.sort_array(values), beside_a_twin)
+
+
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a window that the text has twice.
 
-    Most texts have none, which the windows' hashes show. For the others the windows themselves are sorted.
+    Equal windows have equal fingerprints, and most texts have no two of those. Only the windows that share
+    one are spelled out and compared, so a long text with few repeats is not copied once per word of a window.
     """
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["text"].isin(F.get(windows, at - 1)["text"], F.get(windows, at + 1)["text"])
+    def picked(start: Column, steps: Iterable[int]) -> list[Column]:
+        # Words are picked one by one because ``slice`` inside a lambda copies the whole array.
+        return [words[start + step] for step in steps]
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def window(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *picked(start, range(REPEAT_WINDOW))).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda own, at: F.least(own - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))))
 
-    hashes = _windows(words, lambda run, at: F.xxhash64(*run))
-    texts = _windows(words, lambda run, at: F.struct(F.concat_ws(" ", *run).alias("text"), at.alias("start")))
-    none = (F.size(words) <= REPEAT_WINDOW) | (let(hashes, _n_repeats) == 0)
-    return F.when(none, 0).otherwise(let(let(F.sort_array(texts), repeated_starts), covered))
+    def count(fingerprints: Column) -> Column:
+        # One number holds a fingerprint in its upper half and the window's start in its lower.
+        placed = F.transform(fingerprints, lambda own, start: F.shiftleft(own, 32).bitwiseOR(start))
+        alike = _twins(placed, lambda own: F.shiftright(own, 32))
+        suspects = F.transform(alike, lambda own: own.bitwiseAND(0x7FFFFFFF).cast("int"))
+        repeated = _twins(F.transform(suspects, window), lambda own: own["text"])
+        return F.when(_n_repeats(fingerprints) == 0, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
+
+    all_starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    all_fingerprints = F.transform(all_starts, lambda start: F.xxhash64(*picked(start, _FINGERPRINT_WORDS)))
+    return F.when(F.size(words) <= REPEAT_WINDOW, 0).otherwise(let(all_fingerprints, count))
 
 
 def _measurements(text: Column) -> Column:

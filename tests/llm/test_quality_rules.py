@@ -39,6 +39,14 @@ def test_measurements_match_brute_force(spark):
     assert_rows(ledger, [(doc_id, *measured(text)) for doc_id, text in enumerate(texts)])
 
 
+def test_windows_that_differ_in_any_one_word_are_no_repeats(spark):
+    window = prose(1, 8).split()
+    near_misses = [" ".join([*window, *window[:at], "other", *window[at + 1:]]) for at in range(8)]
+    far_apart = f"{prose(1, 9)} {prose(2, 200_000)} {prose(1, 9)}"
+    ledger = rule_ledger(documents(spark, [*near_misses, far_apart])).select("doc_id", "n_repeat_words")
+    assert_rows(ledger, list(enumerate([0] * 8 + [18])))
+
+
 def test_each_rule_sets_its_own_bit_and_policies_differ(spark):
     exactly_30_percent = f"{prose(8, 9)} {prose(9, 42)} {prose(8, 9)}"
     ledger = rule_ledger(documents(spark, [*FAILING.values(), prose(1, 20), exactly_30_percent, None]))
