@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from kpimart.functions.months import month_text, period_of
 from kpimart.functions.numbers import parsed_number
 from kpimart.functions.text import is_metric, service_of, stripped
-from kpimart.operators.groups import pick_per_key
+from kpimart.operators.groups import deal_by_key, pick_per_key
 from kpimart.preset import TELECOM, Preset
-from kpimart.schema import GRAIN
+from kpimart.schema import GRAIN, SERIES
 
 POSITION = ("file_name", "row_no", "col_no")
 
@@ -70,10 +70,20 @@ def with_normalised_headers(cells: DataFrame, preset: Preset = TELECOM) -> DataF
     )
 
 
+def deal_by_entity(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells in tasks of bounded size: those of ordinary operators by operator, and those of very large ones by row.
+
+    The cells of a sheet row stay side by side, so the names that they all repeat cost little to shuffle.
+    """
+    return deal_by_key(cells.dropna(subset="entity"), "entity", scatter_by=["file_name", "row_no"])
+
+
 def latest_figures(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
     """One ``value`` per period, service, entity and stripped metric: that of the last usable cell."""
-    usable = _usable(cells, preset).withColumn("metric", stripped(F.col("metric")))
-    return pick_per_key(usable, [*GRAIN, "metric"], F.max_by("value", F.struct(*POSITION)).alias("value"))
+    latest = F.max_by("value", F.struct(*POSITION)).alias("value")
+    parts = (_usable(part, preset).withColumn("metric", stripped(F.col("metric"))) for part in deal_by_entity(cells))
+    ordinary, large = (pick_per_key(part, [*GRAIN, "metric"], latest, together=[*SERIES, "metric"]) for part in parts)
+    return ordinary.unionByName(large)
 
 
 def figures_side_by_side(cells: DataFrame, metrics: Mapping[str, str], preset: Preset = TELECOM) -> DataFrame:
