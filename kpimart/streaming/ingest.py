@@ -8,7 +8,7 @@ from kpimart.operators.readings import ARRIVAL
 from kpimart.plans.incremental import arrived_later, upsert_readings
 from kpimart.plans.workbooks import rejected_cells
 from kpimart.preset import TELECOM, Preset
-from kpimart.runtime import checkpointed, on_every_core, written
+from kpimart.runtime import checkpointed, new_folder, on_every_core, written
 from kpimart.schema import FEED_STAR, GRAIN
 from kpimart.sources.files import list_folder, read_listed
 from kpimart.sources.workbooks import data_cells, decode_workbooks, is_workbook
@@ -24,12 +24,16 @@ class WorkbookIngest(StreamJob):
 
     Every batch owns one partition of ``observations`` and of ``quarantine``, so a repeated batch
     replaces its own rows. Unreadable files and cells without a month are quarantined.
+
+    A batch is decoded once, into a working table that the next batch replaces. Spark's cache would hold
+    the nested cells uncompressed, at many times the size of the files, and be read whole for each output.
     """
 
     def __init__(self, spark: SparkSession, location: str, preset: Preset = TELECOM):
         super().__init__(spark, location)
         self.preset = preset
         self.observations = f"{self.location}/observations"
+        self._working = new_folder(spark, "workbooks")
         make_folder(spark, self.observations)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -39,13 +43,10 @@ class WorkbookIngest(StreamJob):
         self._take_in(on_every_core(batch, "path"), batch_id)
 
     def _take_in(self, files: DataFrame, batch_id: int) -> None:
-        decoded = decode_workbooks(files, self.preset).persist()
-        try:
-            observations = to_observations(data_cells(decoded), self.preset).drop("file_name")
-            written(observations, self.observations, f"batch={batch_id}")
-            written(rejected_cells(decoded, self.preset), self.location, f"quarantine/batch={batch_id}")
-        finally:
-            decoded.unpersist()
+        decoded = written(decode_workbooks(files, self.preset), self._working, "decoded")
+        observations = to_observations(data_cells(decoded), self.preset).drop("file_name")
+        written(observations, self.observations, f"batch={batch_id}")
+        written(rejected_cells(decoded, self.preset), self.location, f"quarantine/batch={batch_id}")
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(_OBSERVATIONS).parquet(literal_path(self.observations)).drop("batch")

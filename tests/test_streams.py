@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from kpimart.queries import expected_sql, streams
-from kpimart.sources.tables import SCHEMAS, stream_table
+from kpimart.runtime import written
+from kpimart.sources.tables import SCHEMAS, stream_rows, stream_table
 from kpimart.storage.mart import Mart
 from kpimart.storage.views import read_ranking_view, register_views
-from kpimart.streaming.ingest import FolderIngest, MartUpsert, clock
+from kpimart.streaming.ingest import FolderIngest, MartUpsert, WorkbookIngest, clock
 from kpimart.streaming.monitors import ArrivalMonitor, ReportingSpells
 from kpimart.streaming.reports import DropAlerts, Leaderboard, MarketReport
 from tests.builders import TARGET, arrow_table, reading, row, workbook
@@ -172,3 +173,25 @@ def test_each_landed_workbook_counts_once_despite_a_stop(spark, tmp_path):
     assert_rows(observations.select("path", "value"), [("landing/SMP2015.ods", 1.0), ("landing/SMP2016.ods", 2.0)])
     quarantine = spark.read.parquet(f"{location}/quarantine").select("path", "reason")
     assert_rows(quarantine, [("landing/SMP2015.ods", "bad_label"), ("landing/SMP2017.ods", "unreadable")])
+
+
+def test_each_batch_of_workbooks_is_decoded_once_and_never_cached(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows, *place):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return written(rows, *place)
+
+    monkeypatch.setattr("kpimart.streaming.ingest.written", noting_the_plan)
+    landed = {"landing/SMP2015.ods": 1.0, "landing/SCM2015.ods": 2.0}
+    for at, (path, value) in enumerate(landed.items()):
+        content = workbook(["jan/15", "Total"], row("a", TARGET, value, None), row("a", "Lines", 7, 7))
+        pq.write_table(arrow_table(SCHEMAS["workbooks"], [(path, None, content)]), tmp_path / f"{at}.parquet")
+
+    file_by_file = stream_rows(spark, f"{tmp_path}/*.parquet", "workbooks", bytes_per_batch=1)
+    observations = WorkbookIngest(spark, f"{tmp_path}/job").catch_up(file_by_file)
+    assert_rows(observations.select("path", "value"), landed.items())
+    quarantine = spark.read.parquet(f"{tmp_path}/job/quarantine").select("path", "metric", "reason")
+    assert_rows(quarantine, [(path, "Lines", "bad_label") for path in landed])
+    assert not any("InMemoryRelation" in plan for plan in plans)
+    assert sum("MapInArrow" in plan for plan in plans) == 2
