@@ -6,13 +6,13 @@ after grouping wherever the result depends only on the distinct texts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpimart.functions.months import normalised_label
 from kpimart.functions.numbers import parsed_number, stored_value
 from kpimart.functions.text import folded, is_metric, service_of, stripped
-from kpimart.operators.cells import POSITION, header_period, to_observations
+from kpimart.operators.cells import POSITION, deal_by_entity, header_period, to_observations
 from kpimart.operators.fitting import fitting
 from kpimart.preset import TELECOM, Preset
 from kpimart.schema import GRAIN
@@ -131,9 +131,16 @@ def header_audit(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
 
 
 def observation_conflicts(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
-    """The keys that several cells report. More than one distinct value is a contradiction."""
+    """The keys that several cells report. More than one distinct value is a contradiction.
+
+    The distinct counts hold each row three times, so keys with a single row leave before them. Very large
+    operators pass that test unasked, since it would bring all rows of a key to one task.
+    """
+    ordinary, large = (fitting(to_observations(part, preset)) for part in deal_by_entity(cells))
+    rows_of_key = F.count("*").over(Window.partitionBy(*reversed(GRAIN)))
+    repeated = ordinary.withColumn("rows", rows_of_key).filter(F.col("rows") > 1).drop("rows")
     return (
-        _count_cells(fitting(to_observations(cells, preset)), [*GRAIN, "value"], along="row_no")
+        _count_cells(repeated.unionByName(large), [*GRAIN, "value"], along="row_no")
         .groupBy(*GRAIN)
         .agg(
             F.sum("cells").alias("cells"),

@@ -1,5 +1,6 @@
 """Sheet cells compress so well that one file split can hold far more of them than a task should."""
 
+from collections.abc import Iterator
 from itertools import groupby
 
 import pytest
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from kpimart.operators import groups
 from kpimart.operators.cells import latest_figures
+from kpimart.operators.sheet_audit import observation_conflicts
 from kpimart.preset import TELECOM
-from kpimart.queries import expected_sql, loads
+from kpimart.queries import expected_sql, loads, sheets
+from tests.builders import month
 from tests.compare import assert_matches_sql, assert_rows
 
 METRICS = (TELECOM.target_metric, TELECOM.received_metric, TELECOM.answered_metric)
@@ -69,3 +72,24 @@ def test_the_figures_of_a_series_lie_side_by_side(one_split):
 def test_large_operators_are_loaded_like_the_others(spark, with_large_operators):
     query = loads.all_metrics_mart
     assert_matches_sql(query(spark, with_large_operators), expected_sql(query), with_large_operators)
+
+
+def aggregate_sizes(step) -> Iterator[int]:
+    """The rows that each aggregate of a plan gave when it ran."""
+    if step.nodeName().endswith("Aggregate"):
+        yield step.metrics().apply("numOutputRows").value()
+    for at in range(step.children().size()):
+        yield from aggregate_sizes(step.children().apply(at))
+
+
+def test_keys_with_one_cell_stay_out_of_the_distinct_counts(one_split, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    again = one_split.filter("row_no = 0 AND col_no = 0").withColumn("file_name", F.lit("SMP2016.ods"))
+    conflicts = observation_conflicts(one_split.unionByName(again.withColumn("raw_value", F.lit("60"))))
+    assert_rows(conflicts, [(month("2015-01"), "SMP", "operator 0", 2, 2, 2, 50, 60)])
+    assert max(aggregate_sizes(conflicts._jdf.queryExecution().executedPlan())) <= 6
+
+
+def test_large_operators_conflict_like_the_others(spark, with_large_operators):
+    query = sheets.observation_conflicts
+    assert_matches_sql(query(spark, with_large_operators), expected_sql(query), with_large_operators)
