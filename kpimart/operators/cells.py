@@ -87,8 +87,9 @@ def latest_figures(cells: DataFrame, preset: Preset = TELECOM) -> DataFrame:
 
 
 def figures_side_by_side(cells: DataFrame, metrics: Mapping[str, str], preset: Preset = TELECOM) -> DataFrame:
-    """The latest figures of a few metrics, one column each (``{column: metric}``), in one shuffle."""
+    """The latest figures of a few metrics, one column each (``{column: metric}``), without a join."""
     tests = {name: is_metric(F.col("metric"), metric) for name, metric in metrics.items()}
-    wanted = cells.filter(is_metric(F.col("metric"), *metrics.values()))
-    latest = (F.max_by("value", F.when(test, F.struct(*POSITION))).alias(name) for name, test in tests.items())
-    return pick_per_key(_usable(wanted, preset), GRAIN, *latest)
+    wanted = (part.filter(is_metric(F.col("metric"), *metrics.values())) for part in deal_by_entity(cells))
+    latest = [F.max_by("value", F.when(test, F.struct(*POSITION))).alias(name) for name, test in tests.items()]
+    ordinary, large = (pick_per_key(_usable(part, preset), GRAIN, *latest) for part in wanted)
+    return ordinary.unionByName(large)

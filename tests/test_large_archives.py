@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kpimart.operators import groups
 from kpimart.operators.cells import latest_figures
+from kpimart.operators.requests import rate_discrepancies
 from kpimart.operators.sheet_audit import observation_conflicts
 from kpimart.preset import TELECOM
 from kpimart.queries import expected_sql, loads, sheets
@@ -93,3 +94,17 @@ def test_keys_with_one_cell_stay_out_of_the_distinct_counts(one_split, configure
 def test_large_operators_conflict_like_the_others(spark, with_large_operators):
     query = sheets.observation_conflicts
     assert_matches_sql(query(spark, with_large_operators), expected_sql(query), with_large_operators)
+
+
+def test_rates_are_sorted_only_in_tasks_of_bounded_size(one_split, rows_per_task):
+    rows_per_task(1200)
+    discrepancies = rate_discrepancies(one_split)
+    above_the_scan, _ = discrepancies._jdf.queryExecution().executedPlan().toString().split("Range (")
+    assert "Sort" not in above_the_scan.rpartition("Exchange")[2]
+    assert largest_task(discrepancies) < 800
+    assert_rows(discrepancies.groupBy("rate", "implied_rate").count(), [(50.0, 100.0, 12 * OPERATORS)])
+
+
+@pytest.mark.parametrize("query", [sheets.rate_reconciliation, sheets.weighted_market_mean])
+def test_the_requests_of_large_operators_count_like_the_others(spark, with_large_operators, query):
+    assert_matches_sql(query(spark, with_large_operators), expected_sql(query), with_large_operators)
