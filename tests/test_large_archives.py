@@ -7,14 +7,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpimart.operators import groups
+from kpimart.operators import groups, star
 from kpimart.operators.cells import latest_figures
 from kpimart.operators.requests import rate_discrepancies
 from kpimart.operators.sheet_audit import observation_conflicts
+from kpimart.plans.refresh import SKIPPED, refresh_all_metrics
 from kpimart.preset import TELECOM
 from kpimart.queries import expected_sql, loads, sheets
-from tests.builders import month
+from kpimart.schema import ALL_METRICS_STAR
+from kpimart.sources.tables import SCHEMAS
+from kpimart.storage.mart import Mart
+from tests.builders import frame, month
 from tests.compare import assert_matches_sql, assert_rows
+from tests.shuffles import recorded_shuffles
 
 METRICS = (TELECOM.target_metric, TELECOM.received_metric, TELECOM.answered_metric)
 OPERATORS = 500
@@ -75,6 +80,50 @@ def test_large_operators_are_loaded_like_the_others(spark, with_large_operators)
     assert_matches_sql(query(spark, with_large_operators), expected_sql(query), with_large_operators)
 
 
+def test_all_metrics_are_shuffled_once_by_operator_and_once_for_their_ids(spark, one_split):
+    mart = Mart.in_working_space(spark, layout=ALL_METRICS_STAR)
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with recorded_shuffles(spark) as shuffles:
+        report = refresh_all_metrics(mart, one_split)
+    assert report.rows["fact"] == 36 * OPERATORS
+    assert sum(shuffle.rows == 36 * OPERATORS for shuffle in shuffles) == 2
+    assert not any({"label", "label_type", "raw_value"} & shuffle.columns for shuffle in shuffles)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
+@pytest.mark.parametrize(("task_rows", "broadcast_members"), [(1000, 1000), (30, 1), (9, 1000)])
+def test_odd_cells_get_the_same_ids_with_no_some_or_only_large_operators(
+    spark, rows_per_task, monkeypatch, task_rows, broadcast_members
+):
+    rows_per_task(task_rows)
+    monkeypatch.setattr(star, "_BROADCAST_MEMBERS", broadcast_members)
+    # All cells are made up for the test.
+    usable = [
+        ("SMP2015.ods", 1, 1, "b", "Lines", "jan/15", "text", "1"),
+        ("SMP2015.ods", 2, 1, "b", " Lines", "jan/15", "text", "2"),
+        ("SMP2015.ods", 2, 1, "b", " Lines", "jan/15", "text", "2"),
+        ("SMP2015.ods", 2, 2, "b", " Lines", "fev/15", "text", "3"),
+        ("SMP2015.ods", 3, 1, "c", "", "jan/15", "text", "4"),
+        ("SMP2015.ods", 4, 1, "", "Lines", "jan/15", "text", "5"),
+    ]
+    unusable = [
+        ("SMP2015.ods", 5, 1, "b", "Lines", "jan/15", "text", "n/a"),
+        ("SMP2015.ods", 6, 1, None, "Lines", "jan/15", "text", "6"),
+        ("SMP2015.ods", 7, 1, "a", None, "jan/15", "text", "7"),
+        ("SCM2015.ods", 1, 1, "a", "Calls", None, None, "8"),
+        ("SCM2015.ods", 1, 2, "a", "Calls", "dez/14", "text", None),
+    ]
+    mart = Mart.in_working_space(spark, layout=ALL_METRICS_STAR)
+    report = refresh_all_metrics(mart, frame(spark, SCHEMAS["sheet_cells"], usable + unusable))
+    assert report.rows == {"period": 2, "service": 1, "entity": 3, "metric": 2, "fact": 4}
+    for nothing_to_load in (unusable, []):
+        assert refresh_all_metrics(mart, frame(spark, SCHEMAS["sheet_cells"], nothing_to_load)).status == SKIPPED
+    assert_rows(
+        mart.read().facts().select("fact_id", "period_id", "entity_id", "metric_id", "entity", "value"),
+        [(1, 1, 1, 2, "", 5.0), (2, 1, 2, 2, "b", 2.0), (3, 1, 3, 1, "c", 4.0), (4, 2, 2, 2, "b", 3.0)],
+    )
+
+
 def aggregate_sizes(step) -> Iterator[int]:
     """The rows that each aggregate of a plan gave when it ran."""
     if step.nodeName().endswith("Aggregate"):
