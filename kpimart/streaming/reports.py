Reconcile only what is already stored in stream_drop_alerts

Symptom: stream_drop_alerts wrote 272 MB and read 247 MB of shuffle for 21 MB of readings.
Evidence: 150 MB went into reconciling a batch with the stored tables, even for months that had no stored row: lists of its keys to find rivals, neighbours and open alerts (101 MB), and picking the latest reading a second time (49 MB).
Fix: Only readings of a month that already has a folder are compared with stored versions; the leaderboard and the market report share this step. Alerts are worked out for the batch's series and months and appended only where they differ, so they need no list of keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 813 -> 439 s, shuffle 2.75 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 269 -> 168 MB; at 6 GB of input CPU 2753 -> 1393 s, shuffle 17.09 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 27 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 712 -> 469 s, shuffle 2.33 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -2,12 +2,13 @@
 
 Each keeps the versions of the readings in a table with one partition per month. A batch appends the
 versions that it changes, and moves the report by what those keys were and are now. The stored months
-that it concerns are scanned, but only the rows of its own operators leave the scan.
+that it concerns are scanned, but only the rows of its own operators leave the scan. Readings of a
+month that is not stored yet replace nothing, and skip those comparisons.
 """
 
 from abc import abstractmethod
 from collections.abc import Sequence, Set
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from kpimart.runtime import checkpointed
 from kpimart.schema import (
     ENTITY, GRAIN, MARKET, PERIOD, READING_ID, RECEIVED_AT, SERIES, SERVICE, VALUE, VALUE_TYPE, YEAR, TableSpec, column,
 )
-from kpimart.storage.table import partition_keys
+from kpimart.storage.folders import names_in
+from kpimart.storage.table import Table, partition_keys
 from kpimart.streaming.job import BATCH, StreamJob, has_taken_in, written_before
 
 _CURRENT = TableSpec(
@@ -79,22 +81,40 @@ def _widened(months: Set[int], by: int) -> set[int]:
     return {*months, *(month + by for month in months)}
 
 
+def _stored_months(table: Table) -> set[int]:
+    """The months that have a folder such as ``period=2019-01-01``, found without a scan."""
+    folders = (name for name in names_in(table.spark, table.path) if name.startswith("period="))
+    dates = (name.removeprefix("period=").rsplit("-", 2) for name in folders)
+    return {int(year) * 12 + int(month) - 1 for year, month, _ in dates}
+
+
 @dataclass(frozen=True)
 class _Changes:
-    """The ``winners`` of one batch, which lie in ``months``, and the versions that were ``stored`` before it."""
+    """The ``winners`` of one batch, which lie in ``months``, and the versions that were ``stored`` before it.
+
+    Nothing was stored outside ``stored_months``. Spark drops every step behind a filter for no month at all.
+    """
 
     batch_id: int
     months: Set[int]
     winners: DataFrame
     stored: DataFrame
+    stored_months: Set[int]
+
+    def wanted(self, keys: Sequence[str]) -> DataFrame:
+        """The distinct ``keys`` of the winners in or next to a stored month. The others have nothing to look up."""
+        near = self.months & _widened(_widened(self.stored_months, 1), -1)
+        return broadcast_if_small(self.winners.filter(_in_months(near)).select(*keys).distinct())
 
-    def before(self, keys: Sequence[str], months: Set[int]) -> DataFrame:
-        """The readings of ``months`` that share ``keys`` with a winner, as they were before the batch."""
-        wanted = broadcast_if_small(self.winners.select(*keys).distinct())
-        return latest_per_key(self.stored.filter(_in_months(months)).join(wanted, list(keys), "left_semi"))
+    def before(self, wanted: DataFrame, months: Set[int]) -> DataFrame:
+        """The readings of ``months`` that have one of the ``wanted`` keys, as they were before the batch."""
+        versions = self.stored.filter(_in_months(months & self.stored_months))
+        return latest_per_key(versions.join(wanted, wanted.columns, "left_semi"))
 
     def applied_to(self, readings: DataFrame) -> DataFrame:
-        return latest_per_key(readings.unionByName(self.winners))
+        """Readings from ``before``, with the winners added or in their place."""
+        both, may_repeat = readings.unionByName(self.winners), _in_months(self.months & self.stored_months)
+        return latest_per_key(both.filter(may_repeat)).unionByName(both.filter(~may_repeat))
 
 
 class CurrentReadingsJob(StreamJob):
@@ -113,12 +133,15 @@ class CurrentReadingsJob(StreamJob):
             self.current.rewrite(latest.withColumn("batch", F.lit(batch_id - 1)))
 
         stored = written_before(self.current, batch_id).drop("batch")
-        rivals = _Changes(batch_id, months, arrived, stored).before(GRAIN, months)
-        contested = arrived.join(rivals.select(*GRAIN, F.struct(*ARRIVAL).alias("rival")), list(GRAIN), "left")
+        changes = _Changes(batch_id, months, arrived, stored, _stored_months(self.current))
+        unopposed = arrived.filter(_in_months(months - changes.stored_months))
+        challengers = arrived.filter(_in_months(months & changes.stored_months))
+        rivals = changes.before(broadcast_if_small(challengers.select(*GRAIN)), months)
+        contested = challengers.join(rivals.select(*GRAIN, F.struct(*ARRIVAL).alias("rival")), list(GRAIN), "left")
         wins = F.col("rival").isNull() | (F.struct(*ARRIVAL) > F.col("rival"))
-        winners = checkpointed(contested.filter(wins).drop("rival"))
+        winners = unopposed.unionByName(checkpointed(contested.filter(wins).drop("rival")))
         self.current.add(winners.withColumn("batch", F.lit(batch_id)))
-        self._update(_Changes(batch_id, months, winners, stored))
+        self._update(replace(changes, winners=winners))
 
     @abstractmethod
     def _update(self, changes: _Changes) -> None:
@@ -171,19 +194,21 @@ class DropAlerts(CurrentReadingsJob):
             states = _alert_states(written_before(self.alerts, changes.batch_id).filter(in_years))
             self.alerts.rewrite(states.withColumns({"batch": F.lit(changes.batch_id - 1), "year": F.year("period")}))
 
-        this_and_next = F.explode(F.array("period", F.add_months("period", 1))).alias("period")
-        keys = broadcast_if_small(changes.winners.select(this_and_next, *SERIES))
+        series = changes.wanted(SERIES)
         raised = (
-            entity_changes(changes.applied_to(changes.before(SERIES, _widened(affected, -1))), SERIES)
+            entity_changes(changes.applied_to(changes.before(series, _widened(affected, -1))), SERIES)
             .withColumns({"drop_points": F.col("previous_value") - F.col("value"), "withdrawn": F.lit(False)})
             .filter((F.col("previous_period") == F.add_months("period", -1)) & (F.col("drop_points") >= self.points))
-            .join(keys, list(GRAIN), "left_semi")
+            .filter(_in_months(affected))
         )
-        # Every open alert of these keys is withdrawn, unless it is raised again.
-        stored = written_before(self.alerts, changes.batch_id).filter(in_years).join(keys, list(GRAIN), "left_semi")
-        cleared = _alert_states(stored).filter("NOT withdrawn").withColumn("withdrawn", F.lit(True))
-        both = cleared.unionByName(raised.select(*cleared.columns))
-        states = pick_per_key(both, GRAIN, F.min_by(F.struct("*"), "withdrawn").alias("alert")).select("alert.*")
+        # Every open alert of these series and months is withdrawn, unless it is raised again.
+        stored = written_before(self.alerts, changes.batch_id).filter(in_years & _in_months(affected))
+        cleared = _alert_states(stored.join(series, list(SERIES), "left_semi")).filter("NOT withdrawn")
+        both = cleared.withColumn("withdrawn", F.lit(True)).unionByName(raised.select(*cleared.columns))
+        figures = F.struct("previous_value", "value")
+        unchanged = ((F.count("*") == 2) & (F.min(figures) == F.max(figures))).alias("unchanged")
+        state = F.min_by(F.struct("previous_value", "value", "drop_points", "withdrawn"), "withdrawn").alias("state")
+        states = pick_per_key(both, GRAIN, state, unchanged).filter("NOT unchanged").select(*GRAIN, "state.*")
         self.alerts.add(states.withColumns({"batch": F.lit(changes.batch_id), "year": F.year("period")}))
 
     def states(self) -> DataFrame:
@@ -217,7 +242,7 @@ class MarketReport(CurrentReadingsJob):
     def _moved_totals(self, changes: _Changes) -> DataFrame:
         """The totals with what the batch's operators used to add taken out, and what they add now put in."""
         affected = _widened(changes.months, 1)
-        before = checkpointed(changes.before(["entity"], _widened(affected, -1)))
+        before = checkpointed(changes.before(changes.wanted(["entity"]), _widened(affected, -1)))
         is_recent = F.col("change").isNotNull() & (F.col("previous_period") >= F.add_months("period", -1))
         shares = self.months.read().select("period", "facts", "total", "changes")
         for readings, sign in ((before, -1), (changes.applied_to(before), 1)):

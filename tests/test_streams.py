@@ -17,6 +17,7 @@ from kpimart.streaming.reports import DropAlerts, Leaderboard, MarketReport
 from tests.builders import TARGET, arrow_table, reading, row, workbook
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_data import odd_readings
+from tests.shuffles import recorded_shuffles
 from tests.stops import stopped_while_writing
 
 
@@ -125,6 +126,44 @@ def test_correcting_the_month_before_withdraws_the_only_alert(spark, feed):
     assert_rows(DropAlerts(spark, feed.location).states().select("entity", "withdrawn"), [("OI", True)])
 
 
+def test_readings_of_new_months_are_shuffled_only_to_pick_store_and_compare_them(spark, feed):
+    feed.run(DropAlerts, reading(-1, "2018-12", "SMP", "0", 99.0, day=0))
+    keys = [(f"2019-{number:02}", "SMP", str(operator)) for number in range(1, 13) for operator in range(50)]
+    rows = [reading(number, *key, 80.0, day=1) for number, key in enumerate(keys)]
+    with recorded_shuffles(spark) as shuffles:
+        alerts = feed.run(DropAlerts, *rows, reading(-2, "2018-12", "SMP", "0", 95.0, day=1))
+    assert_rows(alerts.select("entity", "drop_points"), [("0", 15)])
+    assert sum(shuffle.rows for shuffle in shuffles) < 4 * len(rows)
+
+
+def test_only_alerts_that_change_are_written_again(spark, feed):
+    levels = {"2019-01": 90.0, "2019-02": 70.0, "2019-03": 50.0}
+    keys = [(period, "SMP", entity, level) for period, level in levels.items() for entity in ("OI", "TIM", "SKY")]
+    feed.run(DropAlerts, *(reading(number, *key, day=1) for number, key in enumerate(keys)))
+    resent = reading(10, "2019-02", "SMP", "OI", 70.0, day=2), reading(11, "2019-02", "SMP", "TIM", 85.0, day=2)
+    assert_matches_sql(feed.run(DropAlerts, *resent), expected_sql(streams.stream_drop_alerts), feed.folder)
+    added = DropAlerts(spark, feed.location).alerts.read().filter("batch = 1")
+    assert_rows(added.select("entity", "drop_points", "withdrawn"), [("TIM", 20, True), ("TIM", 35, False)])
+
+
+@pytest.mark.parametrize(("job", "query"), [
+    (MarketReport, streams.stream_market_report),
+    (DropAlerts, streams.stream_drop_alerts),
+])
+def test_odd_readings_fill_a_month_between_two_stored_ones(feed, job, query):
+    # All readings are made up for the test.
+    unusable = reading(1, "2019-01", "SMP", None, 1.0, day=9), reading(2, "2019-01", "SMP", "OI", None, day=9)
+    around = [
+        reading(3, "2018-12", "SMP", "OI", 90.0, day=1),
+        reading(4, "2019-02", "SMP", "OI", 50.0, day=1),
+        reading(5, "2019-02", "SMP", "", 10.0, day=1),
+    ]
+    between = [reading(6, "2019-01", "SMP", "OI", 70.0, day=2), reading(7, "2019-01", "SMP", "", 30.0, day=2)]
+    outdated = reading(8, "2019-02", "SMP", "OI", 99.0, day=0)
+    for batch in (unusable, around * 2, [*between, *between, *unusable], [*between, outdated]):
+        assert_matches_sql(feed.run(job, *batch), expected_sql(query), feed.folder)
+
+
 def test_an_outsider_replaces_a_corrected_leader(feed):
     first = reading(1, "2019-01", "SMP", "OI", 90.0, day=1), reading(2, "2019-01", "SMP", "TIM", 80.0, day=1)
     feed.run(Leaderboard, *first, places=1)
