Line up all operators in stream_market_report only where a month needs it

Symptom: stream_market_report wrote and read 119 MB of shuffle for 21 MB of readings.
Evidence: 27 MB sent every reading to its operator's task to count changes, though the report only asks whether a month has any. Batches of corrections did the same with those operators' stored readings, twice.
Fix: Move the month totals by the value that each reading replaces, and count changes only in months where no named operator has one. A month that loses its last named change is counted afresh, once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 426 s, shuffle 2.19 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2050 -> 900 s, shuffle 13.70 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 589 -> 203 s, shuffle 1.86 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -62,7 +62,11 @@ _MONTHS = TableSpec(
         PERIOD,
         column("facts", T.LongType(), "Number of values"),
         column("total", T.DecimalType(20, 4), "Their sum"),
-        column("changes", T.LongType(), "Readings that have a change from this month or the last"),
+        column(
+            "changes",
+            T.LongType(),
+            "Readings that have a change from this month or the last; null while a named operator has any change",
+        ),
         column("named", T.ArrayType(T.StructType([SERVICE, ENTITY, VALUE])), "Readings of the named operators"),
         BATCH,
     ),
@@ -92,7 +96,8 @@ def _stored_months(table: Table) -> set[int]:
 class _Changes:
     """The ``winners`` of one batch, which lie in ``months``, and the versions that were ``stored`` before it.
 
-    Nothing was stored outside ``stored_months``. Spark drops every step behind a filter for no month at all.
+    A winner has the value that it ``replaced``, or null if its key is new. Nothing was stored outside
+    ``stored_months``. Spark drops every step behind a filter for no month at all.
     """
 
     batch_id: int
@@ -101,9 +106,9 @@ class _Changes:
     stored: DataFrame
     stored_months: Set[int]
 
-    def wanted(self, keys: Sequence[str]) -> DataFrame:
-        """The distinct ``keys`` of the winners in or next to a stored month. The others have nothing to look up."""
-        near = self.months & _widened(_widened(self.stored_months, 1), -1)
+    def wanted(self, keys: Sequence[str], months: Set[int]) -> DataFrame:
+        """The distinct ``keys`` to look up for the winners of ``months``: of those in or next to a stored month."""
+        near = months & self.months & _widened(_widened(self.stored_months, 1), -1)
         return broadcast_if_small(self.winners.filter(_in_months(near)).select(*keys).distinct())
 
     def before(self, wanted: DataFrame, months: Set[int]) -> DataFrame:
@@ -113,7 +118,8 @@ class _Changes:
 
     def applied_to(self, readings: DataFrame) -> DataFrame:
         """Readings from ``before``, with the winners added or in their place."""
-        both, may_repeat = readings.unionByName(self.winners), _in_months(self.months & self.stored_months)
+        both = readings.unionByName(self.winners.drop("replaced"))
+        may_repeat = _in_months(self.months & self.stored_months)
         return latest_per_key(both.filter(may_repeat)).unionByName(both.filter(~may_repeat))
 
 
@@ -137,9 +143,10 @@ class CurrentReadingsJob(StreamJob):
         unopposed = arrived.filter(_in_months(months - changes.stored_months))
         challengers = arrived.filter(_in_months(months & changes.stored_months))
         rivals = changes.before(broadcast_if_small(challengers.select(*GRAIN)), months)
-        contested = challengers.join(rivals.select(*GRAIN, F.struct(*ARRIVAL).alias("rival")), list(GRAIN), "left")
+        rivals = rivals.select(*GRAIN, F.struct(*ARRIVAL).alias("rival"), F.col("value").alias("replaced"))
+        contested = challengers.join(rivals, list(GRAIN), "left")
         wins = F.col("rival").isNull() | (F.struct(*ARRIVAL) > F.col("rival"))
-        winners = unopposed.unionByName(checkpointed(contested.filter(wins).drop("rival")))
+        winners = unopposed.unionByName(checkpointed(contested.filter(wins).drop("rival")), allowMissingColumns=True)
         self.current.add(winners.withColumn("batch", F.lit(batch_id)))
         self._update(replace(changes, winners=winners))
 
@@ -194,7 +201,7 @@ class DropAlerts(CurrentReadingsJob):
             states = _alert_states(written_before(self.alerts, changes.batch_id).filter(in_years))
             self.alerts.rewrite(states.withColumns({"batch": F.lit(changes.batch_id - 1), "year": F.year("period")}))
 
-        series = changes.wanted(SERIES)
+        series = changes.wanted(SERIES, affected)
         raised = (
             entity_changes(changes.applied_to(changes.before(series, _widened(affected, -1))), SERIES)
             .withColumns({"drop_points": F.col("previous_value") - F.col("value"), "withdrawn": F.lit(False)})
@@ -240,20 +247,38 @@ class MarketReport(CurrentReadingsJob):
         self.report.overwrite(self._build_report())
 
     def _moved_totals(self, changes: _Changes) -> DataFrame:
-        """The totals with what the batch's operators used to add taken out, and what they add now put in."""
-        affected = _widened(changes.months, 1)
-        before = checkpointed(changes.before(changes.wanted(["entity"]), _widened(affected, -1)))
-        is_recent = F.col("change").isNotNull() & (F.col("previous_period") >= F.add_months("period", -1))
-        shares = self.months.read().select("period", "facts", "total", "changes")
-        for readings, sign in ((before, -1), (changes.applied_to(before), 1)):
-            steps = entity_changes(readings).filter(_in_months(affected))
-            shares = shares.union(steps.select("period", F.lit(sign), sign * steps.value, sign * is_recent.cast("int")))
-        totals = shares.groupBy("period").agg(*(F.sum(name).alias(name) for name in shares.columns[1:]))
-
-        changed = changes.winners.filter(F.col("entity").isin(*self.entities)).select(*GRAIN, "value")
+        """The totals with the values that the batch replaced taken out, and its own put in."""
+        changed = checkpointed(changes.winners.filter(F.col("entity").isin(*self.entities)).select(*GRAIN, "value"))
         others = self.months.read().select("period", F.inline("named")).join(changed, list(GRAIN), "left_anti")
-        named = F.collect_list(F.struct(*SERIES, "value")).alias("named")
-        return totals.join(others.unionByName(changed).groupBy("period").agg(named), "period", "left")
+        named = others.unionByName(changed)
+        # One change is enough to show a month. Where a named operator has one, the others need not be compared.
+        settled = _months_of(entity_changes(named).dropna(subset="change"))
+
+        is_new, rise = F.col("replaced").isNull(), F.col("value") - F.coalesce("replaced", F.lit(0))
+        shares = self.months.read().select("period", "facts", "total")
+        shares = shares.union(changes.winners.select("period", is_new.cast("int"), rise))
+        shares = shares.unionByName(self._change_counts(changes, settled), allowMissingColumns=True)
+        totals = shares.groupBy("period").agg(*(F.sum(name).alias(name) for name in shares.columns[1:]))
+        listed = F.collect_list(F.struct(*SERIES, "value")).alias("named")
+        return totals.join(named.groupBy("period").agg(listed), "period", "left")
+
+    def _change_counts(self, changes: _Changes, settled: Set[int]) -> DataFrame:
+        """Rows that add up to the ``changes`` of every month that is not ``settled``.
+
+        A count moves by what the batch's operators used to add and add now. A month that was settled until
+        this batch has no count to move, and is counted afresh.
+        """
+        counts = self.months.read().filter(~_in_months(settled)).select("period", "changes")
+        afresh = _months_of(counts.filter("changes IS NULL"))
+        moved = (_widened(changes.months, 1) & (changes.months | changes.stored_months)) - settled - afresh
+        compared = _widened(moved, -1)
+        before = checkpointed(changes.before(changes.wanted(["entity"], compared), compared))
+        after, current = changes.applied_to(before), latest_per_key(self.current.read())
+        is_recent = F.col("change").isNotNull() & (F.col("previous_period") >= F.add_months("period", -1))
+        for readings, months, sign in ((before, moved, -1), (after, moved, 1), (current, afresh, 1)):
+            steps = entity_changes(readings.filter(_in_months(_widened(months, -1)))).filter(_in_months(months))
+            counts = counts.union(steps.select("period", sign * is_recent.cast("int")))
+        return counts
 
     def _build_report(self) -> DataFrame:
         months = self.months.read()
@@ -262,7 +287,7 @@ class MarketReport(CurrentReadingsJob):
         best = entity_changes(named).groupBy("period").agg(best_changes(self.entities))
         # A month can owe its only change to a reading from long ago. That is rare, and only then is history read.
         doubtful = _months_of(market.filter("changes = 0"))
-        shown = (F.col("changes") > 0) | _in_months(self._months_with_a_change(doubtful))
+        shown = F.col("changes").isNull() | (F.col("changes") > 0) | _in_months(self._months_with_a_change(doubtful))
         return report_columns(market.filter(shown).join(best, "period", "left"), self.entities)
 
     def _months_with_a_change(self, months: Set[int]) -> set[int]:

@@ -187,6 +187,29 @@ def test_a_late_reading_from_long_ago_can_add_a_month_to_the_report(feed):
     assert_rows(report.select("month", "market_change_pct"), [("2019-06", 50.0)])
 
 
+def test_a_change_of_a_named_operator_spares_comparing_the_others(spark, feed):
+    operators = ["OI", *map(str, range(199))]
+    keys = [(f"2019-{number:02}", "SMP", operator, 50.0 + number) for number in range(1, 13) for operator in operators]
+    with recorded_shuffles(spark) as shuffles:
+        report = feed.run(MarketReport, *(reading(number, *key, day=1) for number, key in enumerate(keys)))
+    assert_matches_sql(report, expected_sql(streams.stream_market_report), feed.folder)
+    assert sum(shuffle.rows for shuffle in shuffles) < 2.5 * len(keys)
+
+
+def test_a_month_that_loses_its_named_change_stays_while_another_operator_has_one(spark, feed):
+    levels = {"2019-01": 80.0, "2019-02": 60.0}
+    keys = [(period, "SMP", entity, level) for period, level in levels.items() for entity in ("OI", "A")]
+    first = [reading(number, *key, day=1) for number, key in enumerate([*keys, ("2019-01", "SMP", "B", 30.0)])]
+    feed.run(MarketReport, *first)
+    corrections = [("OI", 0.0, 1), ("A", 0.0, 0), ("OI", 70.0, None)]
+    for number, (entity, value, changes) in enumerate(corrections, start=10):
+        report = feed.run(MarketReport, reading(number, "2019-01", "SMP", entity, value, day=number))
+        assert_matches_sql(report, expected_sql(streams.stream_market_report), feed.folder)
+        assert report.isEmpty() == (changes == 0)
+        february = MarketReport(spark, feed.location).months.read().filter("period = '2019-02-01'")
+        assert_rows(february.select("facts", "total", "changes"), [(2, 120, changes)])
+
+
 def test_a_late_reading_joins_two_spells(feed):
     apart = reading(1, "2019-01", "SMP", "OI", 1.0, day=0), reading(2, "2019-01", "SMP", "OI", 1.0, day=120)
     assert_rows(feed.run(ReportingSpells, *apart).select("readings", "silent"), [(1, True), (1, False)])
